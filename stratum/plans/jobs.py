@@ -434,3 +434,168 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ jobs that store tables
+
+
+def fresh_warehouse(spark: SparkSession, job: str):
+    """A new warehouse folder for one job run, under the session's warehouse directory."""
+    import uuid
+
+    from stratum.sources.tables import Warehouse
+
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return Warehouse(spark, f"{base}/stratum_jobs/{job}-{uuid.uuid4().hex[:12]}")
+
+
+def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, type and deduplicate all Bronze rows into the stored Silver table."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    return pipeline.rebuild_silver(fresh_warehouse(spark, "silver_build"), lay.bronze, lay.ctx)
+
+
+def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the Bronze rows Silver deduplication drops."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    return pipeline.quarantine_superseded(fresh_warehouse(spark, "superseded_rows"), lay.bronze)
+
+
+def json_document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed documents as parsed JSON; invalid ones are quarantined with file and line."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "json_document_scan")
+    bad = documents.invalid_documents(lay.landed, lay.ctx).withColumn(pipeline.RUN, F.lit(lay.ctx.run_id))
+    wh.append_batch(bad, *pipeline.QUARANTINE, pipeline.RUN)
+    return documents.scan_documents(lay.landed)
+
+
+def landed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed document: parses, holds a data array, rows and row widths; invalid ones quarantined."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "landed_file_validation")
+    bad = documents.invalid_documents(lay.landed, lay.ctx).withColumn(pipeline.RUN, F.lit(lay.ctx.run_id))
+    wh.append_batch(bad, *pipeline.QUARANTINE, pipeline.RUN)
+    return documents.validate_documents(lay.landed)
+
+
+def bronze_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the Bronze documents table with every valid landed document."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "bronze_documents")
+    return wh.replace(documents.bronze_documents(lay.landed, lay.ctx), *pipeline.BRONZE_DOCUMENTS)
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land new documents: documents table replaced, rows appended, invalid ones quarantined."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    result = pipeline.ingest_documents(fresh_warehouse(spark, "bronze_ingest"), lay.landed, lay.ctx)
+    if result.rows is None:
+        return spark.createDataFrame([], "raw_row string, row_index bigint, source_file_name string, ingestion_timestamp timestamp_ntz, load_id string")
+    return result.rows.select(*reg.BRONZE_ROW_COLUMNS)
+
+
+def silver_upsert_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold newly landed documents into a stored Silver table by vehicle key."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "silver_upsert_landed")
+    pipeline.bootstrap_bronze_rows(wh, lay.bronze)
+    pipeline.rebuild_silver(wh, pipeline.bronze_rows(wh), lay.ctx)
+    ingested = pipeline.ingest_documents(wh, lay.landed, lay.ctx)
+    return pipeline.upsert_silver(wh, ingested.rows, lay.ctx)
+
+
+def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine quality rules on Silver: rejects stored, results appended to the quality log."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "quality_run")
+    silver = pipeline.rebuild_silver(wh, lay.bronze, lay.ctx)
+    _, results = pipeline.run_quality(wh, silver, lay.ctx)
+    return results
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star schema (dimensions, fact, aggregates); returns the fact."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "gold_build")
+    silver = pipeline.rebuild_silver(wh, lay.bronze, lay.ctx)
+    return pipeline.build_gold(wh, silver, lay.ctx).fact
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the twelve views over stored Gold tables; one row per view with its row count."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "publish_views")
+    silver = pipeline.rebuild_silver(wh, lay.bronze, lay.ctx)
+    pipeline.build_gold(wh, silver, lay.ctx)
+    published = pipeline.publish_views(wh)
+    parts = [
+        spark.table(q).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+        for name, q in published
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def make_performance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute and store make performance (registrations, averages, share) from the fact."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "make_performance_refresh")
+    silver = pipeline.rebuild_silver(wh, lay.bronze, lay.ctx)
+    pipeline.build_gold(wh, silver, lay.ctx)
+    return pipeline.refresh_make_performance(wh)
+
+
+def top_make_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten makes with the most registrations in the stored make performance table."""
+    stored = make_performance_refresh(spark, tables_dir)
+    return profiling.top_k(stored, [F.col("total_ev_registrations").desc(), F.col("make").asc()], 10)
+
+
+def interop_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the shared make view as a Parquet snapshot other engines can read; returns it read back."""
+    from stratum.sources.tables import export_snapshot
+
+    wh = fresh_warehouse(spark, "interop_export")
+    return export_snapshot(layers(spark, tables_dir).shared_make, f"{wh.root}/export/ev_top_makes")
+
+
+def ev_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole layered refresh from landed files to Gold, views and audit; the eight audit rows."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "ev_full_refresh")
+    return pipeline.run_full_refresh(wh, lay.landed, lay.ctx, prior_rows=lay.bronze)
+
+
+def dq_failure_alert_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failure alert of the quality log, appended to the alert log."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    return pipeline.raise_alert(fresh_warehouse(spark, "dq_failure_alert"), lay.table("dq_results"), context(ALERT_NOW))

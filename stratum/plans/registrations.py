@@ -114,7 +114,8 @@ def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True)
 
     Columns are Silver's; with ``null_negatives=False`` negative range and
     price are kept (to check validity rules on data before they are nulled).
-    ``raw_row`` is kept as the final tie-breaker of deduplication.
+    ``raw_row`` and ``doc_line`` (NULL when the rows do not carry it) are kept
+    as the final tie-breakers of deduplication.
     """
     parsed = _with_values(bronze)
     cols = []
@@ -137,6 +138,7 @@ def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True)
         "load_id",
         ctx.now_col().alias("silver_created_at"),
         "raw_row",
+        (F.col("doc_line") if "doc_line" in bronze.columns else F.lit(None)).cast("int").alias("doc_line"),
     )
 
 
@@ -163,8 +165,9 @@ def silver_key() -> Column:
     return dedup_key(F.col("vin_1_10"), F.col("model_year"), F.col("make"), F.col("model"), F.col("dol_vehicle_id"))
 
 
-# Which version of a vehicle wins: latest load, then highest row index, then greatest file name.
-LATEST_FIRST = ["ingestion_timestamp", "source_row_index", "source_file_name", "load_id", "raw_row"]
+# Which version of a vehicle wins: latest load, then highest row index, then greatest file name,
+# then the later document of a two-document file; load id and row text only make the order total.
+LATEST_FIRST = ["ingestion_timestamp", "source_row_index", "source_file_name", "doc_line", "load_id", "raw_row"]
 
 
 def silver(bronze: DataFrame, ctx: RunContext) -> DataFrame:
@@ -173,6 +176,23 @@ def silver(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return keep_latest(typed, silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
 
 
+def merge_silver(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> DataFrame:
+    """Fold new Bronze rows into a stored Silver table by vehicle key.
+
+    Equal to rebuilding Silver from the old and new rows together: the kept
+    row of a key is the greatest by ``LATEST_FIRST``, and the greatest of a
+    union is the greater of each part's greatest.
+    """
+    fresh = typed_rows(new_bronze, ctx)
+    old = stored.select(
+        *[c for c in SILVER_COLUMNS if c != "silver_created_at"],
+        ctx.now_col().alias("silver_created_at"),
+        F.lit(None).cast("string").alias("raw_row"),
+        F.lit(None).cast("int").alias("doc_line"),
+    )
+    return keep_latest(old.unionByName(fresh), silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
+
+
 def raw_key() -> Column:
     """The Silver deduplication key computed straight from a raw Bronze row."""
     arr = parse_text_array("raw_row")
