@@ -53,7 +53,11 @@ class Warehouse:
         self._ensure_database(layer)
         q = self.qualified(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'")
+        try:
+            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'")
+        except AnalysisException:
+            # Nothing written yet (only empty batches): the table is registered once it holds data.
+            pass
 
     # ------------------------------------------------------------ files
 
