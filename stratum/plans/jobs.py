@@ -212,7 +212,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prededup_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine quality rules on typed rows before negatives are nulled and duplicates removed."""
     lay = layers(spark, tables_dir)
-    typed = reg.typed_rows(lay.bronze, lay.ctx, null_negatives=False).drop("raw_row")
+    typed = reg.typed_rows(lay.bronze, lay.ctx, null_negatives=False).drop("raw_row_hash", "doc_line")
     return reg.quality_results(typed, lay.ctx)
 
 

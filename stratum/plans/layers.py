@@ -1,27 +1,44 @@
-"""Lazy Bronze -> Silver -> Gold composition over a folder of source tables.
-
-``EvLayers`` builds each layer as a DataFrame on first use and reuses it, so a
-query that needs Silver, the fact and a dimension plans Silver once; Spark also
-reuses the identical shuffle inside one plan.  Nothing is computed until an
-action runs.
+"""Bronze -> Silver -> Gold composition over a folder of source tables.
+
+``EvLayers`` builds each layer as a DataFrame on first use and reuses it.
+Silver is the one expensive layer (every Bronze row's JSON is parsed and the
+rows are shuffled by vehicle key), and a Gold query reads it several times:
+once for the fact, once per dimension, again inside a share's total.  Column
+pruning makes those reads differ, so Spark cannot reuse one shuffle for all of
+them.  Silver is therefore written once per job as Parquet under the session's
+checkpoint folder (a shared folder on a cluster) and every later layer reads
+that copy, which also cuts the lineage.  Everything else stays lazy.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.context import RunContext
+from stratum.context import RunContext, checkpoint_dir
 from stratum.plans import registrations as reg
 from stratum.plans import views
 
 
 class EvLayers:
-    def __init__(self, spark: SparkSession, tables_dir: str, ctx: RunContext):
+    def __init__(self, spark: SparkSession, tables_dir: str, ctx: RunContext, materialize: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.ctx = ctx
+        self.materialize = materialize
+        self._stage_root = None
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once to this job's stage folder and read it back (columnar, pruned reads)."""
+        if not self.materialize:
+            return df
+        if self._stage_root is None:
+            self._stage_root = f"{checkpoint_dir(self.spark)}/stratum-stages/{uuid.uuid4().hex}"
+        path = f"{self._stage_root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.tables_dir}/{name}.parquet")
@@ -40,7 +57,7 @@ class EvLayers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return reg.silver(self.bronze, self.ctx)
+        return self._stage(reg.silver(self.bronze, self.ctx), "silver")
 
     @cached_property
     def rejects(self) -> DataFrame:

@@ -114,8 +114,9 @@ def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True)
 
     Columns are Silver's; with ``null_negatives=False`` negative range and
     price are kept (to check validity rules on data before they are nulled).
-    ``raw_row`` and ``doc_line`` (NULL when the rows do not carry it) are kept
-    as the final tie-breakers of deduplication.
+    ``doc_line`` (NULL when the rows do not carry it) and a 64-bit hash of
+    ``raw_row`` are kept as the final tie-breakers of deduplication; the hash
+    keeps the order total without shuffling the row text.
     """
     parsed = _with_values(bronze)
     cols = []
@@ -137,7 +138,7 @@ def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True)
         "ingestion_timestamp",
         "load_id",
         ctx.now_col().alias("silver_created_at"),
-        "raw_row",
+        F.xxhash64("raw_row").alias("raw_row_hash"),
         (F.col("doc_line") if "doc_line" in bronze.columns else F.lit(None)).cast("int").alias("doc_line"),
     )
 
@@ -166,8 +167,8 @@ def silver_key() -> Column:
 
 
 # Which version of a vehicle wins: latest load, then highest row index, then greatest file name,
-# then the later document of a two-document file; load id and row text only make the order total.
-LATEST_FIRST = ["ingestion_timestamp", "source_row_index", "source_file_name", "doc_line", "load_id", "raw_row"]
+# then the later document of a two-document file; load id and the row-text hash only make the order total.
+LATEST_FIRST = ["ingestion_timestamp", "source_row_index", "source_file_name", "doc_line", "load_id", "raw_row_hash"]
 
 
 def silver(bronze: DataFrame, ctx: RunContext) -> DataFrame:
@@ -187,7 +188,7 @@ def merge_silver(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> D
     old = stored.select(
         *[c for c in SILVER_COLUMNS if c != "silver_created_at"],
         ctx.now_col().alias("silver_created_at"),
-        F.lit(None).cast("string").alias("raw_row"),
+        F.lit(None).cast("bigint").alias("raw_row_hash"),
         F.lit(None).cast("int").alias("doc_line"),
     )
     return keep_latest(old.unionByName(fresh), silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
@@ -208,8 +209,9 @@ def raw_key() -> Column:
 
 def superseded_rows(bronze: DataFrame) -> DataFrame:
     """Bronze rows that Silver deduplication drops (the multiset difference)."""
-    order = ["ingestion_timestamp", "row_index", "source_file_name", "load_id", "raw_row"]
-    return superseded(bronze.select(*BRONZE_ROW_COLUMNS), raw_key(), order)
+    rows = bronze.select(*BRONZE_ROW_COLUMNS, F.xxhash64("raw_row").alias("raw_row_hash"))
+    order = ["ingestion_timestamp", "row_index", "source_file_name", "load_id", "raw_row_hash", "raw_row"]
+    return superseded(rows, raw_key(), order).drop("raw_row_hash")
 
 
 def quality_rules(ctx: RunContext) -> list[Rule]:
