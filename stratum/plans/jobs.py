@@ -231,7 +231,7 @@ def dim_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows = rejected rows + facts, checked in one row."""
     lay = layers(spark, tables_dir)
-    silver_rows = lay.silver.select(reg.silver_key().alias("k"), *reg.FACT_REQUIRED, "electric_range", "base_msrp")
+    silver_rows = lay.silver.select(*reg.FACT_REQUIRED, "electric_range", "base_msrp")
     rules = [r for r in reg.quality_rules(lay.ctx) if r.reject_reason is not None]
     rejected = rules[0].violation()
     for r in rules[1:]:
