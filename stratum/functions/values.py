@@ -34,6 +34,11 @@ def lacks_position(array: Column | str, position: int) -> Column:
     return F.coalesce(F.size(_col(array)), F.lit(0)) <= F.lit(position)
 
 
+def null_at(array: Column | str, position: int) -> Column:
+    """True when the position is missing or holds JSON ``null``."""
+    return lacks_position(array, position) | F.get(_col(array), F.lit(position)).isNull()
+
+
 def lenient_integer(text: Column | str) -> Column:
     """Read text as a decimal number rounded half away from zero.
 

@@ -38,6 +38,11 @@ def frequency(df: DataFrame, column: str, count_alias: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_alias))
 
 
+def preview(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """Up to ``n`` rows; with ``order`` the first ``n`` of that order, so the result is repeatable."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of a total order (planned as a distributed take-ordered)."""
     return df.orderBy(*order).limit(k)

@@ -157,3 +157,21 @@ def failure_alert(results: DataFrame, ctx: RunContext, minutes: int = 15) -> Dat
             F.lit(message).alias("alert_message"),
         )
     )
+
+
+def quality_trend(results: DataFrame) -> DataFrame:
+    """Per day and check: how many distinct results were logged, how many failed, and the worst affected count.
+
+    Exact repeats left by retried appends count once.  A result fails when its
+    status reads ``FAIL`` in any letter case; results without a timestamp form
+    a day of their own (NULL).
+    """
+    distinct = results.select(*RESULT_COLUMNS).distinct()
+    failed = F.upper(F.col("check_result")) == F.lit("FAIL")
+    return distinct.groupBy(
+        F.to_date("check_timestamp").alias("check_date"), "check_name", "check_category"
+    ).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(failed).alias("failed_results"),
+        F.max("affected_row_count").alias("max_affected_rows"),
+    )

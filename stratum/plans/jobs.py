@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.context import RunContext, configure_session
-from stratum.functions.values import lacks_position, parse_text_array
 from stratum.operators import dimensional, profiling, reporting
-from stratum.operators.quality import failure_alert
+from stratum.operators.quality import failure_alert, quality_trend
 from stratum.plans import registrations as reg
 from stratum.plans import views
 from stratum.plans.layers import EvLayers
@@ -126,23 +125,9 @@ def raw_row_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.limited_with_position(bronze.select(*reg.BRONZE_ROW_COLUMNS), order, 20)
 
 
-BRONZE_MISSING_POSITIONS = [
-    ("null_make", 14),
-    ("null_model", 15),
-    ("null_model_year", 13),
-    ("null_state", 11),
-    ("null_city", 10),
-    ("null_electric_range", 18),
-    ("null_base_msrp", 19),
-]
-
-
 def bronze_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose raw array is too short for each of seven business positions."""
-    bronze = layers(spark, tables_dir).bronze.select(parse_text_array("raw_row").alias("v"))
-    return profiling.conditional_counts(
-        bronze, "total_rows", {name: lacks_position("v", pos) for name, pos in BRONZE_MISSING_POSITIONS}
-    )
+    return reg.missing_profile(layers(spark, tables_dir).bronze)
 
 
 def silver_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,9 +246,20 @@ def dq_failure_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_alert(lay.table("dq_results"), context(ALERT_NOW), 15)
 
 
+def load_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load and file: Bronze rows, superseded rows, Silver rows, rejected rows and facts."""
+    lay = layers(spark, tables_dir)
+    return reg.load_trace(lay.bronze, lay.silver, lay.ctx)
+
+
 # ------------------------------------------------------------ monitoring reports
 
 
+def dq_check_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and check: distinct logged results, failures and the worst affected-row count."""
+    return quality_trend(layers(spark, tables_dir).table("dq_results"))
+
+
 def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality log, newest first, then category and name, numbered."""
     log = layers(spark, tables_dir).table("dq_results")

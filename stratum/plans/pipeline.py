@@ -102,7 +102,8 @@ def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> Inges
     batch_id = f"{ident['n']}-{int(ident['h']) & 0xFFFFFFFFFFFFFFFF:016x}-{int(ident['h2']) & 0xFFFFFFFF:08x}"
 
     parsed = documents.parsed(new)
-    rows = documents.flatten_rows(new, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch_id))
+    # One document can hold most of the rows; rebalancing spreads them before the write.
+    rows = documents.flatten_rows(new, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch_id)).hint("rebalance")
     wh.append_batch(rows, *BRONZE_ROWS, BATCH)
     wh.append_batch(documents.invalid_documents(new, ctx).withColumn(BATCH, F.lit(batch_id)), *QUARANTINE, BATCH)
     entries = parsed.select(

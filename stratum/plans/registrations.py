@@ -82,6 +82,68 @@ def bronze_projection(bronze: DataFrame) -> DataFrame:
     return parsed.select(*cols, "row_index", "source_file_name")
 
 
+# Positions profiled for missing values in raw rows.
+PROFILED_POSITIONS = [
+    ("null_make", 14),
+    ("null_model", 15),
+    ("null_model_year", 13),
+    ("null_state", 11),
+    ("null_city", 10),
+    ("null_electric_range", 18),
+    ("null_base_msrp", 19),
+]
+
+
+def missing_profile(bronze: DataFrame, json_null: bool = False) -> DataFrame:
+    """One row: all Bronze rows and, per profiled position, the rows that lack it.
+
+    By default only a position past the end of the array counts; with
+    ``json_null=True`` a JSON ``null`` there counts too.
+    """
+    from stratum.functions.values import lacks_position, null_at
+    from stratum.operators.profiling import conditional_counts
+
+    values = bronze.select(parse_text_array("raw_row").alias("v"))
+    test = null_at if json_null else lacks_position
+    return conditional_counts(values, "total_rows", {name: test("v", pos) for name, pos in PROFILED_POSITIONS})
+
+
+def load_trace(bronze: DataFrame, silver_rows: DataFrame, ctx: RunContext) -> DataFrame:
+    """Per load and file: Bronze rows, rows superseded by deduplication, Silver rows, rejected rows and facts.
+
+    Accounts for every raw row of a load: bronze = superseded + silver, and
+    silver = rejected + facts.  Both sides are aggregated per load before they
+    are joined, so the join holds one row per load and file.
+    """
+    lineage = ["source_file_name", "load_id"]
+    landed = bronze.groupBy(*lineage).agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.max("ingestion_timestamp").alias("ingestion_timestamp")
+    )
+    rules = [r for r in quality_rules(ctx) if r.reject_reason is not None]
+    rejected = rules[0].violation()
+    for r in rules[1:]:
+        rejected = rejected | r.violation()
+    complete = F.lit(True)
+    for c in FACT_REQUIRED:
+        complete = complete & F.col(c).isNotNull()
+    kept = silver_rows.groupBy(*lineage).agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(rejected).alias("rejected_rows"),
+        F.count_if(complete).alias("fact_rows"),
+    )
+    joined = landed.join(kept, lineage, "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        *lineage,
+        "ingestion_timestamp",
+        "bronze_rows",
+        (F.col("bronze_rows") - F.coalesce("silver_rows", zero)).alias("superseded_rows"),
+        F.coalesce("silver_rows", zero).alias("silver_rows"),
+        F.coalesce("rejected_rows", zero).alias("rejected_rows"),
+        F.coalesce("fact_rows", zero).alias("fact_rows"),
+    )
+
+
 def stage_projection(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """All seventeen business positions named, with numeric typing of range, price and district.
 

@@ -67,6 +67,8 @@ DEPENDS: dict[str, list[str]] = {
     "landed_file_validation": [],
     "raw_row_preview": [],
     "superseded_rows": [],
+    "load_trace": ["silver"],
+    "dq_check_trend": [],
 }
 
 

@@ -68,6 +68,8 @@ PAIRS = {
     "make_performance_refresh": "market_share",
     "top_make_performance": "top_shared_makes",
     "interop_export": "market_share",
+    "load_trace": "load_trace",
+    "dq_check_trend": "dq_check_trend",
 }
 OPEN_COLUMNS = {"check_details"}
 

@@ -216,3 +216,30 @@ def test_stage_projection_modes(spark, strict):
     else:
         row = out.first()
         assert row.electric_range is None and row.invalid_numbers == ["electric_range"] and row.model_year == "2020"
+
+
+def test_missing_profile_counts_short_rows_and_optionally_json_null(spark):
+    full = raw()
+    short = json.dumps(json.loads(full)[:12])
+    with_null = json.dumps(json.loads(full)[:14] + [None] + json.loads(full)[15:])
+    df = bronze(spark, [(full, 0, "a", T1), (short, 1, "a", T1), (with_null, 2, "a", T1), ("not json", 3, "a", T1)])
+    default = reg.missing_profile(df).first()
+    assert (default.total_rows, default.null_make, default.null_state) == (4, 2, 1)
+    strict = reg.missing_profile(df, json_null=True).first()
+    assert (strict.null_make, strict.null_state) == (3, 1)
+
+
+def test_preview_with_order_is_repeatable(spark):
+    from stratum.operators.profiling import preview
+
+    df = spark.range(100).repartition(5)
+    assert [r.id for r in preview(df, 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
+    assert preview(df, 3).count() == 3
+
+
+def test_load_trace_balances(spark):
+    rows = [(raw(vid="1"), 0, "a", T1), (raw(vid="1"), 0, "b", T2), (raw(vid="2", make=None), 1, "b", T2)]
+    df = bronze(spark, rows)
+    trace = {r.source_file_name: r for r in reg.load_trace(df, reg.silver(df, CTX), CTX).collect()}
+    assert (trace["a"].bronze_rows, trace["a"].superseded_rows, trace["a"].silver_rows) == (1, 1, 0)
+    assert (trace["b"].silver_rows, trace["b"].rejected_rows, trace["b"].fact_rows) == (2, 1, 1)
