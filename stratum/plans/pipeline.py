@@ -13,7 +13,10 @@ id; rebuilt tables are replaced by new versions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +55,17 @@ RUN = "run_id"
 LEDGER_SCHEMA = "file_name string, doc_line int, modified_at timestamp_ntz, valid boolean, load_id string, ingest_batch string"
 
 
+def concurrently(*tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent writes as concurrent Spark jobs and return their results in order.
+
+    Each write is a separate job; submitting them together lets the scheduler
+    fill the cluster when a single job's stages have few tasks.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _log_run(wh: Warehouse, df: DataFrame, table: tuple[str, str], ctx: RunContext) -> None:
     wh.append_batch(df.withColumn(RUN, F.lit(ctx.run_id)), *table, RUN)
 
@@ -104,8 +118,7 @@ def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> Inges
     parsed = documents.parsed(new)
     # One document can hold most of the rows; rebalancing spreads them before the write.
     rows = documents.flatten_rows(new, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch_id)).hint("rebalance")
-    wh.append_batch(rows, *BRONZE_ROWS, BATCH)
-    wh.append_batch(documents.invalid_documents(new, ctx).withColumn(BATCH, F.lit(batch_id)), *QUARANTINE, BATCH)
+    invalid = documents.invalid_documents(new, ctx).withColumn(BATCH, F.lit(batch_id))
     entries = parsed.select(
         "file_name",
         "doc_line",
@@ -114,6 +127,11 @@ def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> Inges
         documents.load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
         F.lit(batch_id).alias(BATCH),
     )
+    # The ledger is written after the rows: a failure in between re-ingests the same batch id, overwriting it.
+    concurrently(
+        lambda: wh.append_batch(rows, *BRONZE_ROWS, BATCH),
+        lambda: wh.append_batch(invalid, *QUARANTINE, BATCH),
+    )
     wh.append_batch(entries, *INGEST_LEDGER, BATCH)
     stored = wh.read(*BRONZE_ROWS).where(F.col(BATCH) == batch_id)
     return IngestResult(batch_id, ident["n"], stored.select(*reg.BRONZE_ROW_COLUMNS, "doc_line"))
@@ -148,9 +166,11 @@ def run_quality(wh: Warehouse, silver: DataFrame, ctx: RunContext) -> tuple[Data
 
     A failing check is recorded, never raised: later stages still run.
     """
-    rejected = wh.replace(reg.rejects(silver, ctx), *REJECTS)
     results = reg.quality_results(silver, ctx)
-    _log_run(wh, results, DQ_RESULTS, ctx)
+    rejected, _ = concurrently(
+        lambda: wh.replace(reg.rejects(silver, ctx), *REJECTS),
+        lambda: _log_run(wh, results, DQ_RESULTS, ctx),
+    )
     logged = wh.read(*DQ_RESULTS).where(F.col(RUN) == ctx.run_id).drop(RUN)
     return rejected, logged
 
@@ -184,13 +204,17 @@ def build_gold(wh: Warehouse, silver: DataFrame, ctx: RunContext) -> Gold:
     Aggregates are computed from the stored dimensions and fact, so each
     stage starts from a short plan.
     """
-    loc = wh.replace(reg.dim_location(silver, ctx), *DIM_LOCATION)
-    mm = wh.replace(reg.dim_make_model(silver, ctx), *DIM_MAKE_MODEL)
-    et = wh.replace(reg.dim_ev_type(silver, ctx), *DIM_EV_TYPE)
-    fact = wh.replace(reg.fact(silver, ctx), *FACT)
-    asy = wh.replace(reg.agg_state_year(fact, loc, mm, ctx), *AGG_STATE_YEAR)
-    am = wh.replace(reg.agg_make(fact, mm, ctx), *AGG_MAKE)
-    at = wh.replace(reg.agg_type(fact, et, ctx), *AGG_TYPE)
+    loc, mm, et, fact = concurrently(
+        lambda: wh.replace(reg.dim_location(silver, ctx), *DIM_LOCATION),
+        lambda: wh.replace(reg.dim_make_model(silver, ctx), *DIM_MAKE_MODEL),
+        lambda: wh.replace(reg.dim_ev_type(silver, ctx), *DIM_EV_TYPE),
+        lambda: wh.replace(reg.fact(silver, ctx), *FACT),
+    )
+    asy, am, at = concurrently(
+        lambda: wh.replace(reg.agg_state_year(fact, loc, mm, ctx), *AGG_STATE_YEAR),
+        lambda: wh.replace(reg.agg_make(fact, mm, ctx), *AGG_MAKE),
+        lambda: wh.replace(reg.agg_type(fact, et, ctx), *AGG_TYPE),
+    )
     return Gold(loc, mm, et, fact, asy, am, at)
 
 
@@ -255,15 +279,14 @@ def run_full_refresh(wh: Warehouse, landed: DataFrame, ctx: RunContext, prior_ro
     """
     if prior_rows is not None and not wh.exists(*BRONZE_ROWS):
         bootstrap_bronze_rows(wh, prior_rows)
-    if not wh.exists(*SILVER):
-        if wh.exists(*BRONZE_ROWS):
-            rebuild_silver(wh, bronze_rows(wh), ctx)
-        else:
-            wh.replace(wh.spark.createDataFrame([], reg.silver(wh.spark.createDataFrame([], "raw_row string, row_index bigint, source_file_name string, ingestion_timestamp timestamp_ntz, load_id string"), ctx).schema), *SILVER)
+    had_silver = wh.exists(*SILVER)
     ingested = ingest_documents(wh, landed, ctx)
-    silver = upsert_silver(wh, ingested.rows, ctx)
+    if had_silver:
+        silver = upsert_silver(wh, ingested.rows, ctx)
+    else:
+        # First run: one build over all Bronze rows equals building from the old rows and merging the new ones.
+        silver = rebuild_silver(wh, bronze_rows(wh), ctx)
     run_quality(wh, silver, ctx)
     build_gold(wh, silver, ctx)
-    publish_views(wh)
-    refresh_make_performance(wh)
+    concurrently(lambda: publish_views(wh), lambda: refresh_make_performance(wh))
     return audit_run(wh, ctx, notes=f"ingested {ingested.documents} new documents")
