@@ -13,6 +13,10 @@ and the ``data`` member is flattened only when it really is an array.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,16 +143,55 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, path: str, layout: str = "document") -> DataFrame:
+def split_documents(text: str) -> list[str]:
+    """Split the text of one file into the JSON documents it holds, in order.
+
+    Documents may be compact or pretty-printed and follow each other directly
+    or on separate lines.  Text that does not parse is kept as one document
+    (so it is reported invalid later) up to the next line that starts a new
+    top-level value, or to the end of the file.
+    """
+    decoder = json.JSONDecoder()
+    docs: list[str] = []
+    i, n = 0, len(text)
+    while True:
+        while i < n and text[i] in " \t\r\n":
+            i += 1
+        if i >= n:
+            return docs
+        try:
+            _, end = decoder.raw_decode(text, i)
+        except json.JSONDecodeError:
+            nxt = min((p for p in (text.find("\n{", i), text.find("\n[", i)) if p >= 0), default=-1)
+            end = n if nxt < 0 else nxt + 1
+        docs.append(text[i:end])
+        i = end
+
+
+def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = {"file_name": [], "doc_line": [], "modified_at": [], "document": []}
+        for name, mtime, text in zip(pdf["file_name"], pdf["modified_at"], pdf["value"]):
+            for line, doc in enumerate(split_documents(text)):
+                out["file_name"].append(name)
+                out["doc_line"].append(line)
+                out["modified_at"].append(mtime)
+                out["document"].append(doc)
+        yield pd.DataFrame(out)
+
+
+def read_landed_files(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:
     """Read a landing folder into landed-document rows; compressed files are decompressed by extension.
 
-    ``layout="document"``: each file is one (possibly pretty-printed) JSON
-    document.  ``layout="lines"``: each non-blank line of a file is one
-    document, numbered by ``doc_line`` from 0.  File names are relative to
-    ``path`` and decoded, so spaces and ``+`` are kept as they are.
+    ``layout="auto"``: a file holds one or more JSON documents, compact or
+    pretty-printed, split by ``split_documents`` (one file per task, in Arrow
+    batches).  ``layout="document"``: each file is exactly one document.
+    ``layout="lines"``: each non-blank line is one document.  Documents are
+    numbered by ``doc_line`` from 0 within their file.  File names are
+    relative to ``path`` and decoded, so spaces and ``+`` are kept as they are.
     """
-    if layout not in ("document", "lines"):
-        raise ValueError("layout must be 'document' or 'lines'")
+    if layout not in ("auto", "document", "lines"):
+        raise ValueError("layout must be 'auto', 'document' or 'lines'")
     raw = (
         spark.read.format("text")
         .option("wholetext", "true")
@@ -165,6 +208,11 @@ def read_landed_files(spark: SparkSession, path: str, layout: str = "document")
     rel = F.regexp_replace(decoded, r"^file:", "")
     rel = F.when(F.locate(root.replace("file:", ""), rel) > 0,
                  F.substring_index(rel, root.replace("file:", ""), -1)).otherwise(rel)
+    if layout == "auto":
+        files = raw.select(rel.alias("file_name"), F.col("__mtime").cast("timestamp_ntz").alias("modified_at"), "value")
+        return files.mapInPandas(
+            _split_files, "file_name string, doc_line int, modified_at timestamp_ntz, document string"
+        )
     if layout == "document":
         docs = raw.select(rel.alias("file_name"), F.lit(0).alias("doc_line"), "__mtime", F.col("value").alias("document"))
     else:

@@ -89,3 +89,30 @@ def test_read_landed_files(spark, scratch):
         f.write(json.dumps({"data": [ROW]}) + "\n" + json.dumps({"data": [ROW, ROW]}) + "\n")
     docs = documents.read_landed_files(spark, lines, layout="lines").collect()
     assert sorted((r.file_name, r.doc_line) for r in docs) == [("two.json", 0), ("two.json", 1)]
+
+
+def test_split_documents_mixed_layouts():
+    one = json.dumps({"data": [ROW]})
+    pretty = json.dumps({"data": [ROW]}, indent=2)
+    truncated = one[:-5]
+    assert documents.split_documents(one + "\n" + one + "\n") == [one, one]
+    assert documents.split_documents(pretty) == [pretty]
+    assert documents.split_documents(pretty + "\n" + pretty) == [pretty, pretty]
+    assert documents.split_documents(truncated + "\n" + one) == [truncated + "\n", one]
+    assert documents.split_documents(json.dumps({"a": 1}, indent=2)[:-3]) == [json.dumps({"a": 1}, indent=2)[:-3]]
+    assert documents.split_documents("  \n") == []
+
+
+def test_read_landed_files_auto(spark, scratch):
+    root = os.path.join(scratch, "auto")
+    os.makedirs(root)
+    one = json.dumps({"meta": {}, "data": [ROW]})
+    with open(os.path.join(root, "two docs.json"), "w") as f:
+        f.write(one + "\n" + json.dumps({"meta": {}, "data": [ROW, ROW]}, indent=1) + "\n")
+    with gzip.open(os.path.join(root, "cut+1.json.gz"), "wt") as f:
+        f.write(one[:-7])
+    docs = documents.read_landed_files(spark, root)
+    got = sorted((r.file_name, r.doc_line) for r in docs.collect())
+    assert got == [("cut+1.json.gz", 0), ("two docs.json", 0), ("two docs.json", 1)]
+    checks = {(r.file_name, r.doc_line): (r.parse_ok, r.data_rows) for r in documents.validate_documents(docs).collect()}
+    assert checks == {("cut+1.json.gz", 0): (False, 0), ("two docs.json", 0): (True, 1), ("two docs.json", 1): (True, 2)}
