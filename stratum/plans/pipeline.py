@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +102,15 @@ def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> Inges
     rows, quarantines the invalid ones and records all of them in the ledger.
     Documents already ingested are skipped, so a rerun appends nothing twice.
     """
-    landed = landed.select(*documents.DOCUMENT_COLUMNS)
+    # Parse every document once; the documents table, rows, quarantine and ledger all derive from it.
+    landed = documents.parsed(landed.select(*documents.DOCUMENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _ingest_parsed(wh, landed, ctx)
+    finally:
+        landed.unpersist()
+
+
+def _ingest_parsed(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> IngestResult:
     wh.replace(documents.bronze_documents(landed, ctx), *BRONZE_DOCUMENTS)
 
     ledger = wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA).select("file_name", "doc_line", "modified_at")
@@ -115,11 +124,10 @@ def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> Inges
         return IngestResult(None, 0, None)
     batch_id = f"{ident['n']}-{int(ident['h']) & 0xFFFFFFFFFFFFFFFF:016x}-{int(ident['h2']) & 0xFFFFFFFF:08x}"
 
-    parsed = documents.parsed(new)
     # One document can hold most of the rows; rebalancing spreads them before the write.
     rows = documents.flatten_rows(new, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch_id)).hint("rebalance")
     invalid = documents.invalid_documents(new, ctx).withColumn(BATCH, F.lit(batch_id))
-    entries = parsed.select(
+    entries = new.select(
         "file_name",
         "doc_line",
         "modified_at",

@@ -27,7 +27,13 @@ DOCUMENT_COLUMNS = ["file_name", "doc_line", "modified_at", "document"]
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Add the parsed document as a variant column (NULL when it is not valid JSON)."""
+    """Add the parsed document as a variant column (NULL when it is not valid JSON).
+
+    Rows that already carry the parsed column are returned as they are, so a
+    caller can parse once and derive several outputs from the same rows.
+    """
+    if DOC in docs.columns:
+        return docs
     return docs.withColumn(DOC, F.try_parse_json("document"))
 
 
