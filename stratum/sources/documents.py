@@ -149,6 +149,29 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _splitter():
+    """Build the document splitter (a nested function, so Spark ships it by value to Python workers)."""
+
+    def split(text: str) -> list[str]:
+        decoder = json.JSONDecoder()
+        docs: list[str] = []
+        i, n = 0, len(text)
+        while True:
+            while i < n and text[i] in " \t\r\n":
+                i += 1
+            if i >= n:
+                return docs
+            try:
+                _, end = decoder.raw_decode(text, i)
+            except json.JSONDecodeError:
+                nxt = min((p for p in (text.find("\n{", i), text.find("\n[", i)) if p >= 0), default=-1)
+                end = n if nxt < 0 else nxt + 1
+            docs.append(text[i:end])
+            i = end
+
+    return split
+
+
 def split_documents(text: str) -> list[str]:
     """Split the text of one file into the JSON documents it holds, in order.
 
@@ -157,33 +180,25 @@ def split_documents(text: str) -> list[str]:
     (so it is reported invalid later) up to the next line that starts a new
     top-level value, or to the end of the file.
     """
-    decoder = json.JSONDecoder()
-    docs: list[str] = []
-    i, n = 0, len(text)
-    while True:
-        while i < n and text[i] in " \t\r\n":
-            i += 1
-        if i >= n:
-            return docs
-        try:
-            _, end = decoder.raw_decode(text, i)
-        except json.JSONDecodeError:
-            nxt = min((p for p in (text.find("\n{", i), text.find("\n[", i)) if p >= 0), default=-1)
-            end = n if nxt < 0 else nxt + 1
-        docs.append(text[i:end])
-        i = end
-
-
-def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"file_name": [], "doc_line": [], "modified_at": [], "document": []}
-        for name, mtime, text in zip(pdf["file_name"], pdf["modified_at"], pdf["value"]):
-            for line, doc in enumerate(split_documents(text)):
-                out["file_name"].append(name)
-                out["doc_line"].append(line)
-                out["modified_at"].append(mtime)
-                out["document"].append(doc)
-        yield pd.DataFrame(out)
+    return _splitter()(text)
+
+
+def _split_files_function():
+    """The per-partition splitter, built here so Spark ships it by value to Python workers."""
+    split = _splitter()
+
+    def split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = {"file_name": [], "doc_line": [], "modified_at": [], "document": []}
+            for name, mtime, text in zip(pdf["file_name"], pdf["modified_at"], pdf["value"]):
+                for line, doc in enumerate(split(text)):
+                    out["file_name"].append(name)
+                    out["doc_line"].append(line)
+                    out["modified_at"].append(mtime)
+                    out["document"].append(doc)
+            yield pd.DataFrame(out)
+
+    return split_files
 
 
 def read_landed_files(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:
@@ -217,7 +232,7 @@ def read_landed_files(spark: SparkSession, path: str, layout: str = "auto") -> D
     if layout == "auto":
         files = raw.select(rel.alias("file_name"), F.col("__mtime").cast("timestamp_ntz").alias("modified_at"), "value")
         return files.mapInPandas(
-            _split_files, "file_name string, doc_line int, modified_at timestamp_ntz, document string"
+            _split_files_function(), "file_name string, doc_line int, modified_at timestamp_ntz, document string"
         )
     if layout == "document":
         docs = raw.select(rel.alias("file_name"), F.lit(0).alias("doc_line"), "__mtime", F.col("value").alias("document"))

@@ -1,0 +1,225 @@
+"""Make performance kept current incrementally, with per-vehicle state.
+
+Each micro-batch of Bronze rows is typed and keyed by vehicle as Silver would
+key it.  A stateful operator (``applyInPandasWithState``, state partitioned by
+vehicle key) remembers the winning version of every vehicle; when a newer
+version arrives it emits a retraction of the old version's contribution and an
+addition of the new one, so restatements and late rows count once, in their
+winning version.  A hot key never has to fit in memory at once: its rows arrive
+in Arrow chunks and only the best is kept.
+
+``foreachBatch`` then folds the batch's deltas into two small tables whose size
+is bounded by the number of make/model/year members, not by the data:
+
+* ``key_contributions``: per make/model key, the facts' count and the sums and
+  counts of range and price;
+* ``dimension_members``: per (make, model, year) member, how many Silver rows
+  hold it (a member exists while the count is positive).
+
+Make performance is the members joined to the key contributions (a key shared
+by two members counts for both, as the star join does), summed per make, with
+exact decimal averages and shares.  Each batch writes its own snapshot of the
+two tables, and a batch starts from the snapshot of the batch before it, so a
+batch replayed after a failure recomputes the same result instead of adding
+its deltas twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from stratum.context import RunContext
+from stratum.functions.keys import surrogate_key
+from stratum.operators.dimensional import with_share
+from stratum.plans import pipeline
+from stratum.plans import registrations as reg
+from stratum.sources.tables import Warehouse
+
+TASK_NAME = "TASK_EV_MAKE_PERFORMANCE"
+KEY_CONTRIBUTIONS = ("gold", "make_model_key_contributions")
+DIMENSION_MEMBERS = ("gold", "make_model_members")
+
+ORDER = ["ingestion_timestamp", "source_row_index", "source_file_name", "doc_line", "load_id", "raw_row_hash"]
+CONTRIBUTION = ["make_model_key", "make", "model", "model_year", "is_member", "is_fact", "electric_range", "base_msrp"]
+STATE_SCHEMA = (
+    "ingestion_timestamp timestamp_ntz, source_row_index bigint, source_file_name string, doc_line int, "
+    "load_id string, raw_row_hash bigint, make_model_key string, make string, model string, model_year bigint, "
+    "is_member boolean, is_fact boolean, electric_range bigint, base_msrp bigint"
+)
+DELTA_SCHEMA = (
+    "sign int, make_model_key string, make string, model string, model_year bigint, is_member boolean, "
+    "is_fact boolean, electric_range bigint, base_msrp bigint"
+)
+
+
+def _versions_function():
+    """The per-vehicle state function, built here so Spark ships it by value to Python workers."""
+    order_cols = list(ORDER)
+    contribution_cols = list(CONTRIBUTION)
+    # Integer columns with NULLs arrive as floats in pandas; state fields must get Python ints back.
+    integer_cols = {"source_row_index", "doc_line", "raw_row_hash", "model_year", "electric_range", "base_msrp"}
+
+    def rank(value):
+        # NULL sorts below every value, as in a descending Spark sort.
+        return (0,) if value is None else (1, value)
+
+    def order_key(row) -> tuple:
+        return tuple(rank(row[c]) for c in order_cols)
+
+    def clean(v):
+        if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
+            return None
+        if isinstance(v, pd.Timestamp):
+            return v.to_pydatetime()
+        return v.item() if hasattr(v, "item") else v
+
+    def versions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in chunks:
+            for row in pdf.to_dict("records"):
+                row = {k: clean(v) for k, v in row.items()}
+                for c in integer_cols:
+                    if row.get(c) is not None:
+                        row[c] = int(row[c])
+                if best is None or order_key(row) > order_key(best):
+                    best = row
+        if best is None:
+            return
+        old = dict(zip(order_cols + contribution_cols, state.get)) if state.exists else None
+        if old is not None and order_key(old) >= order_key(best):
+            return
+        out = []
+        if old is not None:
+            out.append({"sign": -1, **{c: old[c] for c in contribution_cols}})
+        out.append({"sign": 1, **{c: best[c] for c in contribution_cols}})
+        state.update(tuple(best[c] for c in order_cols + contribution_cols))
+        yield pd.DataFrame(out, columns=["sign"] + contribution_cols)
+
+    return versions
+
+
+def version_deltas(rows_stream: DataFrame, ctx: RunContext) -> DataFrame:
+    """Retraction (-1) and addition (+1) rows for every vehicle whose winning version changes."""
+    typed = reg.typed_rows(rows_stream, ctx)
+    complete = F.lit(True)
+    for c in reg.FACT_REQUIRED:
+        complete = complete & F.col(c).isNotNull()
+    member = F.col("make").isNotNull() & F.col("model").isNotNull() & F.col("model_year").isNotNull()
+    keyed = typed.select(
+        reg.silver_key().alias("vehicle_key"),
+        *ORDER,
+        surrogate_key(reg.MAKE_MODEL_COLUMNS).alias("make_model_key"),
+        "make",
+        "model",
+        "model_year",
+        member.alias("is_member"),
+        complete.alias("is_fact"),
+        "electric_range",
+        "base_msrp",
+    )
+    return keyed.groupBy("vehicle_key").applyInPandasWithState(
+        _versions_function(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _snapshot(wh: Warehouse, table: tuple[str, str], batch_id: int, schema: str) -> DataFrame:
+    """The table as the latest batch before ``batch_id`` left it (empty before the first batch)."""
+    if not wh.exists(*table):
+        return wh.spark.createDataFrame([], schema)
+    stored = wh.read(*table)
+    last = stored.where(F.col("batch") < batch_id).agg(F.max("batch")).scalar()
+    return stored.where(F.col("batch") == last).drop("batch")
+
+
+KEY_SCHEMA = "make_model_key string, facts bigint, range_sum bigint, range_n bigint, msrp_sum bigint, msrp_n bigint"
+MEMBER_SCHEMA = "make_model_key string, make string, model string, model_year bigint, rows bigint"
+
+
+def _exact_mean(total: str, n: str):
+    return F.when(F.col(n) > 0, (F.col(total).cast("decimal(38,0)") / F.col(n).cast("decimal(38,0)")).cast("decimal(25,6)"))
+
+
+def apply_deltas(wh: Warehouse, deltas: DataFrame, batch_id: int, clock: datetime | None = None) -> None:
+    now = clock or datetime.now(timezone.utc).replace(tzinfo=None)
+    ctx = RunContext(now=now, run_id=f"summary-batch-{batch_id}")
+    s = F.col("sign")
+    facts = deltas.where("is_fact").groupBy("make_model_key").agg(
+        F.sum(s).cast("bigint").alias("facts"),
+        F.sum(s * F.col("electric_range")).cast("bigint").alias("range_sum"),
+        F.sum(F.when(F.col("electric_range").isNotNull(), s)).cast("bigint").alias("range_n"),
+        F.sum(s * F.col("base_msrp")).cast("bigint").alias("msrp_sum"),
+        F.sum(F.when(F.col("base_msrp").isNotNull(), s)).cast("bigint").alias("msrp_n"),
+    )
+    members = deltas.where("is_member").groupBy("make_model_key", "make", "model", "model_year").agg(
+        F.sum(s).cast("bigint").alias("rows")
+    )
+    zero = F.lit(0).cast("bigint")
+    keys = (
+        _snapshot(wh, KEY_CONTRIBUTIONS, batch_id, KEY_SCHEMA)
+        .unionByName(facts)
+        .groupBy("make_model_key")
+        .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ["facts", "range_sum", "range_n", "msrp_sum", "msrp_n"]])
+        .where("facts <> 0 OR range_n <> 0 OR msrp_n <> 0")
+    )
+    dims = (
+        _snapshot(wh, DIMENSION_MEMBERS, batch_id, MEMBER_SCHEMA)
+        .unionByName(members)
+        .groupBy("make_model_key", "make", "model", "model_year")
+        .agg(F.sum("rows").alias("rows"))
+        .where("rows > 0")
+    )
+    tag = F.lit(batch_id).cast("bigint").alias("batch")
+    wh.append_batch(keys.select("*", tag), *KEY_CONTRIBUTIONS, "batch")
+    wh.append_batch(dims.select("*", tag), *DIMENSION_MEMBERS, "batch")
+    keys_now = wh.read(*KEY_CONTRIBUTIONS).where(F.col("batch") == batch_id)
+    dims_now = wh.read(*DIMENSION_MEMBERS).where(F.col("batch") == batch_id)
+    per_make = (
+        dims_now.join(keys_now, "make_model_key")
+        .groupBy("make")
+        .agg(*[F.sum(c).alias(c) for c in ["facts", "range_sum", "range_n", "msrp_sum", "msrp_n"]])
+        .where("facts > 0")
+        .select(
+            "make",
+            F.col("facts").cast("bigint").alias("total_ev_registrations"),
+            _exact_mean("range_sum", "range_n").alias("avg_electric_range"),
+            _exact_mean("msrp_sum", "msrp_n").alias("avg_base_msrp"),
+        )
+    )
+    wh.replace(with_share(per_make, "total_ev_registrations", "market_share_pct"), *pipeline.MAKE_PERFORMANCE)
+    beat = wh.spark.range(1).select(
+        F.lit(f"{TASK_NAME}-batch-{batch_id}").alias("task_run_id"),
+        F.lit(TASK_NAME).alias("task_name"),
+        ctx.now_col().alias("task_timestamp"),
+        F.lit("SUCCESS").alias("task_status"),
+        F.lit(f"make performance updated incrementally by batch {batch_id}").alias("task_notes"),
+        F.lit(f"{batch_id:012d}").alias("batch"),
+    )
+    wh.append_batch(beat, *pipeline.HEARTBEATS, "batch")
+
+
+def start_incremental_summary_stream(
+    wh: Warehouse,
+    rows_stream: DataFrame,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str = "15 minutes",
+    clock: datetime | None = None,
+) -> StreamingQuery:
+    """Start keeping ``wh``'s make performance table current from a stream of Bronze rows, incrementally."""
+    ctx = RunContext(now=clock or datetime.now(timezone.utc).replace(tzinfo=None), run_id="incremental-summary")
+    writer = (
+        version_deltas(rows_stream, ctx)
+        .writeStream.foreachBatch(lambda df, bid: apply_deltas(wh, df, bid, clock))
+        .option("checkpointLocation", checkpoint)
+        .queryName("make_performance_incremental")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
