@@ -24,6 +24,7 @@ from stratum.sources import documents
 # Clock of the packaged registration jobs, and of the alert job that polls the quality log.
 EVALUATION_NOW = datetime(2025, 1, 8, 0, 0, 0)
 ALERT_NOW = datetime(2025, 1, 1, 0, 0, 0)
+# Run id the packaged jobs stamp on audit rows, so their output is repeatable.
 RUN_ID = "contract-run"
 
 

@@ -92,6 +92,7 @@ def test_read_landed_files(spark, scratch):
 
 
 def test_split_documents_mixed_layouts():
+    # Documents made up for the test, including a deliberately truncated one.
     one = json.dumps({"data": [ROW]})
     pretty = json.dumps({"data": [ROW]}, indent=2)
     truncated = one[:-5]
@@ -110,7 +111,7 @@ def test_read_landed_files_auto(spark, scratch):
     with open(os.path.join(root, "two docs.json"), "w") as f:
         f.write(one + "\n" + json.dumps({"meta": {}, "data": [ROW, ROW]}, indent=1) + "\n")
     with gzip.open(os.path.join(root, "cut+1.json.gz"), "wt") as f:
-        f.write(one[:-7])
+        f.write(one[:-7])  # deliberately truncated, made up for the test
     docs = documents.read_landed_files(spark, root)
     got = sorted((r.file_name, r.doc_line) for r in docs.collect())
     assert got == [("cut+1.json.gz", 0), ("two docs.json", 0), ("two docs.json", 1)]

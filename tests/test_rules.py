@@ -25,7 +25,7 @@ T2 = datetime(2024, 1, 2)
 
 def raw(vin="V1", county="King", city="Seattle", state="WA", postal="98101", year="2020", make="TESLA",
         model="MODEL 3", ev_type="BEV", cafv="Y", rng="200", msrp="0", vid="1"):
-    """A positional export row; positions 0-7 are bookkeeping."""
+    """A positional export row made up for the test; positions 0-7 are bookkeeping."""
     values = [None] * 8 + [vin, county, city, state, postal, year, make, model, ev_type, cafv, rng, msrp, "43", vid,
                            "POINT (-122 47)", "UTILITY 0", "00000000001"]
     return json.dumps(values)
