@@ -437,13 +437,15 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fresh_warehouse(spark: SparkSession, job: str):
-    """A new warehouse folder for one job run, under the session's warehouse directory."""
+    """A new warehouse for one job run: its own folder under the session's warehouse directory and its
+    own catalog databases, so job runs sharing a session never re-point each other's tables."""
     import uuid
 
     from stratum.sources.tables import Warehouse
 
+    token = uuid.uuid4().hex[:12]
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return Warehouse(spark, f"{base}/stratum_jobs/{job}-{uuid.uuid4().hex[:12]}")
+    return Warehouse(spark, f"{base}/stratum_jobs/{job}-{token}", database_prefix=f"ev_{token}_")
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:

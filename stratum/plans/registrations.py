@@ -69,16 +69,15 @@ def _with_values(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn(_ARR, parse_text_array("raw_row"))
 
 
-def bronze_projection(bronze: DataFrame) -> DataFrame:
+def bronze_projection(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Thirteen named raw positions per Bronze row, text untouched, for profiling.
 
-    Numbers are read leniently (junk becomes NULL, negatives stay), so a profile
-    never fails on dirty input.
+    Numbers are read leniently by default (junk becomes NULL, negatives stay),
+    so a profile never fails on dirty input; ``strict=True`` fails on junk.
     """
     parsed = _with_values(bronze)
-    cols = [
-        (lenient_integer(at(_ARR, pos)) if numeric else at(_ARR, pos)).alias(name) for name, pos, numeric in RAW_FIELDS
-    ]
+    read = strict_integer if strict else lenient_integer
+    cols = [(read(at(_ARR, pos)) if numeric else at(_ARR, pos)).alias(name) for name, pos, numeric in RAW_FIELDS]
     return parsed.select(*cols, "row_index", "source_file_name")
 
 

@@ -243,3 +243,10 @@ def test_load_trace_balances(spark):
     trace = {r.source_file_name: r for r in reg.load_trace(df, reg.silver(df, CTX), CTX).collect()}
     assert (trace["a"].bronze_rows, trace["a"].superseded_rows, trace["a"].silver_rows) == (1, 1, 0)
     assert (trace["b"].silver_rows, trace["b"].rejected_rows, trace["b"].fact_rows) == (2, 1, 1)
+
+
+def test_bronze_projection_strict_fails_on_junk(spark):
+    df = bronze(spark, [(raw(year="n/a"), 0, "a", T1)])
+    assert reg.bronze_projection(df).first().model_year is None
+    with pytest.raises(Exception):
+        reg.bronze_projection(df, strict=True).collect()
