@@ -5,7 +5,9 @@ table into one partition: rows are range-partitioned and sorted, the per
 partition counts (one row per partition) give each partition's offset, and
 every row's position is its offset plus its index inside its partition.  The
 sorted data is checkpointed first so that both passes see identical
-partitions.
+partitions.  Rows that tie on the whole order (for the reports here: identical
+rows, such as repeats from retried appends) are spread over partitions by a
+random tie-breaker, so a heavily repeated row never lands in one task.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ def with_position(df: DataFrame, order: Sequence[Column], alias: str = "position
     from stratum.context import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)
+    spread = list(order) + [F.rand(17)]
     sorted_rows = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(*spread)
+        .sortWithinPartitions(*spread)
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

@@ -250,3 +250,19 @@ def test_bronze_projection_strict_fails_on_junk(spark):
     assert reg.bronze_projection(df).first().model_year is None
     with pytest.raises(Exception):
         reg.bronze_projection(df, strict=True).collect()
+
+
+def test_with_position_spreads_repeated_rows(spark):
+    data = [(1, "same")] * 3000 + [(2, "other"), (0, "first")]
+    df = spark.createDataFrame(data, "a int, b string").repartition(4)
+    # Small shuffles are normally coalesced into one partition; keep them apart to see the spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = reporting.with_position(df, [F.col("a").asc(), F.col("b").asc()])
+        got = sorted((r.position, r.a) for r in out.collect())
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [p for p, _ in got] == list(range(1, len(data) + 1))
+    assert [a for _, a in got] == [0] + [1] * 3000 + [2]
+    assert len(sizes) > 1 and max(sizes) < 3000
