@@ -243,16 +243,26 @@ def merge_silver(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> D
 
     Equal to rebuilding Silver from the old and new rows together: the kept
     row of a key is the greatest by ``LATEST_FIRST``, and the greatest of a
-    union is the greater of each part's greatest.
+    union is the greater of each part's greatest.  Only keys that occur in the
+    new rows can change, so stored rows of other keys pass through an anti
+    join unranked (adaptive execution broadcasts the touched keys when they
+    are few, leaving the stored table unshuffled), and only the touched keys
+    are ranked again together with the new rows.
     """
-    fresh = typed_rows(new_bronze, ctx)
+    key = "__merge_key"
+    fresh = typed_rows(new_bronze, ctx).withColumn(key, silver_key())
     old = stored.select(
         *[c for c in SILVER_COLUMNS if c != "silver_created_at"],
         ctx.now_col().alias("silver_created_at"),
         F.lit(None).cast("bigint").alias("raw_row_hash"),
         F.lit(None).cast("int").alias("doc_line"),
-    )
-    return keep_latest(old.unionByName(fresh), silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
+    ).withColumn(key, silver_key())
+    touched = fresh.select(F.col(key).alias("__touched")).distinct()
+    on = old[key].eqNullSafe(touched["__touched"])
+    untouched = old.join(touched, on, "left_anti")
+    contested = old.join(touched, on, "left_semi")
+    ranked = keep_latest(contested.unionByName(fresh).drop(key), silver_key(), LATEST_FIRST)
+    return untouched.drop(key).select(*SILVER_COLUMNS).unionByName(ranked.select(*SILVER_COLUMNS))
 
 
 def raw_key() -> Column:
