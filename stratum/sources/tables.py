@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -49,12 +50,16 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{self.root}/{layer}/_catalog'")
             self._dbs.add(db)
 
-    def _register(self, layer: str, name: str, location: str) -> None:
+    def _register(self, layer: str, name: str, location: str, schema: T.StructType | None = None) -> None:
+        """Point the catalog table at ``location``; with a known schema no files are read to infer it."""
         self._ensure_database(layer)
         q = self.qualified(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
+        columns = ""
+        if schema is not None:
+            columns = " (" + ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
         try:
-            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {q}{columns} USING parquet LOCATION '{location}'")
         except AnalysisException:
             # Nothing written yet (only empty batches): the table is registered once it holds data.
             pass
@@ -90,8 +95,10 @@ class Warehouse:
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         location = f"{self.folder(layer, name)}/{version}"
         df.write.mode("errorifexists").parquet(location)
-        self._register(layer, name, location)
-        return self.spark.read.parquet(location)
+        # Parquet stores every column as nullable; reading with that schema skips inferring it from the files.
+        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+        self._register(layer, name, location, schema)
+        return self.spark.read.schema(schema).parquet(location)
 
     def append_batch(self, df: DataFrame, layer: str, name: str, batch_column: str) -> None:
         """Write ``df`` (which carries ``batch_column``) replacing only its own batch partitions."""
