@@ -512,8 +512,11 @@ def silver_upsert_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lay = layers(spark, tables_dir)
     wh = fresh_warehouse(spark, "silver_upsert_landed")
-    pipeline.bootstrap_bronze_rows(wh, lay.bronze)
-    pipeline.rebuild_silver(wh, pipeline.bronze_rows(wh), lay.ctx)
+    # The stored Silver and the adopted Bronze rows both come from the rows already landed.
+    pipeline.concurrently(
+        lambda: pipeline.bootstrap_bronze_rows(wh, lay.bronze),
+        lambda: pipeline.rebuild_silver(wh, lay.bronze, lay.ctx),
+    )
     ingested = pipeline.ingest_documents(wh, lay.landed, lay.ctx)
     return pipeline.upsert_silver(wh, ingested.rows, lay.ctx)
 
