@@ -61,3 +61,26 @@ def numeric_profile(df: DataFrame, column: str, prefix: str) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str, count_alias: str) -> DataFrame:
     """Key values held by more than one row, with their row count; NULL counts as a key."""
     return frequency(df, key, count_alias).where(F.col(count_alias) > 1)
+
+
+def freshness(sources, now: Column, stale_after_hours: int) -> DataFrame:
+    """One row per ``(name, DataFrame, timestamp column)``: latest timestamp, age in hours, stale flag.
+
+    A source with no timestamp at all is stale.
+    """
+    parts = []
+    for name, df, column in sources:
+        latest = df.agg(F.max(column).alias("latest_timestamp"))
+        age = (F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("latest_timestamp").cast("timestamp"))) / F.lit(3_600_000_000)
+        parts.append(
+            latest.select(
+                F.lit(name).alias("source_name"),
+                "latest_timestamp",
+                F.round(age, 2).cast("double").alias("age_hours"),
+                F.coalesce(age > F.lit(stale_after_hours), F.lit(True)).alias("is_stale"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

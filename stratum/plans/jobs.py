@@ -253,9 +253,35 @@ def load_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.load_trace(lay.bronze, lay.silver, lay.ctx)
 
 
+def utility_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations per electric utility named on the facts, and the number of states each is in."""
+    lay = layers(spark, tables_dir)
+    return reg.utility_registrations(lay.fact, lay.dim_location)
+
+
 # ------------------------------------------------------------ monitoring reports
 
 
+# Timestamp column of each monitored source, and how old its latest row may be before it counts as stale.
+FRESHNESS_SOURCES = [
+    ("ev_bronze_rows", "ingestion_timestamp"),
+    ("ev_landed_docs", "modified_at"),
+    ("dq_results", "check_timestamp"),
+    ("run_audit", "run_timestamp"),
+    ("layer_audit", "audit_timestamp"),
+    ("task_heartbeats", "task_timestamp"),
+    ("dq_alerts", "alert_timestamp"),
+]
+STALE_AFTER_HOURS = 24
+
+
+def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source table: its latest timestamp, how many hours old it is, and whether it is stale."""
+    lay = layers(spark, tables_dir)
+    sources = [(name, lay.table(name), column) for name, column in FRESHNESS_SOURCES]
+    return profiling.freshness(sources, lay.ctx.now_col(), STALE_AFTER_HOURS)
+
+
 def dq_check_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and check: distinct logged results, failures and the worst affected-row count."""
     return quality_trend(layers(spark, tables_dir).table("dq_results"))

@@ -143,6 +143,35 @@ def load_trace(bronze: DataFrame, silver_rows: DataFrame, ctx: RunContext) -> Da
     )
 
 
+UTILITY_SEPARATOR = "||"
+
+
+def utility_registrations(fact_rows: DataFrame, location: DataFrame) -> DataFrame:
+    """Registrations per electric utility named on the fact, with the number of states they are in.
+
+    A fact lists its utilities joined by ``||`` (sometimes dozens); it counts
+    once for each distinct, trimmed, non-empty name.  Locations are reduced to
+    distinct (key, state) pairs first, so a key shared by two members of one
+    state (a hashed-key collision) does not count a vehicle twice.  The
+    explode runs in the scan task and the aggregate is partial before the
+    shuffle, so a utility serving a large share of vehicles does not
+    concentrate rows in one task.
+    """
+    names = F.array_distinct(
+        F.filter(
+            F.transform(F.split("electric_utility", r"\|\|"), lambda n: F.trim(n)),
+            lambda n: n != F.lit(""),
+        )
+    )
+    listed = star_join(
+        fact_rows.select("location_key", "electric_utility"),
+        [(location.select("location_key", "state").distinct(), "location_key")],
+    ).select("state", F.explode(names).alias("electric_utility"))
+    return listed.groupBy("electric_utility").agg(
+        F.count(F.lit(1)).alias("total_ev_registrations"), F.count_distinct("state").alias("states")
+    )
+
+
 def stage_projection(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """All seventeen business positions named, with numeric typing of range, price and district.
 

@@ -69,6 +69,8 @@ DEPENDS: dict[str, list[str]] = {
     "superseded_rows": [],
     "load_trace": ["silver"],
     "dq_check_trend": [],
+    "data_freshness": [],
+    "utility_registrations": ["fact", "dim_location"],
 }
 
 

@@ -70,6 +70,8 @@ PAIRS = {
     "interop_export": "market_share",
     "load_trace": "load_trace",
     "dq_check_trend": "dq_check_trend",
+    "data_freshness": "data_freshness",
+    "utility_registrations": "utility_registrations",
 }
 OPEN_COLUMNS = {"check_details"}
 

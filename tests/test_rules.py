@@ -266,3 +266,26 @@ def test_with_position_spreads_repeated_rows(spark):
     assert [p for p, _ in got] == list(range(1, len(data) + 1))
     assert [a for _, a in got] == [0] + [1] * 3000 + [2]
     assert len(sizes) > 1 and max(sizes) < 3000
+
+
+def test_utility_registrations_split_trim_and_count_once(spark):
+    # Utility lists made up for the test: repeats, blanks and padding around names.
+    facts = spark.createDataFrame(
+        [("k1", "A||B|| A ||"), ("k1", "B"), ("k2", "A"), ("k2", None)], "location_key string, electric_utility string"
+    )
+    loc = spark.createDataFrame([("k1", "WA"), ("k1", "WA"), ("k2", "CA")], "location_key string, state string")
+    got = {r.electric_utility: (r.total_ev_registrations, r.states) for r in reg.utility_registrations(facts, loc).collect()}
+    assert got == {"A": (2, 2), "B": (2, 1)}
+
+
+def test_freshness_flags_old_and_empty_sources(spark):
+    from stratum.operators.profiling import freshness
+
+    now = datetime(2025, 1, 8)
+    recent = spark.createDataFrame([(now - timedelta(hours=2),)], "t timestamp_ntz")
+    old = spark.createDataFrame([(now - timedelta(days=3),)], "t timestamp_ntz")
+    empty = spark.createDataFrame([], "t timestamp_ntz")
+    rows = {r.source_name: r for r in freshness([("r", recent, "t"), ("o", old, "t"), ("e", empty, "t")], RunContext(now).now_col(), 24).collect()}
+    assert (rows["r"].age_hours, rows["r"].is_stale) == (2.0, False)
+    assert (rows["o"].age_hours, rows["o"].is_stale) == (72.0, True)
+    assert (rows["e"].latest_timestamp, rows["e"].is_stale) == (None, True)
