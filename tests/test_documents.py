@@ -117,3 +117,15 @@ def test_read_landed_files_auto(spark, scratch):
     assert got == [("cut+1.json.gz", 0), ("two docs.json", 0), ("two docs.json", 1)]
     checks = {(r.file_name, r.doc_line): (r.parse_ok, r.data_rows) for r in documents.validate_documents(docs).collect()}
     assert checks == {("cut+1.json.gz", 0): (False, 0), ("two docs.json", 0): (True, 1), ("two docs.json", 1): (True, 2)}
+
+
+def test_list_files_reads_no_content(spark, scratch):
+    root = os.path.join(scratch, "listing")
+    os.makedirs(os.path.join(root, "2025-01-02"))
+    for name, text in [("a.json", "{}"), ("2025-01-02/b c+d.json.gz", "x" * 100)]:
+        with open(os.path.join(root, name), "w") as f:
+            f.write(text)
+    listed = documents.list_files(spark, root)
+    assert "content" not in listed.columns
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.size_bytes) for r in listed.collect())
+    assert got == [("a.json", 2), ("b c+d.json.gz", 100)]

@@ -40,6 +40,8 @@ def test_full_refresh_twice_is_stable(spark, data_root, scratch):
     assert pipeline.read_log(wh, pipeline.DQ_RESULTS).count() == 18
     published = spark.table(wh.qualified("semantic", "sem_ev_make_performance"))
     assert published.count() == wh.read(*pipeline.AGG_MAKE).count()
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified('shared', 'svw_ev_top_makes')}").collect()
+    assert any(r.col_name == "Comment" and r.data_type for r in described)
 
 
 def test_upsert_equals_rebuild(spark, data_root, scratch):
