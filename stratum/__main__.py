@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run one packaged job")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
-    job.add_argument("--output", default=None, help="write the result as Parquet here instead of showing it")
+    job.add_argument("--output", default=None, help="write the result as Parquet to this new folder instead of showing it")
     job.add_argument("--show", type=int, default=20)
     sub.add_parser("jobs", help="list the packaged jobs")
     args = parser.parse_args(argv)
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     df = registry[args.name](spark, args.tables)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
     return 0

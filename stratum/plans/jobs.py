@@ -497,7 +497,7 @@ def json_document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = layers(spark, tables_dir)
     wh = fresh_warehouse(spark, "json_document_scan")
     bad = documents.invalid_documents(lay.landed, lay.ctx).withColumn(pipeline.RUN, F.lit(lay.ctx.run_id))
-    wh.append_batch(bad, *pipeline.QUARANTINE, pipeline.RUN)
+    wh.append_batch(bad, *pipeline.QUARANTINE, pipeline.RUN, lay.ctx.run_id)
     return documents.scan_documents(lay.landed)
 
 
@@ -508,7 +508,7 @@ def landed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = layers(spark, tables_dir)
     wh = fresh_warehouse(spark, "landed_file_validation")
     bad = documents.invalid_documents(lay.landed, lay.ctx).withColumn(pipeline.RUN, F.lit(lay.ctx.run_id))
-    wh.append_batch(bad, *pipeline.QUARANTINE, pipeline.RUN)
+    wh.append_batch(bad, *pipeline.QUARANTINE, pipeline.RUN, lay.ctx.run_id)
     return documents.validate_documents(lay.landed)
 
 

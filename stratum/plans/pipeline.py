@@ -6,9 +6,10 @@ schema and its aggregates, publish the views, refresh make performance, then
 audit the eight layer counts and write the run header last.
 
 Every stage can be repeated safely.  Bronze rows and the ingest ledger are
-written per ingested file set, whose id is a hash of the documents in it, so
-retrying after a failure rewrites the same partition; logs are written per run
-id; rebuilt tables are replaced by new versions.
+appended per ingested file set, whose id is a hash of the documents in it, and
+logs per run id; a batch whose partition is already committed is skipped, so
+retrying after a failure never duplicates rows.  Rebuilt tables are written as
+new versions.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def concurrently(*tasks: Callable[[], Any]) -> list[Any]:
 
 
 def _log_run(wh: Warehouse, df: DataFrame, table: tuple[str, str], ctx: RunContext) -> None:
-    wh.append_batch(df.withColumn(RUN, F.lit(ctx.run_id)), *table, RUN)
+    wh.append_batch(df.withColumn(RUN, F.lit(ctx.run_id)), *table, RUN, ctx.run_id)
 
 
 def read_log(wh: Warehouse, table: tuple[str, str]) -> DataFrame:
@@ -91,6 +92,7 @@ def bootstrap_bronze_rows(wh: Warehouse, rows: DataFrame) -> None:
         rows.select(*reg.BRONZE_ROW_COLUMNS, F.lit(None).cast("int").alias("doc_line"), F.lit("bootstrap").alias(BATCH)),
         *BRONZE_ROWS,
         BATCH,
+        "bootstrap",
     )
 
 
@@ -135,12 +137,13 @@ def _ingest_parsed(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> IngestR
         documents.load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
         F.lit(batch_id).alias(BATCH),
     )
-    # The ledger is written after the rows: a failure in between re-ingests the same batch id, overwriting it.
+    # The ledger is written after the rows: after a failure in between, the retry computes the same batch id
+    # and skips the partitions already committed.
     concurrently(
-        lambda: wh.append_batch(rows, *BRONZE_ROWS, BATCH),
-        lambda: wh.append_batch(invalid, *QUARANTINE, BATCH),
+        lambda: wh.append_batch(rows, *BRONZE_ROWS, BATCH, batch_id),
+        lambda: wh.append_batch(invalid, *QUARANTINE, BATCH, batch_id),
     )
-    wh.append_batch(entries, *INGEST_LEDGER, BATCH)
+    wh.append_batch(entries, *INGEST_LEDGER, BATCH, batch_id)
     stored = wh.read(*BRONZE_ROWS).where(F.col(BATCH) == batch_id)
     return IngestResult(batch_id, ident["n"], stored.select(*reg.BRONZE_ROW_COLUMNS, "doc_line"))
 
@@ -263,7 +266,7 @@ AUDITED = [
 def audit_run(wh: Warehouse, ctx: RunContext, status: str = "SUCCESS", notes: str | None = None) -> DataFrame:
     """Append the eight layer counts of this run, then its header row (written last)."""
     counts = audit_counts([(layer, obj, wh.read(*table)) for layer, obj, table in AUDITED], ctx.run_id, ctx.now_col())
-    wh.append_batch(counts, *LAYER_AUDIT, RUN)
+    wh.append_batch(counts, *LAYER_AUDIT, RUN, ctx.run_id)
     header = wh.spark.range(1).select(
         F.lit(ctx.pipeline_name).alias("pipeline_name"),
         ctx.now_col().alias("run_timestamp"),
@@ -273,7 +276,7 @@ def audit_run(wh: Warehouse, ctx: RunContext, status: str = "SUCCESS", notes: st
         F.lit(notes).cast("string").alias("run_notes"),
         F.lit(ctx.run_id).alias(RUN),
     )
-    wh.append_batch(header, *RUN_AUDIT, RUN)
+    wh.append_batch(header, *RUN_AUDIT, RUN, ctx.run_id)
     stored = wh.read(*LAYER_AUDIT).where(F.col(RUN) == ctx.run_id)
     return stored.select(RUN, "layer_name", "object_name", "row_count", "audit_timestamp", "audit_notes")
 

@@ -3,9 +3,11 @@
 * ``replace`` writes a new version folder and then points the catalog table at
   it, so a job may rebuild a table from that table's own current contents;
   readers never see a half-written folder.
-* ``append_batch`` writes one batch as a partition (for example one run or one
-  ingested file set) with dynamic partition overwrite: repeating a batch after
-  a failure replaces it instead of duplicating rows.
+* ``append_batch`` appends one batch as a partition (for example one run or
+  one ingested file set).  Spark moves a job's files into the partition folder
+  only when the job commits, so a batch whose folder exists is complete, and
+  repeating the batch after a failure skips it instead of duplicating rows.
+  Nothing is ever deleted.
 * Catalog tables are external Parquet tables, one database per layer, so views
   defined over them read the current version at query time.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -100,16 +103,29 @@ class Warehouse:
         self._register(layer, name, location, schema)
         return self.spark.read.schema(schema).parquet(location)
 
-    def append_batch(self, df: DataFrame, layer: str, name: str, batch_column: str) -> None:
-        """Write ``df`` (which carries ``batch_column``) replacing only its own batch partitions."""
-        location = self.folder(layer, name)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(batch_column)
-            .parquet(location)
+    def has_batch(self, layer: str, name: str, batch_column: str, batch_value: object) -> bool:
+        """Whether the batch's partition has been committed."""
+        fs, hpath = self._fs(self.folder(layer, name))
+        if not fs.exists(hpath):
+            return False
+        prefix = f"{batch_column}="
+        wanted = str(batch_value)
+        return any(
+            s.isDirectory() and s.getPath().getName().startswith(prefix) and unquote(s.getPath().getName()[len(prefix):]) == wanted
+            for s in fs.listStatus(hpath)
         )
+
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch_column: str, batch_value: object) -> bool:
+        """Append ``df`` (whose ``batch_column`` holds ``batch_value``) unless that batch is already committed.
+
+        Returns whether the batch was written.
+        """
+        if self.has_batch(layer, name, batch_column, batch_value):
+            return False
+        location = self.folder(layer, name)
+        df.write.mode("append").partitionBy(batch_column).parquet(location)
         self._register(layer, name, location)
+        return True
 
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table holds a committed version or any appended batch."""
@@ -145,10 +161,34 @@ class Warehouse:
         self.spark.sql(f"ALTER DATABASE {_quote(self.database(layer))} SET DBPROPERTIES ('comment' = '{layer} layer views')")
 
 
+SNAPSHOT_PREFIX = "snapshot-"
+
+
 def export_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a plain Parquet folder, replacing the previous snapshot, and read it back.
+    """Write ``df`` as a new plain Parquet snapshot folder under ``path`` and read it back.
 
-    Any engine that reads Parquet can read the snapshot; no catalog is needed.
+    Each export is a complete folder ``snapshot-<time>``; the newest one is the
+    current snapshot and replaces the earlier ones for readers
+    (``read_snapshot``), which stay in place for the folder's retention.  Any
+    engine that reads Parquet can read a snapshot; no catalog is needed.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    location = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(location)
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    return df.sparkSession.read.schema(schema).parquet(location)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed snapshot under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(hpath)
+        if s.isDirectory() and s.getPath().getName().startswith(SNAPSHOT_PREFIX)
+    )
+    for name in reversed(names):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+            return spark.read.parquet(f"{path.rstrip('/')}/{name}")
+    raise FileNotFoundError(f"no committed snapshot under {path}")

@@ -19,9 +19,9 @@ is bounded by the number of make/model/year members, not by the data:
 Make performance is the members joined to the key contributions (a key shared
 by two members counts for both, as the star join does), summed per make, with
 exact decimal averages and shares.  Each batch writes its own snapshot of the
-two tables, and a batch starts from the snapshot of the batch before it, so a
-batch replayed after a failure recomputes the same result instead of adding
-its deltas twice.
+two tables, starting from the snapshot of the batch before it; a batch replayed
+after a failure finds its snapshot committed and reuses it, so its deltas are
+never added twice.
 """
 
 from __future__ import annotations
@@ -176,8 +176,8 @@ def apply_deltas(wh: Warehouse, deltas: DataFrame, batch_id: int, clock: datetim
         .where("rows > 0")
     )
     tag = F.lit(batch_id).cast("bigint").alias("batch")
-    wh.append_batch(keys.select("*", tag), *KEY_CONTRIBUTIONS, "batch")
-    wh.append_batch(dims.select("*", tag), *DIMENSION_MEMBERS, "batch")
+    wh.append_batch(keys.select("*", tag), *KEY_CONTRIBUTIONS, "batch", batch_id)
+    wh.append_batch(dims.select("*", tag), *DIMENSION_MEMBERS, "batch", batch_id)
     keys_now = wh.read(*KEY_CONTRIBUTIONS).where(F.col("batch") == batch_id)
     dims_now = wh.read(*DIMENSION_MEMBERS).where(F.col("batch") == batch_id)
     per_make = (
@@ -201,7 +201,7 @@ def apply_deltas(wh: Warehouse, deltas: DataFrame, batch_id: int, clock: datetim
         F.lit(f"make performance updated incrementally by batch {batch_id}").alias("task_notes"),
         F.lit(f"{batch_id:012d}").alias("batch"),
     )
-    wh.append_batch(beat, *pipeline.HEARTBEATS, "batch")
+    wh.append_batch(beat, *pipeline.HEARTBEATS, "batch", f"{batch_id:012d}")
 
 
 def start_incremental_summary_stream(

@@ -4,8 +4,8 @@ Each micro-batch of Bronze rows is folded into the stored Silver table by
 vehicle key (so a restatement or a late row counts once, in its winning
 version), the fact and make/model dimension are derived from that Silver, and
 the make performance table is replaced.  A heartbeat row keyed by the batch id
-is then written; a batch replayed after a restart rewrites its own heartbeat
-partition instead of adding another.
+is then written; a batch replayed after a restart finds its heartbeat
+partition committed and adds no other.
 
 Market share is a window over all makes, which streaming aggregation cannot
 express, so the summary is recomputed inside ``foreachBatch``.
@@ -45,7 +45,7 @@ def summary_batch(wh: Warehouse, rows: DataFrame, batch_id: int, clock: datetime
         F.lit(f"make performance refreshed by batch {batch_id}").alias("task_notes"),
         F.lit(f"{batch_id:012d}").alias("batch"),
     )
-    wh.append_batch(beat, *pipeline.HEARTBEATS, "batch")
+    wh.append_batch(beat, *pipeline.HEARTBEATS, "batch", f"{batch_id:012d}")
 
 
 def start_summary_stream(

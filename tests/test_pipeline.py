@@ -152,3 +152,23 @@ def test_incremental_summary_equals_batch_and_replays_safely(spark, data_root, s
         (F.col("batch") == last + 1) & (F.col("make_model_key") == key_row.make_model_key)
     ).first()
     assert stored.facts == before + 1
+
+
+def test_snapshots_are_new_folders_and_the_newest_is_read(spark, scratch):
+    from stratum.sources.tables import export_snapshot, read_snapshot
+
+    path = os.path.join(scratch, "export")
+    export_snapshot(spark.range(3), path)
+    export_snapshot(spark.range(5), path)
+    assert len([n for n in os.listdir(path) if n.startswith("snapshot-")]) == 2
+    assert read_snapshot(spark, path).count() == 5
+
+
+def test_committed_batches_are_skipped(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "t6_")
+    df = spark.range(4).withColumn("run_id", F.lit("r1"))
+    assert wh.append_batch(df, "monitoring", "log", "run_id", "r1")
+    assert not wh.append_batch(df, "monitoring", "log", "run_id", "r1")
+    assert wh.append_batch(spark.range(2).withColumn("run_id", F.lit("r:2")), "monitoring", "log", "run_id", "r:2")
+    assert not wh.has_batch("monitoring", "log", "run_id", "r3")
+    assert wh.read("monitoring", "log").count() == 6
