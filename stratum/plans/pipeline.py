@@ -144,7 +144,9 @@ def _ingest_parsed(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> IngestR
         lambda: wh.append_batch(invalid, *QUARANTINE, BATCH, batch_id),
     )
     wh.append_batch(entries, *INGEST_LEDGER, BATCH, batch_id)
-    stored = wh.read(*BRONZE_ROWS).where(F.col(BATCH) == batch_id)
+    if not wh.has_batch(*BRONZE_ROWS, BATCH, batch_id):
+        return IngestResult(batch_id, ident["n"], None)
+    stored = wh.read_batch(*BRONZE_ROWS, BATCH, batch_id)
     return IngestResult(batch_id, ident["n"], stored.select(*reg.BRONZE_ROW_COLUMNS, "doc_line"))
 
 

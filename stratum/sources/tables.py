@@ -103,17 +103,30 @@ class Warehouse:
         self._register(layer, name, location, schema)
         return self.spark.read.schema(schema).parquet(location)
 
-    def has_batch(self, layer: str, name: str, batch_column: str, batch_value: object) -> bool:
-        """Whether the batch's partition has been committed."""
+    def _batch_folders(self, layer: str, name: str, batch_column: str) -> dict[str, str]:
+        """Committed batch values of an appended table and their folder names (a listing, no data read)."""
         fs, hpath = self._fs(self.folder(layer, name))
         if not fs.exists(hpath):
-            return False
+            return {}
         prefix = f"{batch_column}="
-        wanted = str(batch_value)
-        return any(
-            s.isDirectory() and s.getPath().getName().startswith(prefix) and unquote(s.getPath().getName()[len(prefix):]) == wanted
+        return {
+            unquote(s.getPath().getName()[len(prefix):]): s.getPath().getName()
             for s in fs.listStatus(hpath)
-        )
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
+        }
+
+    def batches(self, layer: str, name: str, batch_column: str) -> list[str]:
+        return sorted(self._batch_folders(layer, name, batch_column))
+
+    def has_batch(self, layer: str, name: str, batch_column: str, batch_value: object) -> bool:
+        """Whether the batch's partition has been committed."""
+        return str(batch_value) in self._batch_folders(layer, name, batch_column)
+
+    def read_batch(self, layer: str, name: str, batch_column: str, batch_value: object) -> DataFrame:
+        """One committed batch, read from its own folder so the other batches are not even listed."""
+        folder = self._batch_folders(layer, name, batch_column)[str(batch_value)]
+        base = self.folder(layer, name)
+        return self.spark.read.option("basePath", base).parquet(f"{base}/{folder}")
 
     def append_batch(self, df: DataFrame, layer: str, name: str, batch_column: str, batch_value: object) -> bool:
         """Append ``df`` (whose ``batch_column`` holds ``batch_value``) unless that batch is already committed.

@@ -130,12 +130,14 @@ def version_deltas(rows_stream: DataFrame, ctx: RunContext) -> DataFrame:
 
 
 def _snapshot(wh: Warehouse, table: tuple[str, str], batch_id: int, schema: str) -> DataFrame:
-    """The table as the latest batch before ``batch_id`` left it (empty before the first batch)."""
-    if not wh.exists(*table):
+    """The table as the latest batch before ``batch_id`` left it (empty before the first batch).
+
+    Batches are found by listing folder names, and only the one needed is read.
+    """
+    earlier = [int(b) for b in wh.batches(*table, "batch") if int(b) < batch_id]
+    if not earlier:
         return wh.spark.createDataFrame([], schema)
-    stored = wh.read(*table)
-    last = stored.where(F.col("batch") < batch_id).agg(F.max("batch")).scalar()
-    return stored.where(F.col("batch") == last).drop("batch")
+    return wh.read_batch(*table, "batch", max(earlier)).drop("batch")
 
 
 KEY_SCHEMA = "make_model_key string, facts bigint, range_sum bigint, range_n bigint, msrp_sum bigint, msrp_n bigint"
@@ -178,8 +180,8 @@ def apply_deltas(wh: Warehouse, deltas: DataFrame, batch_id: int, clock: datetim
     tag = F.lit(batch_id).cast("bigint").alias("batch")
     wh.append_batch(keys.select("*", tag), *KEY_CONTRIBUTIONS, "batch", batch_id)
     wh.append_batch(dims.select("*", tag), *DIMENSION_MEMBERS, "batch", batch_id)
-    keys_now = wh.read(*KEY_CONTRIBUTIONS).where(F.col("batch") == batch_id)
-    dims_now = wh.read(*DIMENSION_MEMBERS).where(F.col("batch") == batch_id)
+    keys_now = wh.read_batch(*KEY_CONTRIBUTIONS, "batch", batch_id)
+    dims_now = wh.read_batch(*DIMENSION_MEMBERS, "batch", batch_id)
     per_make = (
         dims_now.join(keys_now, "make_model_key")
         .groupBy("make")
