@@ -1,11 +1,12 @@
 """Command line: run the layered refresh or a packaged job.
 
-    python -m stratum refresh --tables DIR --warehouse DIR [--run-id ID]
+    python -m stratum refresh --tables DIR --warehouse DIR [--run-id ID] [--landing DIR]
     python -m stratum job NAME --tables DIR [--output DIR] [--show N]
     python -m stratum jobs
 
-``refresh`` ingests ``DIR/ev_landed_docs.parquet`` into the warehouse (adopting
-``DIR/ev_bronze_rows.parquet`` as existing Bronze rows on the first run) and
+``refresh`` ingests ``DIR/ev_landed_docs.parquet`` (or, with ``--landing``, the
+JSON files of a landing folder, compressed or not) into the warehouse, adopting
+``DIR/ev_bronze_rows.parquet`` as existing Bronze rows on the first run, and
 builds Silver, Gold, views and the audit; it prints the run's eight audit rows.
 ``job`` runs one packaged job of ``stratum.plans.jobs`` and either shows rows or
 writes them as Parquet.
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--tables", required=True, help="folder holding ev_landed_docs and ev_bronze_rows as Parquet")
     refresh.add_argument("--warehouse", required=True, help="warehouse folder on a shared file system")
     refresh.add_argument("--run-id", default=None)
+    refresh.add_argument("--landing", default=None, help="read landed JSON files from this folder instead")
     job = sub.add_parser("job", help="run one packaged job")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
@@ -62,7 +64,12 @@ def main(argv: list[str] | None = None) -> int:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         ctx = RunContext(now=now, run_id=args.run_id) if args.run_id else RunContext(now=now)
         tables = args.tables.rstrip("/")
-        landed = spark.read.parquet(f"{tables}/ev_landed_docs.parquet")
+        if args.landing:
+            from stratum.sources.documents import read_landed_files
+
+            landed = read_landed_files(spark, args.landing)
+        else:
+            landed = spark.read.parquet(f"{tables}/ev_landed_docs.parquet")
         prior = spark.read.parquet(f"{tables}/ev_bronze_rows.parquet")
         pipeline.run_full_refresh(Warehouse(spark, args.warehouse), landed, ctx, prior_rows=prior).show(truncate=False)
         return 0

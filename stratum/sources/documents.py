@@ -164,7 +164,9 @@ def _splitter():
             try:
                 _, end = decoder.raw_decode(text, i)
             except json.JSONDecodeError:
-                nxt = min((p for p in (text.find("\n{", i), text.find("\n[", i)) if p >= 0), default=-1)
+                # A document is a JSON object; pretty-printers indent everything nested, so only a line
+                # starting with "{" can begin the next document (rows may start lines with "[").
+                nxt = text.find("\n{", i)
                 end = n if nxt < 0 else nxt + 1
             docs.append(text[i:end])
             i = end
@@ -178,7 +180,7 @@ def split_documents(text: str) -> list[str]:
     Documents may be compact or pretty-printed and follow each other directly
     or on separate lines.  Text that does not parse is kept as one document
     (so it is reported invalid later) up to the next line that starts a new
-    top-level value, or to the end of the file.
+    top-level object, or to the end of the file.
     """
     return _splitter()(text)
 

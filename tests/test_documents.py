@@ -102,6 +102,8 @@ def test_split_documents_mixed_layouts():
     assert documents.split_documents(truncated + "\n" + one) == [truncated + "\n", one]
     assert documents.split_documents(json.dumps({"a": 1}, indent=2)[:-3]) == [json.dumps({"a": 1}, indent=2)[:-3]]
     assert documents.split_documents("  \n") == []
+    rows_on_lines = '{"meta": {},\n"data": [\n' + json.dumps(ROW) + ',\n' + json.dumps(ROW)  # truncated, rows at column 0
+    assert documents.split_documents(rows_on_lines + "\n" + one) == [rows_on_lines + "\n", one]
 
 
 def test_read_landed_files_auto(spark, scratch):
