@@ -213,8 +213,15 @@ def start_incremental_summary_stream(
     available_now: bool = False,
     processing_time: str = "15 minutes",
     clock: datetime | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start keeping ``wh``'s make performance table current from a stream of Bronze rows, incrementally."""
+    """Start keeping ``wh``'s make performance table current from a stream of Bronze rows, incrementally.
+
+    ``state_partitions`` sizes the per-vehicle state (the shuffle partitions of
+    the stateful operator).  It only matters when the checkpoint is new: a
+    restarted query keeps the partitioning recorded in its checkpoint.  By
+    default the session's ``spark.sql.shuffle.partitions`` is used.
+    """
     ctx = RunContext(now=clock or datetime.now(timezone.utc).replace(tzinfo=None), run_id="incremental-summary")
     writer = (
         version_deltas(rows_stream, ctx)
@@ -224,4 +231,12 @@ def start_incremental_summary_stream(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = rows_stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
