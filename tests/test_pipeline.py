@@ -84,6 +84,9 @@ def test_ingest_stream_survives_restart(spark, data_root, scratch):
 
     want = documents.flatten_rows(landed, RunContext(NOW, "x"))
     assert _sorted(pipeline.bronze_rows(wh), cols) == _sorted(want, cols)
+    invalid = documents.invalid_documents(landed, RunContext(NOW, "x")).count()
+    quarantined = wh.read(*pipeline.QUARANTINE).count() if wh.exists(*pipeline.QUARANTINE) else 0
+    assert quarantined == invalid
 
 
 def test_summary_stream_equals_batch(spark, data_root, scratch):
