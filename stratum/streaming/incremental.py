@@ -178,8 +178,10 @@ def apply_deltas(wh: Warehouse, deltas: DataFrame, batch_id: int, clock: datetim
         .where("rows > 0")
     )
     tag = F.lit(batch_id).cast("bigint").alias("batch")
-    wh.append_batch(keys.select("*", tag), *KEY_CONTRIBUTIONS, "batch", batch_id)
-    wh.append_batch(dims.select("*", tag), *DIMENSION_MEMBERS, "batch", batch_id)
+    pipeline.concurrently(
+        lambda: wh.append_batch(keys.select("*", tag), *KEY_CONTRIBUTIONS, "batch", batch_id),
+        lambda: wh.append_batch(dims.select("*", tag), *DIMENSION_MEMBERS, "batch", batch_id),
+    )
     keys_now = wh.read_batch(*KEY_CONTRIBUTIONS, "batch", batch_id)
     dims_now = wh.read_batch(*DIMENSION_MEMBERS, "batch", batch_id)
     per_make = (
