@@ -21,7 +21,11 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_position(df: DataFrame, order: Sequence[Column], alias: str = "position", dtype: str = "bigint") -> DataFrame:
-    """``df`` sorted by ``order`` with a 1-based ``alias`` column; ties get adjacent positions."""
+    """``df`` with a 1-based ``alias`` column numbering its rows along ``order``; ties get adjacent positions.
+
+    Rows come out partition by partition in position order; sort by ``alias``
+    where a single ordered result is needed.
+    """
     from stratum.context import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)
