@@ -131,3 +131,12 @@ def test_list_files_reads_no_content(spark, scratch):
     assert "content" not in listed.columns
     got = sorted((r.file_path.rsplit("/", 1)[-1], r.size_bytes) for r in listed.collect())
     assert got == [("a.json", 2), ("b c+d.json.gz", 100)]
+
+
+def test_documents_and_rows_of_a_file_share_the_load_id(spark):
+    docs = landed(spark, DOCS)
+    doc_ids = {r.source_file_name: r.load_id for r in documents.bronze_documents(docs, CTX).collect()}
+    row_ids = {r.source_file_name: r.load_id for r in documents.flatten_rows(docs, CTX).collect()}
+    assert row_ids and all(doc_ids[f] == i for f, i in row_ids.items())
+    other_run = documents.flatten_rows(docs, RunContext(now=CTX.now, run_id="another-run")).first()
+    assert other_run.load_id != row_ids[other_run.source_file_name]
