@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +114,14 @@ def sets(values: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.n
     return key & np.uint64((1 << 52) - 1), np.append(firsts, len(key))
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` whose workers find this package where the session has it, whatever folder they start in."""
+    environment, root = df.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    if root not in (there := environment.get("PYTHONPATH", "")).split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, (root, there)))
+    return df.mapInArrow(run, schema)
+
+
 def map_texts(df: DataFrame, keep: str | list[str], text_col: str, schema: str, work: Callable[[np.ndarray, np.ndarray], list]) -> DataFrame:
     """The columns ``keep`` and those of ``schema``, which ``work`` makes from the texts, a piece at a time.
 
@@ -129,7 +139,7 @@ def map_texts(df: DataFrame, keep: str | list[str], text_col: str, schema: str,
                 rows = [c.slice(first, last - first) for c in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*rows, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns)], names=out.names)
 
-    return df.select(F.col(text_col).alias("\0"), *(c.name for c in kept)).mapInArrow(run, out)
+    return map_batches(df.select(F.col(text_col).alias("\0"), *(c.name for c in kept)), run, out)
 
 
 def sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:

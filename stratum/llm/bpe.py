@@ -257,7 +257,7 @@ def decode(tokens: DataFrame, ranks: str, id_col: str = "doc_id", ids_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), text.cast(pa.string())], names=[id_col, "text"])
 
     kind = tokens.schema[id_col].dataType.simpleString()
-    return tokens.select(id_col, ids_col).mapInArrow(run, f"`{id_col}` {kind}, text string")
+    return arrays.map_batches(tokens.select(id_col, ids_col), run, f"`{id_col}` {kind}, text string")
 
 
 def round_trip(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -142,7 +142,7 @@ def one_pass(docs: DataFrame, text_col: str, phrases, added: StructType) -> Data
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns[1 : len(kept) + 1], *shard_hits(batch, phrases.value)], names=out.names)
 
-    return docs.select(F.col(text_col).alias("\0"), *docs.columns).mapInArrow(run, out)
+    return arrays.map_batches(docs.select(F.col(text_col).alias("\0"), *docs.columns), run, out)
 
 
 def without_hits(text_col: str = "text") -> Column:

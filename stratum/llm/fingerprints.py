@@ -55,7 +55,7 @@ def fingerprints(df: DataFrame, keep: list[str], texts: dict[str, str], width: i
             yield pa.RecordBatch.from_arrays([*batch.columns[len(texts) :], *map(prints, batch.columns[: len(texts)])], names=out.names)
 
     read = df.select(*(F.col(c).alias(f"\0{k}") for k, c in enumerate(texts)), *(f.name for f in kept))
-    return read.mapInArrow(run, out)
+    return arrays.map_batches(read, run, out)
 
 
 def likeness(left: str, right: str) -> Column:

@@ -48,7 +48,7 @@ def tallied(docs: DataFrame, text_col: str, keys: Callable[[np.ndarray], np.ndar
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(parts)], names=["key", "n"])
 
-    return docs.select(text_col).mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return arrays.map_batches(docs.select(text_col), run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: float = 2e-7, share: float = 1e-6) -> tuple[Automaton, DataFrame, int]:
