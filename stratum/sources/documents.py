@@ -6,9 +6,10 @@ where ``document`` is the JSON text as the file held it (decompressed).
 here works on the rows, so a table of already-extracted documents and a folder
 of files are handled alike.
 
-Each document is parsed once into a ``VARIANT``: an invalid (for example
-truncated) document parses to NULL and is reported instead of failing the job,
-and the ``data`` member is flattened only when it really is an array.
+Each document is checked by one full parse, whatever its size: an invalid (for
+example truncated) document becomes NULL and is reported instead of failing the
+job.  Its text is kept with numbers in marked quotes, so no digit is lost, and
+the ``data`` member is flattened only when it really is an array.
 """
 
 from __future__ import annotations
@@ -21,29 +22,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.context import RunContext
+from stratum.functions.values import quote_numbers, unquote_numbers
 
 DOC = "__doc"
 DOCUMENT_COLUMNS = ["file_name", "doc_line", "modified_at", "document"]
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Add the parsed document as a variant column (NULL when it is not valid JSON).
+    """Add the document as compact JSON with marked numbers (NULL when it is not valid JSON).
 
     Rows that already carry the parsed column are returned as they are, so a
     caller can parse once and derive several outputs from the same rows.
     """
     if DOC in docs.columns:
         return docs
-    return docs.withColumn(DOC, F.try_parse_json("document"))
+    # As the one element of an array any document parses; truncated, trailing or repeated text does not.
+    whole = F.from_json(F.concat(F.lit("["), quote_numbers("document"), F.lit("]")), "array<string>")
+    valid = F.filter(F.array(whole), lambda x: F.size(x) == 1)
+    return docs.withColumn(DOC, F.get(F.transform(valid, lambda x: F.coalesce(x[0], F.lit("null"))), F.lit(0)))
 
 
 def _data_array() -> Column:
-    return F.try_variant_get(F.col(DOC), "$.data", "array<variant>")
+    """The elements of ``data`` as JSON with marked numbers; NULL when it is absent or no array."""
+    return F.from_json(DOC, "struct<data: array<string>>")["data"]
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
     """One row per valid document: ``file_name``, ``doc_line`` and ``doc`` (the document as JSON)."""
-    return parsed(docs).where(F.col(DOC).isNotNull()).select("file_name", "doc_line", F.to_json(DOC).alias("doc"))
+    return parsed(docs).where(F.col(DOC).isNotNull()).select("file_name", "doc_line", unquote_numbers(DOC).alias("doc"))
 
 
 def invalid_documents(docs: DataFrame, ctx: RunContext) -> DataFrame:
@@ -59,11 +65,12 @@ def invalid_documents(docs: DataFrame, ctx: RunContext) -> DataFrame:
 
 def document_sections(docs: DataFrame) -> DataFrame:
     """Per valid document its ``meta`` and ``data`` members as JSON, NULL when absent."""
-    return parsed(docs).where(F.col(DOC).isNotNull()).select(
+    sections = F.from_json(DOC, "struct<meta: string, data: string>")
+    return parsed(docs).where(F.col(DOC).isNotNull()).select("file_name", "doc_line", sections.alias("s")).select(
         "file_name",
         "doc_line",
-        F.to_json(F.try_variant_get(F.col(DOC), "$.meta", "variant")).alias("meta_section"),
-        F.to_json(F.try_variant_get(F.col(DOC), "$.data", "variant")).alias("data_section"),
+        unquote_numbers("s.meta").alias("meta_section"),
+        unquote_numbers("s.data").alias("data_section"),
     )
 
 
@@ -72,22 +79,36 @@ def validate_documents(docs: DataFrame) -> DataFrame:
 
     Row widths are taken over the elements that are arrays; NULL when none is.
     """
-    data = _data_array()
+    rows = parsed(docs).select("file_name", "doc_line", F.col(DOC).isNotNull().alias("parse_ok"), _data_array().alias("data"))
+    data = F.col("data")
     widths = F.filter(
-        F.transform(data, lambda e: F.size(F.try_variant_get(e, "$", "array<variant>"))),
+        F.transform(data, lambda e: F.when(e.startswith("["), F.size(F.from_json(e, "array<string>")))),
         lambda n: n.isNotNull() & (n >= 0),
     )
-    return parsed(docs).select(
+    return rows.select(
         "file_name",
         "doc_line",
-        F.col(DOC).isNotNull().alias("parse_ok"),
+        "parse_ok",
         data.isNotNull().alias("data_is_array"),
-        F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("data_rows"),
+        F.when(data.isNull(), 0).otherwise(F.size(data)).cast("bigint").alias("data_rows"),
         F.array_min(widths).cast("int").alias("min_row_length"),
         F.array_max(widths).cast("int").alias("max_row_length"),
     )
 
 
+def layout_check(docs: DataFrame, expected: dict[int, str]) -> DataFrame:
+    """Per valid document the ``expected`` columns that its ``meta.view.columns`` does not declare at their positions.
+
+    Both results are NULL when the document declares no columns.
+    """
+    declared = F.from_json(DOC, "struct<meta: struct<view: struct<columns: array<string>>>>")["meta"]["view"]["columns"]
+    rows = parsed(docs).where(F.col(DOC).isNotNull()).select("file_name", "doc_line", declared.alias("declared"))
+    name = lambda k: F.get_json_object(F.get("declared", F.lit(k)), "$.fieldName")
+    misplaced = F.filter(F.array(*(F.when(~name(k).eqNullSafe(F.lit(v)), v) for k, v in expected.items())), lambda x: x.isNotNull())
+    rows = rows.withColumn("misplaced_fields", F.when(F.col("declared").isNotNull(), misplaced))
+    return rows.select("file_name", "doc_line", (F.size("misplaced_fields") == 0).alias("layout_ok"), "misplaced_fields")
+
+
 def load_id(run_id: str, file_name: Column) -> Column:
     """A load id per (run, file): stable across task retries and reruns of the same run, uuid-shaped."""
     h = F.sha2(F.concat(F.lit(run_id + "\u0000"), file_name), 256)
@@ -96,10 +117,15 @@ def load_id(run_id: str, file_name: Column) -> Column:
     )
 
 
+def _load_id(docs: DataFrame, ctx: RunContext) -> Column:
+    """The load id that the documents carry from an interrupted run, else this run's."""
+    return F.col("load_id") if "load_id" in docs.columns else load_id(ctx.run_id, F.col("file_name"))
+
+
 def bronze_documents(docs: DataFrame, ctx: RunContext) -> DataFrame:
     """Each valid document kept whole with its file name, ingestion time and load id."""
     return parsed(docs).where(F.col(DOC).isNotNull()).select(
-        F.to_json(DOC).alias("source_document"),
+        unquote_numbers(DOC).alias("source_document"),
         F.col("file_name").alias("source_file_name"),
         ctx.now_col().alias("ingestion_timestamp"),
         load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
@@ -116,14 +142,14 @@ def flatten_rows(docs: DataFrame, ctx: RunContext, keep_doc_line: bool = False)
     shuffle is involved.
     """
     exploded = parsed(docs).select(
-        "file_name", "doc_line", F.posexplode(_data_array()).alias("__pos", "__elem")
+        "file_name", "doc_line", _load_id(docs, ctx).alias("load_id"), F.posexplode(_data_array()).alias("__pos", "__elem")
     )
     cols = [
-        F.to_json("__elem").alias("raw_row"),
+        unquote_numbers("__elem").alias("raw_row"),
         F.col("__pos").cast("bigint").alias("row_index"),
         F.col("file_name").alias("source_file_name"),
         ctx.now_col().alias("ingestion_timestamp"),
-        load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
+        "load_id",
     ]
     if keep_doc_line:
         cols.append("doc_line")

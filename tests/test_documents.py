@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 from stratum.context import RunContext
+from stratum.functions.values import parse_text_array
 from stratum.sources import documents
 
 CTX = RunContext(now=datetime(2025, 1, 8), run_id="doc-test")
@@ -140,3 +141,19 @@ def test_documents_and_rows_of_a_file_share_the_load_id(spark):
     assert row_ids and all(doc_ids[f] == i for f, i in row_ids.items())
     other_run = documents.flatten_rows(docs, RunContext(now=CTX.now, run_id="another-run")).first()
     assert other_run.load_id != row_ids[other_run.source_file_name]
+
+
+def test_numbers_repeated_names_and_broken_text(spark):
+    # made-up documents: exact numbers, a member that occurs twice, and text that is no JSON document
+    digits = "1" * 45
+    texts = [
+        '{"data": [[10.50, 53033005600.00, "1.50, 2.0", ' + digits + ', {"a": [1.0]}, null]]}', '{"a": 1, "a": 2, "data": [[1]]}',
+        '{"data": [[1]', '{"data": [[1]]} x', '{"data": []}{"data": []}', '{"data": [[01]]}', '{"data": {"x": 1.10}}', "",
+    ]
+    docs = landed(spark, [(f"f{k}", 0, t) for k, t in enumerate(texts)])
+    checks = {r.file_name: (r.parse_ok, r.data_is_array, r.data_rows) for r in documents.validate_documents(docs).collect()}
+    assert [checks[f"f{k}"] for k in range(8)] == [(True, True, 1), (True, True, 1), *[(False, False, 0)] * 4, (True, False, 0), (False, False, 0)]
+    rows = {r.source_file_name: r.raw_row for r in documents.flatten_rows(docs, CTX).collect()}
+    assert rows == {"f0": '[10.50,53033005600.00,"1.50, 2.0",' + digits + ',{"a":[1.0]},null]', "f1": "[1]"}
+    values = spark.createDataFrame([(rows["f0"],)], "raw_row string").select(parse_text_array("raw_row")).first()[0]
+    assert values == ["10.50", "53033005600.00", "1.50, 2.0", digits, '{"a":[1.0]}', None]
