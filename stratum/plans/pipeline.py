@@ -5,15 +5,16 @@ into Silver, copy rejects and log the nine quality results, rebuild the star
 schema and its aggregates, publish the views, refresh make performance, then
 audit the eight layer counts and write the run header last.
 
-Every stage can be repeated safely.  Bronze rows and the ingest ledger are
-appended per ingested file set, whose id is a hash of the documents in it, and
-logs per run id; a batch whose partition is already committed is skipped, so
-retrying after a failure never duplicates rows.  Rebuilt tables are written as
-new versions.  Nothing is deleted.
+Every stage can be repeated safely.  The ledger records which documents form a
+batch before any of their rows are written; a run first finishes the batches
+that a stopped run left open, and skips partitions already committed.  Silver's
+log names the batches merged so far, so rows of a stopped run are merged by the
+next.  Logs are appended per run id.  Rebuilt tables are written as new versions.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -34,8 +35,10 @@ from stratum.sources.tables import Warehouse
 BRONZE_DOCUMENTS = ("bronze", "bronze_ev_source_document")
 BRONZE_ROWS = ("bronze", "bronze_ev_raw_rows")
 INGEST_LEDGER = ("bronze", "ingested_documents")
+FINISHED = ("bronze", "finished_batches")
 QUARANTINE = ("bronze", "quarantined_documents")
 SILVER = ("silver", "silver_ev_clean")
+MERGED = ("silver", "merged_batches")
 SUPERSEDED = ("silver", "superseded_rows")
 REJECTS = ("silver", "silver_ev_rejects")
 DIM_LOCATION = ("gold", "dim_location")
@@ -54,7 +57,7 @@ HEARTBEATS = ("monitoring", "task_heartbeats")
 
 BATCH = "ingest_batch"
 RUN = "run_id"
-LEDGER_SCHEMA = "file_name string, doc_line int, modified_at timestamp_ntz, valid boolean, load_id string, ingest_batch string"
+LEDGER_SCHEMA = "file_name string, doc_line int, modified_at timestamp_ntz, valid boolean, load_id string, ingested_at timestamp_ntz, ingest_batch string"
 
 
 def concurrently(*tasks: Callable[[], Any]) -> list[Any]:
@@ -81,7 +84,6 @@ def read_log(wh: Warehouse, table: tuple[str, str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class IngestResult:
-    batch_id: str | None
     documents: int
     rows: DataFrame | None
 
@@ -100,54 +102,71 @@ def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> Inges
     """Land documents into Bronze.
 
     Replaces the Bronze documents table with every valid landed document,
-    then, for documents not yet in the ingest ledger: appends their flattened
-    rows, quarantines the invalid ones and records all of them in the ledger.
-    Documents already ingested are skipped, so a rerun appends nothing twice.
+    finishes batches that an earlier run left open, then lands the documents
+    not yet in the ingest ledger as one new batch.  Documents already ingested
+    are skipped, so a rerun appends nothing twice.
     """
     # Parse every document once; the documents table, rows, quarantine and ledger all derive from it.
     landed = documents.parsed(landed.select(*documents.DOCUMENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _ingest_parsed(wh, landed, ctx)
+        wh.replace(documents.bronze_documents(landed, ctx), *BRONZE_DOCUMENTS)
+        left_open = sorted(set(wh.batches(*INGEST_LEDGER, BATCH)) - set(wh.batches(*FINISHED, BATCH)))
+        batches = [*left_open, uuid.uuid4().hex]
+        landed_now = sum(land_batch(wh, landed, batch, ctx) for batch in batches)
     finally:
         landed.unpersist()
+    written = [b for b in batches if wh.has_batch(*BRONZE_ROWS, BATCH, b)]
+    return IngestResult(landed_now, rows_of(wh, written) if written else None)
 
 
-def _ingest_parsed(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> IngestResult:
-    wh.replace(documents.bronze_documents(landed, ctx), *BRONZE_DOCUMENTS)
-
-    ledger = wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA).select("file_name", "doc_line", "modified_at")
-    new = landed.join(ledger, ["file_name", "doc_line", "modified_at"], "left_anti")
-    ident = new.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_name", "doc_line", "modified_at").cast("decimal(38,0)")).alias("h"),
-        F.sum(F.hash("file_name", "doc_line", "modified_at").cast("decimal(38,0)")).alias("h2"),
-    ).first()
-    if ident["n"] == 0:
-        return IngestResult(None, 0, None)
-    batch_id = f"{ident['n']}-{int(ident['h']) & 0xFFFFFFFFFFFFFFFF:016x}-{int(ident['h2']) & 0xFFFFFFFF:08x}"
+def land_batch(wh: Warehouse, landed: DataFrame, batch: str, ctx: RunContext) -> int:
+    """Land one batch of parsed documents and return how many it holds; repeating it finishes what is missing.
 
+    A batch not yet in the ledger takes all ``landed`` documents that no other batch has.
+    """
+    identity = ["file_name", "doc_line", "modified_at"]
+    if not wh.has_batch(*INGEST_LEDGER, BATCH, batch):
+        known = wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA).select(*identity)
+        entries = landed.join(known, identity, "left_anti").select(
+            *identity,
+            F.col(documents.DOC).isNotNull().alias("valid"),
+            documents.load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
+            ctx.now_col().alias("ingested_at"),
+            F.lit(batch).alias(BATCH),
+        )
+        wh.append_batch(entries, *INGEST_LEDGER, BATCH, batch)
+        if not wh.has_batch(*INGEST_LEDGER, BATCH, batch):
+            return 0
+    entries = wh.read_batch(*INGEST_LEDGER, BATCH, batch).select(*identity, "load_id")
+    docs = landed.join(entries, identity)
+    expected, there = entries.count(), docs.count()
+    if there < expected:
+        return 0  # some of its documents have left the landing area; the batch stays open until they are back
     # One document can hold most of the rows; rebalancing spreads them before the write.
-    rows = documents.flatten_rows(new, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch_id)).hint("rebalance")
-    invalid = documents.invalid_documents(new, ctx).withColumn(BATCH, F.lit(batch_id))
-    entries = new.select(
-        "file_name",
-        "doc_line",
-        "modified_at",
-        F.col(documents.DOC).isNotNull().alias("valid"),
-        documents.load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
-        F.lit(batch_id).alias(BATCH),
-    )
-    # The ledger is written after the rows: after a failure in between, the retry computes the same batch id
-    # and skips the partitions already committed.
+    rows = documents.flatten_rows(docs, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch)).hint("rebalance")
+    invalid = documents.invalid_documents(docs, ctx).withColumn(BATCH, F.lit(batch))
     concurrently(
-        lambda: wh.append_batch(rows, *BRONZE_ROWS, BATCH, batch_id),
-        lambda: wh.append_batch(invalid, *QUARANTINE, BATCH, batch_id),
+        lambda: wh.append_batch(rows, *BRONZE_ROWS, BATCH, batch),
+        lambda: wh.append_batch(invalid, *QUARANTINE, BATCH, batch),
+    )
+    wh.append_batch(_mark(wh, batch, ctx), *FINISHED, BATCH, batch)
+    return expected
+
+
+def _mark(wh: Warehouse, batch: str, ctx: RunContext) -> DataFrame:
+    return wh.spark.range(1).select(ctx.now_col().alias("marked_at"), F.lit(batch).alias(BATCH))
+
+
+def rows_of(wh: Warehouse, batches: list[str]) -> DataFrame:
+    """The Bronze rows of some batches; other batches' folders are not read."""
+    return wh.read(*BRONZE_ROWS).where(F.col(BATCH).isin(batches)).select(*reg.BRONZE_ROW_COLUMNS, "doc_line")
+
+
+def ingest_ledger(wh: Warehouse) -> DataFrame:
+    """Which document was ingested when, in which batch, and whether it was valid."""
+    return wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA).select(
+        "file_name", "doc_line", "modified_at", "ingested_at", F.col(BATCH).alias("batch_id"), "valid"
     )
-    wh.append_batch(entries, *INGEST_LEDGER, BATCH, batch_id)
-    if not wh.has_batch(*BRONZE_ROWS, BATCH, batch_id):
-        return IngestResult(batch_id, ident["n"], None)
-    stored = wh.read_batch(*BRONZE_ROWS, BATCH, batch_id)
-    return IngestResult(batch_id, ident["n"], stored.select(*reg.BRONZE_ROW_COLUMNS, "doc_line"))
 
 
 def bronze_rows(wh: Warehouse) -> DataFrame:
@@ -162,6 +181,25 @@ def rebuild_silver(wh: Warehouse, bronze: DataFrame, ctx: RunContext) -> DataFra
     return wh.replace(reg.silver(bronze, ctx), *SILVER)
 
 
+def refresh_silver(wh: Warehouse, ctx: RunContext) -> DataFrame:
+    """Bring Silver up to all Bronze batches, whichever run or stream landed them.
+
+    The first run builds it; later runs merge the batches that its log doesn't name.  A stop between the merge and the log is
+    harmless, as merging the same rows again changes nothing.
+    """
+    merged = {r[0] for r in wh.read_or_empty(*MERGED, f"{BATCH} string").select(BATCH).collect()}
+    pending = sorted(set(wh.batches(*BRONZE_ROWS, BATCH)) - merged)
+    if not wh.exists(*SILVER):
+        silver = rebuild_silver(wh, bronze_rows(wh), ctx)
+    else:
+        silver = upsert_silver(wh, rows_of(wh, pending) if pending else None, ctx)
+    if pending:
+        merge = uuid.uuid4().hex
+        marks = wh.spark.createDataFrame([(b,) for b in pending], f"{BATCH} string")
+        wh.append_batch(marks.select(BATCH, ctx.now_col().alias("merged_at"), F.lit(merge).alias("merge_id")), *MERGED, "merge_id", merge)
+    return silver
+
+
 def upsert_silver(wh: Warehouse, new_rows: DataFrame | None, ctx: RunContext) -> DataFrame:
     """Fold new Bronze rows into the stored Silver table by vehicle key (unchanged when there are none)."""
     stored = wh.read(*SILVER)
@@ -231,8 +269,8 @@ def build_gold(wh: Warehouse, silver: DataFrame, ctx: RunContext) -> Gold:
     return Gold(loc, mm, et, fact, asy, am, at)
 
 
-def publish_views(wh: Warehouse) -> list[tuple[str, str]]:
-    """Publish the business, shared and semantic views over the stored Gold tables.
+def publish_views(wh: Warehouse, names: tuple[str, ...] = ()) -> list[tuple[str, str]]:
+    """Publish the business, shared and semantic views over the stored Gold tables, or only those named.
 
     Returns ``(view name, qualified catalog name)`` in publishing order.
     """
@@ -240,6 +278,8 @@ def publish_views(wh: Warehouse) -> list[tuple[str, str]]:
     layer_of = {wh.database("gold"): "gold", wh.database("shared"): "shared", wh.database("semantic"): "semantic"}
     published = []
     for spec in specs:
+        if names and spec.name not in names:
+            continue
         layer = layer_of[spec.layer]
         wh.publish_view(layer, spec.name.lower(), spec.sql, spec.description)
         published.append((spec.name, wh.qualified(layer, spec.name.lower())))
@@ -269,6 +309,13 @@ def audit_run(wh: Warehouse, ctx: RunContext, status: str = "SUCCESS", notes: st
     """Append the eight layer counts of this run, then its header row (written last)."""
     counts = audit_counts([(layer, obj, wh.read(*table)) for layer, obj, table in AUDITED], ctx.run_id, ctx.now_col())
     wh.append_batch(counts, *LAYER_AUDIT, RUN, ctx.run_id)
+    write_header(wh, ctx, status, notes)
+    stored = wh.read(*LAYER_AUDIT).where(F.col(RUN) == ctx.run_id)
+    return stored.select(RUN, "layer_name", "object_name", "row_count", "audit_timestamp", "audit_notes")
+
+
+def write_header(wh: Warehouse, ctx: RunContext, status: str, notes: str | None = None) -> None:
+    """Append the run's header row: when it ran, why, and how it ended."""
     header = wh.spark.range(1).select(
         F.lit(ctx.pipeline_name).alias("pipeline_name"),
         ctx.now_col().alias("run_timestamp"),
@@ -279,8 +326,17 @@ def audit_run(wh: Warehouse, ctx: RunContext, status: str = "SUCCESS", notes: st
         F.lit(ctx.run_id).alias(RUN),
     )
     wh.append_batch(header, *RUN_AUDIT, RUN, ctx.run_id)
-    stored = wh.read(*LAYER_AUDIT).where(F.col(RUN) == ctx.run_id)
-    return stored.select(RUN, "layer_name", "object_name", "row_count", "audit_timestamp", "audit_notes")
+
+
+def write_heartbeat(wh: Warehouse, ctx: RunContext, task: str = "TASK_PIPELINE_HEARTBEAT") -> DataFrame:
+    """Append one row to the task log, which shows that scheduled work is alive, and return it."""
+    batch = uuid.uuid4().hex
+    beat = wh.spark.range(1).select(
+        F.lit(batch).alias("task_run_id"), F.lit(task).alias("task_name"), ctx.now_col().alias("task_timestamp"),
+        F.lit("SUCCESS").alias("task_status"), F.lit("scheduled heartbeat").alias("task_notes"), F.lit(batch).alias("batch"),
+    )
+    wh.append_batch(beat, *HEARTBEATS, "batch", batch)
+    return wh.read_batch(*HEARTBEATS, "batch", batch).drop("batch")
 
 
 def run_full_refresh(wh: Warehouse, landed: DataFrame, ctx: RunContext, prior_rows: DataFrame | None = None) -> DataFrame:
@@ -288,17 +344,21 @@ def run_full_refresh(wh: Warehouse, landed: DataFrame, ctx: RunContext, prior_ro
 
     ``prior_rows`` (Bronze rows landed before the warehouse existed) are
     adopted once.  Silver is built from all Bronze rows on the first run and
-    merged with new rows afterwards.
+    merged with new rows afterwards.  A run that fails leaves a header with the
+    status ``FAILED`` and still raises; run it again under a new run id.
     """
+    try:
+        return _refresh(wh, landed, ctx, prior_rows)
+    except Exception as error:
+        write_header(wh, ctx, "FAILED", f"{type(error).__name__}: {error}"[:500])
+        raise
+
+
+def _refresh(wh: Warehouse, landed: DataFrame, ctx: RunContext, prior_rows: DataFrame | None) -> DataFrame:
     if prior_rows is not None and not wh.exists(*BRONZE_ROWS):
         bootstrap_bronze_rows(wh, prior_rows)
-    had_silver = wh.exists(*SILVER)
     ingested = ingest_documents(wh, landed, ctx)
-    if had_silver:
-        silver = upsert_silver(wh, ingested.rows, ctx)
-    else:
-        # First run: one build over all Bronze rows equals building from the old rows and merging the new ones.
-        silver = rebuild_silver(wh, bronze_rows(wh), ctx)
+    silver = refresh_silver(wh, ctx)
     run_quality(wh, silver, ctx)
     build_gold(wh, silver, ctx)
     concurrently(lambda: publish_views(wh), lambda: refresh_make_performance(wh))

@@ -4,10 +4,10 @@
   it, so a job may rebuild a table from that table's own current contents;
   readers never see a half-written folder.
 * ``append_batch`` appends one batch as a partition (for example one run or
-  one ingested file set).  Spark moves a job's files into the partition folder
-  only when the job commits, so a batch whose folder exists is complete, and
+  one ingested file set).  The partition is staged and moved to its folder in
+  one step when the job commits, so a batch whose folder exists is complete, and
   repeating the batch after a failure skips it instead of duplicating rows.
-  Nothing is ever deleted.
+  The catalog table is created once and gains one partition for each batch.
 * Catalog tables are external Parquet tables, one database per layer, so views
   defined over them read the current version at query time.
 """
@@ -119,8 +119,9 @@ class Warehouse:
         return sorted(self._batch_folders(layer, name, batch_column))
 
     def has_batch(self, layer: str, name: str, batch_column: str, batch_value: object) -> bool:
-        """Whether the batch's partition has been committed."""
-        return str(batch_value) in self._batch_folders(layer, name, batch_column)
+        """Whether the batch's partition has been committed; no other batch is looked at."""
+        escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        return self._exists(f"{self.folder(layer, name)}/{batch_column}={escape(str(batch_value))}")
 
     def read_batch(self, layer: str, name: str, batch_column: str, batch_value: object) -> DataFrame:
         """One committed batch, read from its own folder so the other batches are not even listed."""
@@ -136,10 +137,22 @@ class Warehouse:
         if self.has_batch(layer, name, batch_column, batch_value):
             return False
         location = self.folder(layer, name)
-        df.write.mode("append").partitionBy(batch_column).parquet(location)
-        self._register(layer, name, location)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_column).parquet(location)
+        self._add_partition(layer, name, location, df.schema, batch_column, batch_value)
         return True
 
+    def _add_partition(self, layer: str, name: str, location: str, schema: T.StructType, batch_column: str, batch_value: object) -> None:
+        """Make a written batch part of the catalog table; only a table new to this catalog looks for earlier batches."""
+        self._ensure_database(layer)
+        q = self.qualified(layer, name)
+        if not self.spark.catalog.tableExists(q):
+            columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE {q} ({columns}) USING parquet PARTITIONED BY ({_quote(batch_column)}) LOCATION '{location}'")
+            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
+        elif self.has_batch(layer, name, batch_column, batch_value):
+            value = str(batch_value).replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS PARTITION ({_quote(batch_column)} = '{value}')")
+
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table holds a committed version or any appended batch."""
         if self._latest_version(layer, name) is not None:
@@ -174,34 +187,29 @@ class Warehouse:
         self.spark.sql(f"ALTER DATABASE {_quote(self.database(layer))} SET DBPROPERTIES ('comment' = '{layer} layer views')")
 
 
-SNAPSHOT_PREFIX = "snapshot-"
+CURRENT = "current.txt"
 
 
 def export_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new plain Parquet snapshot folder under ``path`` and read it back.
+    """Write ``df`` as the current plain Parquet snapshot under ``path`` and read it back.
 
-    Each export is a complete folder ``snapshot-<time>``; the newest one is the
-    current snapshot and replaces the earlier ones for readers
-    (``read_snapshot``), which stay in place for the folder's retention.  Any
-    engine that reads Parquet can read a snapshot; no catalog is needed.
+    Each export is a complete folder of its own.  The file ``current.txt`` always stands in the same place and names the folder
+    that readers should use; it changes only after the new folder is complete.  Any engine that reads Parquet can
+    read a snapshot; no catalog is needed.
     """
-    location = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(location)
+    spark, root = df.sparkSession, path.rstrip("/")
+    folder = f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{folder}")
+    jvm = spark.sparkContext._jvm
+    manifest = jvm.org.apache.hadoop.fs.Path(f"{root}/{CURRENT}")
+    out = manifest.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(manifest, True)
+    out.write(bytearray(f"{folder}\n", "utf-8"))
+    out.close()
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-    return df.sparkSession.read.schema(schema).parquet(location)
+    return spark.read.schema(schema).parquet(f"{root}/{folder}")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed snapshot under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(hpath)
-        if s.isDirectory() and s.getPath().getName().startswith(SNAPSHOT_PREFIX)
-    )
-    for name in reversed(names):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
-            return spark.read.parquet(f"{path.rstrip('/')}/{name}")
-    raise FileNotFoundError(f"no committed snapshot under {path}")
+    """The current snapshot under ``path``."""
+    root = path.rstrip("/")
+    return spark.read.parquet(f"{root}/{spark.read.text(f'{root}/{CURRENT}').first()[0]}")

@@ -1,8 +1,10 @@
 """Stored-table pipeline: reruns, merges, audits and streaming restarts against batch results."""
 
+import json
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.context import RunContext
@@ -157,13 +159,14 @@ def test_incremental_summary_equals_batch_and_replays_safely(spark, data_root, s
     assert stored.facts == before + 1
 
 
-def test_snapshots_are_new_folders_and_the_newest_is_read(spark, scratch):
+def test_a_fixed_file_names_the_current_snapshot(spark, scratch):
     from stratum.sources.tables import export_snapshot, read_snapshot
 
     path = os.path.join(scratch, "export")
     export_snapshot(spark.range(3), path)
     export_snapshot(spark.range(5), path)
-    assert len([n for n in os.listdir(path) if n.startswith("snapshot-")]) == 2
+    with open(os.path.join(path, "current.txt")) as current:
+        assert spark.read.parquet(os.path.join(path, current.read().strip())).count() == 5
     assert read_snapshot(spark, path).count() == 5
 
 
@@ -175,3 +178,47 @@ def test_committed_batches_are_skipped(spark, scratch):
     assert wh.append_batch(spark.range(2).withColumn("run_id", F.lit("r:2")), "monitoring", "log", "run_id", "r:2")
     assert not wh.has_batch("monitoring", "log", "run_id", "r3")
     assert wh.read("monitoring", "log").count() == 6
+    assert spark.table(wh.qualified("monitoring", "log")).count() == 6
+
+
+def _documents(spark, names):
+    # made-up export documents of two vehicles each
+    row = lambda name, k: [None] * 8 + ["V", "c", "t", "CA", "9", "2020", "M", "m", "e", "y", "10", "0", "1", f"{name}-{k}", None, None, "53033005600.00"]
+    docs = [(n, 0, datetime(2025, 1, 2), json.dumps({"data": [row(n, 0), row(n, 1)]})) for n in names]
+    return spark.createDataFrame(docs, "file_name string, doc_line int, modified_at timestamp_ntz, document string")
+
+
+@pytest.mark.parametrize("table", ["INGEST_LEDGER", "BRONZE_ROWS", "FINISHED", "SILVER", "MERGED", "FACT"])
+def test_refresh_stopped_after_any_write_loses_and_repeats_nothing(spark, scratch, monkeypatch, table):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), f"stop_{table.lower()}_")
+    pipeline.run_full_refresh(wh, _documents(spark, "a"), RunContext(NOW, "first"))
+    stop_after = getattr(pipeline, table)
+    with monkeypatch.context() as patch:
+        for name in ("append_batch", "replace"):
+            def write(self, df, layer, table_name, *rest, original=getattr(Warehouse, name)):
+                written = original(self, df, layer, table_name, *rest)
+                if (layer, table_name) == stop_after:
+                    raise RuntimeError("stopped")
+                return written
+
+            patch.setattr(Warehouse, name, write)
+        with pytest.raises(RuntimeError):
+            pipeline.run_full_refresh(wh, _documents(spark, "ab"), RunContext(NOW, "second"))
+    pipeline.run_full_refresh(wh, _documents(spark, "abc"), RunContext(NOW, "third"))
+    ids = lambda df: sorted(r.dol_vehicle_id for r in df.collect())
+    assert pipeline.bronze_rows(wh).count() == 6
+    assert ids(wh.read(*pipeline.SILVER)) == ["a-0", "a-1", "b-0", "b-1", "c-0", "c-1"]
+    headers = {r.run_id: r.run_status for r in spark.table(wh.qualified(*pipeline.RUN_AUDIT)).collect()}
+    assert headers == {"first": "SUCCESS", "second": "FAILED", "third": "SUCCESS"}
+    for stored in (pipeline.BRONZE_ROWS, pipeline.INGEST_LEDGER, pipeline.DQ_RESULTS, pipeline.LAYER_AUDIT):
+        assert spark.table(wh.qualified(*stored)).count() == wh.read(*stored).count() > 0
+
+
+def test_stream_and_refresh_share_the_ledger(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "shared_ledger_")
+    ingest.ingest_batch(wh, _documents(spark, "a"), 0, NOW)
+    pipeline.run_full_refresh(wh, _documents(spark, "ab"), RunContext(NOW, "first"))
+    ingest.ingest_batch(wh, _documents(spark, "bc"), 1, NOW)
+    assert pipeline.bronze_rows(wh).count() == 6
+    pipeline.run_full_refresh(wh, _documents(spark, "abc"), RunContext(NOW, "second"))
+    assert wh.read(*pipeline.SILVER).count() == 6
