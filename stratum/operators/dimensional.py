@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.context import RunContext
 from stratum.functions.keys import surrogate_key
-from stratum.functions.measures import exact_avg, share_pct
+from stratum.functions.measures import share_pct
 
 
 def build_dimension(
@@ -52,24 +52,26 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFra
     return out
 
 
-def measures(count_alias: str = "total_ev_registrations", averaged: Sequence[tuple[str, str]] = ()) -> list[Column]:
-    """Row count plus exact ``decimal(25,6)`` means of integer columns (NULLs skipped)."""
-    return [F.count(F.lit(1)).alias(count_alias)] + [exact_avg(c).alias(a) for c, a in averaged]
+def key_totals(fact: DataFrame, keys: Sequence[str], averaged: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows, sums and non-NULL counts per dimension key, so that a join meets one row per key instead of every fact."""
+    sums = [a for c, _ in averaged for a in (F.sum(F.col(c).cast("decimal(21,2)")).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n"))]
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
 
 
-def summarize(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """``groupBy(by).agg(aggs)`` with partial aggregation before the shuffle."""
-    return df.groupBy(*by).agg(*aggs)
+def total_measures(averaged: Sequence[tuple[str, str]], count_alias: str = "total_ev_registrations") -> list[Column]:
+    """Count and exact ``decimal(25,6)`` means (NULLs skipped) over joined ``key_totals``."""
+    mean = lambda c: (F.sum(f"{c}_sum").cast("decimal(31,2)") / F.sum(f"{c}_n").cast("decimal(20,0)")).cast("decimal(25,6)")
+    some = lambda c: F.when(F.sum(f"{c}_n") > 0, mean(c))
+    return [F.sum("n").alias(count_alias)] + [some(c).alias(a) for c, a in averaged]
 
 
 def with_share(df: DataFrame, count_col: str, alias: str) -> DataFrame:
     """Add ``count x 100 / total`` over all rows, exact and rounded half up to 2 decimals.
 
-    The total is a scalar subquery: it is computed once and broadcast as a
-    single value, so no single-partition window or cross join is needed
-    however many groups there are.
+    ``df`` is an aggregate, one small row per group; its rows meet in one task for the total, so that what stands
+    below is computed once.
     """
-    total = df.select(F.sum(count_col)).scalar()
+    total = F.sum(count_col).over(Window.partitionBy())
     return df.withColumn(alias, share_pct(F.col(count_col), total))
 
 

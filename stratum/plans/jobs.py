@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ def context(now: datetime = EVALUATION_NOW) -> RunContext:
     return RunContext(now=now, run_id=RUN_ID)
 
 
-def layers(spark: SparkSession, tables_dir: str) -> EvLayers:
+def layers(spark: SparkSession, tables_dir: str, store: bool = True) -> EvLayers:
+    """The layers over a folder of tables; jobs that read Silver once don't ``store`` it."""
     configure_session(spark)
-    return EvLayers(spark, tables_dir, context())
+    return EvLayers(spark, tables_dir, context(), materialize=store)
 
 
 # ------------------------------------------------------------ Gold model
@@ -42,17 +44,17 @@ def layers(spark: SparkSession, tables_dir: str) -> EvLayers:
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location dimension: distinct (state, county, city, postal code) with a hashed key."""
-    return layers(spark, tables_dir).dim_location
+    return layers(spark, tables_dir, store=False).dim_location
 
 
 def dim_make_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Make/model/year dimension with a hashed key."""
-    return layers(spark, tables_dir).dim_make_model
+    return layers(spark, tables_dir, store=False).dim_make_model
 
 
 def dim_ev_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle type and clean-fuel eligibility dimension with a hashed key."""
-    return layers(spark, tables_dir).dim_ev_type
+    return layers(spark, tables_dir, store=False).dim_ev_type
 
 
 def registration_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def bronze_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts in Silver for the five columns the fact requires."""
-    return profiling.null_profile(layers(spark, tables_dir).silver, reg.FACT_REQUIRED)
+    return profiling.null_profile(layers(spark, tables_dir, store=False).silver, reg.FACT_REQUIRED)
 
 
 def make_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,20 +180,22 @@ def bronze_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle ids still repeated in Silver (only NULL can be)."""
-    return profiling.duplicate_keys(layers(spark, tables_dir).silver, "dol_vehicle_id", "record_count")
+    return profiling.duplicate_keys(layers(spark, tables_dir, store=False).silver, "dol_vehicle_id", "record_count")
 
 
 # ------------------------------------------------------------ quality
 
 
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows breaking a completeness or validity rule, with their first reason."""
-    return layers(spark, tables_dir).rejects
+    """Silver rows breaking a completeness or validity rule, with their first reason, stored as the rejects table."""
+    from stratum.plans import pipeline
+
+    return fresh_warehouse(spark, "reject_rows").replace(layers(spark, tables_dir, store=False).rejects, *pipeline.REJECTS)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per reason."""
-    freq = profiling.frequency(layers(spark, tables_dir).rejects, "reject_reason", "rejected_rows")
+    freq = profiling.frequency(layers(spark, tables_dir, store=False).rejects, "reject_reason", "rejected_rows")
     return freq.orderBy(F.col("rejected_rows").desc(), "reject_reason")
 
 
@@ -217,22 +221,13 @@ def dim_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows = rejected rows + facts, checked in one row."""
     lay = layers(spark, tables_dir)
-    silver_rows = lay.silver.select(*reg.FACT_REQUIRED, "electric_range", "base_msrp")
-    rules = [r for r in reg.quality_rules(lay.ctx) if r.reject_reason is not None]
-    rejected = rules[0].violation()
-    for r in rules[1:]:
-        rejected = rejected | r.violation()
-    complete = F.lit(True)
-    for c in reg.FACT_REQUIRED:
-        complete = complete & F.col(c).isNotNull()
-    counts = silver_rows.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(rejected).alias("reject_rows"),
-        F.count_if(complete).alias("fact_rows"),
-    )
-    return counts.select(
-        "silver_rows", "reject_rows", "fact_rows", (F.col("silver_rows") == F.col("reject_rows") + F.col("fact_rows")).alias("balanced")
-    )
+    parts = [("silver_rows", lay.silver), ("reject_rows", lay.rejects), ("fact_rows", lay.fact)]
+    zero = F.lit(0).cast("bigint")
+    counted = reduce(DataFrame.unionByName, [
+        df.agg(*(F.count(F.lit(1)).alias(c) if c == name else F.max(zero).alias(c) for c, _ in parts)) for name, df in parts
+    ])
+    counts = counted.agg(*(F.sum(c).alias(c) for c, _ in parts))
+    return counts.withColumn("balanced", F.col("silver_rows") == F.col("reject_rows") + F.col("fact_rows"))
 
 
 def unmatched_type_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +244,7 @@ def dq_failure_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load and file: Bronze rows, superseded rows, Silver rows, rejected rows and facts."""
-    lay = layers(spark, tables_dir)
+    lay = layers(spark, tables_dir, store=False)
     return reg.load_trace(lay.bronze, lay.silver, lay.ctx)
 
 
@@ -337,6 +332,11 @@ AUDITED_OBJECTS = [
     ("GOLD", "AGG_EV_BY_MAKE", "gold_agg_make_rows"),
     ("GOLD", "AGG_EV_TYPE_SUMMARY", "gold_agg_type_rows"),
 ]
+# Gold layers that views read, and where they are stored.
+GOLD_TABLES = {
+    "agg_state_year": ("gold", "agg_ev_by_state_year"), "agg_make": ("gold", "agg_ev_by_make"), "agg_type": ("gold", "agg_ev_type_summary"),
+    "fact": ("gold", "fact_ev_registrations"), "dim_location": ("gold", "dim_location"),
+}
 KEY_COUNTS = ["BRONZE_EV_RAW_ROWS", "SILVER_EV_CLEAN", "SILVER_EV_REJECTS", "FACT_EV_REGISTRATIONS"]
 
 
@@ -369,24 +369,34 @@ def type_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers(spark, tables_dir).type_insights
 
 
+def published_view(spark: SparkSession, tables_dir: str, view: str, source: str, tables: list[str]) -> DataFrame:
+    """Store the Gold ``tables`` that a shared view needs, publish it over its business view, and read it."""
+    from stratum.plans import pipeline
+
+    lay, wh = layers(spark, tables_dir), fresh_warehouse(spark, view.lower())
+    for name in tables:
+        wh.replace(getattr(lay, name), *GOLD_TABLES[name])
+    return spark.table(pipeline.publish_views(wh, (source, view))[-1][1])
+
+
 def shared_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared view of the adoption summary."""
-    return layers(spark, tables_dir).shared_adoption
+    return published_view(spark, tables_dir, "SVW_EV_ADOPTION_SUMMARY", "VW_EV_ADOPTION_SUMMARY", ["agg_state_year"])
 
 
 def shared_make(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared view of make market share."""
-    return layers(spark, tables_dir).shared_make
+    return published_view(spark, tables_dir, "SVW_EV_TOP_MAKES", "VW_EV_TOP_MAKES", ["agg_make"])
 
 
 def shared_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared view of state performance."""
-    return layers(spark, tables_dir).shared_state
+    return published_view(spark, tables_dir, "SVW_EV_STATE_PERFORMANCE", "VW_EV_STATE_PERFORMANCE", ["fact", "dim_location"])
 
 
 def shared_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared view of type and eligibility insights."""
-    return layers(spark, tables_dir).shared_type
+    return published_view(spark, tables_dir, "SVW_EV_TYPE_INSIGHTS", "VW_EV_TYPE_INSIGHTS", ["agg_type"])
 
 
 def semantic_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,6 +557,45 @@ def silver_upsert_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.upsert_silver(wh, ingested.rows, lay.ctx)
 
 
+def ingest_ledger_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after two ingestions: of the documents landed by 4 January, then of all."""
+    from stratum.plans import pipeline
+
+    landed, wh = layers(spark, tables_dir).landed, fresh_warehouse(spark, "ingest_ledger_report")
+    early = datetime(2025, 1, 4)
+    pipeline.ingest_documents(wh, landed.where(F.col("modified_at") < F.lit(early).cast("timestamp_ntz")), RunContext(now=early, run_id="first"))
+    pipeline.ingest_documents(wh, landed, RunContext(now=EVALUATION_NOW, run_id="second"))
+    return pipeline.ingest_ledger(wh)
+
+
+def pipeline_heartbeat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a heartbeat of scheduled work to the stored task log and return it."""
+    from stratum.plans import pipeline
+
+    wh = fresh_warehouse(spark, "pipeline_heartbeat")
+    log = layers(spark, tables_dir).table("task_heartbeats").withColumn("batch", F.lit("earlier"))
+    wh.append_batch(log, *pipeline.HEARTBEATS, "batch", "earlier")
+    return pipeline.write_heartbeat(wh, context(ALERT_NOW))
+
+
+def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run, newest first: its latest header, and whether all eight layer counts are there."""
+    lay = layers(spark, tables_dir)
+    header = F.struct("run_timestamp", "run_status", "run_trigger_type")
+    headers = lay.table("run_audit").groupBy("run_id").agg(F.max(header).alias("h"))
+    counts = lay.table("layer_audit").groupBy("run_id").agg(
+        F.count_distinct(F.when(F.col("object_name").isin([obj for _, obj, _ in AUDITED_OBJECTS]), F.col("object_name"))).alias("counted")
+    )
+    counted = F.coalesce("counted", F.lit(0).cast("bigint"))
+    runs = headers.join(counts, "run_id", "full").select("run_id", "h.*", counted.alias("counted_objects"), (counted == len(AUDITED_OBJECTS)).alias("all_counted"))
+    return reporting.with_position(runs, [F.col("run_timestamp").desc_nulls_first(), F.col("run_id").asc()])
+
+
+def export_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents whose declared columns are not where the position mapping expects them."""
+    return documents.layout_check(layers(spark, tables_dir).landed, reg.DECLARED_FIELDS)
+
+
 def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine quality rules on Silver: rejects stored, results appended to the quality log."""
     from stratum.plans import pipeline
@@ -593,8 +642,8 @@ def make_performance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lay = layers(spark, tables_dir)
     wh = fresh_warehouse(spark, "make_performance_refresh")
-    silver = pipeline.rebuild_silver(wh, lay.bronze, lay.ctx)
-    pipeline.build_gold(wh, silver, lay.ctx)
+    wh.replace(lay.fact, *pipeline.FACT)
+    wh.replace(lay.dim_make_model, *pipeline.DIM_MAKE_MODEL)
     return pipeline.refresh_make_performance(wh)
 
 

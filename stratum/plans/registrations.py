@@ -15,7 +15,7 @@ from stratum.functions.keys import surrogate_key
 from stratum.functions.text import clean_code, clean_text
 from stratum.functions.values import at, lenient_integer, non_negative, parse_text_array, strict_integer
 from stratum.operators.dedup import keep_latest, superseded
-from stratum.operators.dimensional import build_dimension, measures, star_join, summarize, with_share
+from stratum.operators.dimensional import build_dimension, key_totals, star_join, total_measures, with_share
 from stratum.operators.quality import Rule, reject_rows, run_checks
 
 # Business fields of an export row: (column, zero-based position, rule).
@@ -39,6 +39,12 @@ FIELDS = [
     ("electric_utility", 23, "text"),
     ("census_tract_2020", 24, "text"),
 ]
+# Names by which exports declare the columns at positions 8 to 24.
+DECLARED_FIELDS = {
+    8: "vin_prefix", 9: "county", 10: "city", 11: "state", 12: "postal_code", 13: "model_year", 14: "make", 15: "model", 16: "ev_type",
+    17: "cafv_status", 18: "electric_range", 19: "base_msrp", 20: "leg_district", 21: "dol_vehicle_id", 22: "vehicle_location",
+    23: "electric_utility", 24: "census_tract_2020",
+}
 NON_NEGATIVE = ("electric_range", "base_msrp")
 LINEAGE = ["source_row_index", "source_file_name", "ingestion_timestamp", "load_id"]
 SILVER_COLUMNS = [name for name, _, _ in FIELDS] + LINEAGE + ["silver_created_at"]
@@ -403,44 +409,35 @@ def registration_star(fact_rows: DataFrame, location: DataFrame, make_model: Dat
     )
 
 
-def _measures() -> list[Column]:
-    return measures("total_ev_registrations", AVERAGED)
+def _per_member(fact_rows: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Totals per dimension key, joined to the members; a key that two members share counts for both."""
+    return star_join(key_totals(fact_rows, [key for _, key in dims], AVERAGED), dims)
 
 
 def agg_state_year(fact_rows: DataFrame, location: DataFrame, make_model: DataFrame, ctx: RunContext) -> DataFrame:
-    star = registration_star(fact_rows, location, make_model)
-    return summarize(star, ["state", "model_year"], _measures()).withColumn("gold_created_at", ctx.now_col())
+    star = _per_member(fact_rows, [(location, "location_key"), (make_model, "make_model_key")])
+    return star.groupBy("state", "model_year").agg(*total_measures(AVERAGED)).withColumn("gold_created_at", ctx.now_col())
 
 
 def agg_make(fact_rows: DataFrame, make_model: DataFrame, ctx: RunContext) -> DataFrame:
-    joined = star_join(fact_rows.select("make_model_key", "electric_range", "base_msrp"), [(make_model, "make_model_key")])
-    return summarize(joined, ["make"], _measures()).withColumn("gold_created_at", ctx.now_col())
+    star = _per_member(fact_rows, [(make_model, "make_model_key")])
+    return star.groupBy("make").agg(*total_measures(AVERAGED)).withColumn("gold_created_at", ctx.now_col())
 
 
 def agg_type(fact_rows: DataFrame, ev_type: DataFrame, ctx: RunContext) -> DataFrame:
-    joined = star_join(fact_rows.select("ev_type_key", "electric_range", "base_msrp"), [(ev_type, "ev_type_key")])
-    return summarize(joined, EV_TYPE_COLUMNS, _measures()).withColumn("gold_created_at", ctx.now_col())
+    star = _per_member(fact_rows, [(ev_type, "ev_type_key")])
+    return star.groupBy(*EV_TYPE_COLUMNS).agg(*total_measures(AVERAGED)).withColumn("gold_created_at", ctx.now_col())
 
 
 def state_performance(fact_rows: DataFrame, location: DataFrame) -> DataFrame:
     """Per state: registrations, distinct cities and counties with registrations, averages."""
-    joined = star_join(
-        fact_rows.select("location_key", "electric_range", "base_msrp"),
-        [(location.select("location_key", "state", "city", "county"), "location_key")],
-    )
-    out = joined.groupBy("state").agg(
-        F.count(F.lit(1)).alias("total_ev_registrations"),
-        F.count_distinct("city").alias("distinct_cities"),
-        F.count_distinct("county").alias("distinct_counties"),
-        *[m for m in _measures()[1:]],
-    )
-    return out.select(
-        "state", "total_ev_registrations", "distinct_cities", "distinct_counties", "avg_electric_range", "avg_base_msrp"
-    )
+    star = _per_member(fact_rows, [(location.select("location_key", "state", "city", "county"), "location_key")])
+    registrations, *averages = total_measures(AVERAGED)
+    distinct = [F.count_distinct("city").alias("distinct_cities"), F.count_distinct("county").alias("distinct_counties")]
+    return star.groupBy("state").agg(registrations, *distinct, *averages)
 
 
 def make_performance(fact_rows: DataFrame, make_model: DataFrame) -> DataFrame:
     """Registrations, averages and market share per make, straight from the fact."""
-    joined = star_join(fact_rows.select("make_model_key", "electric_range", "base_msrp"), [(make_model, "make_model_key")])
-    per_make = summarize(joined, ["make"], _measures())
+    per_make = _per_member(fact_rows, [(make_model, "make_model_key")]).groupBy("make").agg(*total_measures(AVERAGED))
     return with_share(per_make, "total_ev_registrations", "market_share_pct")

@@ -21,7 +21,7 @@ def bronze(spark, data_root):
 
 def test_silver_parses_once_and_limits_before_the_shuffle(spark, data_root):
     p = plan(reg.silver(bronze(spark, data_root), CTX))
-    assert p.count("from_json(") == 1
+    assert p.count("from_json(") == 2  # the two branches of one CASE, of which a row takes one
     assert p.count("Exchange hashpartitioning") == 1
     assert "WindowGroupLimit" in p and "Partial" in p
     assert not any(n in p for n in PYTHON_NODES)
@@ -35,11 +35,19 @@ def test_all_quality_rules_scan_once(spark, data_root):
     assert not any(n in p for n in PYTHON_NODES)
 
 
-def test_share_total_is_a_scalar_subquery_not_a_single_partition_window(spark, data_root):
+def test_share_total_comes_from_the_aggregate(spark, data_root):
     p = plan(jobs.market_share(spark, os.path.join(data_root, "sf0.001")))
-    assert "Subquery" in p
-    assert "Window" not in p
+    assert p.count("FileScan parquet") == 2  # Silver for the facts and for the dimension, not again for the total
     assert p.count("from_json(") == 0  # Gold reads the materialized Silver, not the raw rows
+    assert p.index("Window [") < p.index("Aggregate(")
+
+
+def test_facts_are_aggregated_below_dimension_joins(spark, data_root):
+    for job in (jobs.agg_state_year, jobs.agg_make, jobs.agg_type, jobs.state_performance):
+        p = plan(job(spark, os.path.join(data_root, "sf0.001")))
+        joins = p[p.index("Join [") :]
+        assert "partial_sum(cast(electric_range" in joins
+        assert "Expand" not in joins
 
 
 def test_profiles_read_only_the_raw_row(spark, data_root):
