@@ -45,13 +45,16 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session; only when it is unset (a
-    local session) a folder under the session's warehouse directory is used.
+    Reads ``spark.checkpoint.dir`` from the session; only when it is unset, in a
+    local session, a folder under the session's warehouse directory is used.  On
+    a cluster such a folder could lie on one machine, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         path = configured.rstrip("/")
+    elif not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_checkpoints"

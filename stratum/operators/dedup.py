@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 _KEY = "__dedup_key"
 _RANK = "__dedup_rank"
+# Copies of a row that one task expands at a time.
+CHUNK = 10_000
 
 
 def keep_latest(df: DataFrame, key: Column, latest_first: Sequence[str]) -> DataFrame:
@@ -62,4 +64,8 @@ def superseded(df: DataFrame, key: Column, latest_first: Sequence[str]) -> DataF
         *columns,
         (F.col("__copies") - F.when(F.col("__order") == F.col("__win"), 1).otherwise(0)).alias("__extra"),
     ).where(F.col("__extra") > 0)
-    return extra.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("__extra").cast("int"))).alias("__n")).drop("__n")
+    # A row repeated very often is cut into chunks that are dealt out before they are expanded.
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("__extra") - 1, F.lit(CHUNK).cast("bigint"))
+    chunks = extra.select(*columns, "__extra", F.explode(starts).alias("__from")).hint("rebalance")
+    size = F.least(F.col("__extra") - F.col("__from"), F.lit(CHUNK)).cast("int")
+    return chunks.select(*columns, F.explode(F.array_repeat(F.lit(0), size)).alias("__n")).drop("__n")
