@@ -91,7 +91,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     owner = F.last(F.when(F.col("true"), F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
     inner = links.join(true, ["file", "at"], "left").select("file", "block", "nth", "at", owner.alias("owner")).checkpoint()
     split = inner.where("at != owner").select("file", "owner").distinct()
-    pieces = inner.join(split, ["file", "owner"], "left_semi")
+    pieces = inner.join(split, ["file", "owner"], "left_semi").checkpoint()
+    if pieces.limit(100_001).count() <= 100_000:  # seldom does a payload hold the magic
+        pieces = F.broadcast(pieces)
     whole = parts.join(pieces, ["file", "block", "nth"], "left_anti")
     body = lambda value: F.substring(value, F.col("head_bytes") + len(BREAK) + 1, F.col("content").cast("int"))
     names = [*FIELDS]
