@@ -80,4 +80,5 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     prints = fingerprints(docs.where(F.col(id_col).isNotNull()), [id_col], {text_col: "fingerprint"}, width)
     first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).where(F.col("fingerprint") != "ff" * PERMUTATIONS).checkpoint()
     members = first.select("id", F.lit(1).alias("size"), F.explode(bands(F.col("fingerprint"))).alias("bucket"))
-    return links.confirmed(links.star_pairs(members).checkpoint(), docs, id_col, text_col, width)
+    met = links.meetings(members)
+    return links.confirmed(links.star_pairs(met), links.shingle_sets(met, docs, id_col, text_col, width))

@@ -9,38 +9,41 @@ from stratum.context import checkpoint_dir
 from stratum.llm import arrays
 
 
-def star_pairs(members: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b), a < b, from ``members`` (id, size, bucket).
+def meetings(members: DataFrame) -> DataFrame:
+    """``members`` (id, size, bucket) of buckets with company, with the bucket's size ``n`` and its two ``centres``.
 
-    A bucket of n members gives fewer than 2n pairs, not n squared: each member meets the bucket's smallest id and one
-    further member, which a hash picks anew for every bucket.  Similar documents share many buckets, so the picks
-    differ while the smallest, often the original of its copies, stays.  Pairs whose sizes rule out a similarity of
-    0.8 are left out.
+    The centres are the smallest id and one further member, which a hash picks anew for every bucket.  Similar documents
+    share many buckets, so the picks differ while the smallest, often the original of its copies, stays.
     """
     one = F.struct("id", "size")
     centres = (
         members.groupBy("bucket")
         .agg(F.min(one).alias("least"), F.min_by(one, F.xxhash64("id", "bucket")).alias("pick"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("bucket", F.array("least", "pick").alias("centres"))
+        .select("bucket", "n", F.array("least", "pick").alias("centres"))
         .checkpoint()
     )
+    return members.join(centres, "bucket").checkpoint()
+
+
+def star_pairs(met: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b), a < b, of each member with the centres of its buckets.
+
+    A bucket of n members gives fewer than 2n pairs, not n squared.  Pairs whose sizes rule out a similarity of 0.8 are
+    left out.
+    """
     return (
-        members.join(centres, "bucket")
-        .select("id", "size", F.explode("centres").alias("c"))
+        met.select("id", "size", F.explode("centres").alias("c"))
         .where("id != c.id AND 10 * least(size, c.size) >= 8 * greatest(size, c.size)")
         .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"))
         .distinct()
+        .checkpoint()
     )
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """The ``pairs`` whose full sets of ``width``-word shingles have a Jaccard similarity of 0.8 or more.
-
-    Sets are built only for documents that occur in a pair.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
+def shingle_sets(met: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """The full sets of ``width``-word shingles of the documents that met another: id, shingles."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(met.select("id").distinct(), "id", "left_semi")
 
     def full_sets(data, offsets):
         data = arrays.LOWER[data]
@@ -49,8 +52,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wid
         values, firsts = arrays.sets(values, rows, len(offsets) - 1)
         return [arrays.lists(values.astype("int64"), firsts)]
 
-    full = arrays.map_texts(texts, "id", "text", "shingles array<bigint>", full_sets).checkpoint()
-    left, right = (full.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    return arrays.map_texts(texts, "id", "text", "shingles array<bigint>", full_sets).checkpoint()
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full sets have a Jaccard similarity of 0.8 or more."""
+    left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(left, "a")
@@ -61,6 +68,39 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wid
     )
 
 
+def remaining_pairs(met: DataFrame, reached: DataFrame, sets: DataFrame) -> DataFrame:
+    """Candidate pairs between components that share a bucket, where a link may exist that no centre took part in.
+
+    ``reached`` holds the components (id, component) that the centres' links give.  In a fixed order of all shingles, two
+    sets of similarity 0.8 share one early in both: with c shingles in common, none can be further back than c places
+    from the end.  The order begins with shingles of a single component, which give no pair, then takes rare ones first, so
+    that documents which merely share a common part seldom meet.  No possible link is left out.
+    """
+    labelled = met.where("n > 2").join(reached, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rest = labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
+    each = sets.join(rest, "id").select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).checkpoint()
+    shared = (
+        each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high").select("shingle", "n")
+    )
+    early = (
+        each.join(shared, "shingle")
+        .groupBy("id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+        .select("id", "component", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("pos", "s"))
+        .select("id", "component", "size", (F.col("n_shared") - F.col("pos")).alias("left"), "s.shingle")
+        .where("5 * left >= 4 * size")
+        .checkpoint()
+    )
+    x, y = early.alias("x"), early.alias("y")
+    near = "x.component < y.component AND 9 * least(x.left, y.left) >= 4 * (x.size + y.size)"
+    return (
+        x.join(y, F.expr(f"x.shingle = y.shingle AND {near}"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
+    )
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b): each linked id with the smallest id that it reaches.
 

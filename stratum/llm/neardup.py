@@ -65,7 +65,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that links reach.  A document without words, NULL included, is linked with nothing and kept.  Rows that repeat an
     id are each returned.  An empty table gives an empty result.
 
-    Documents with equal sets are one class from the start, however many they are; only classes meet in buckets.
+    Documents with equal sets are one class from the start, however many they are; only classes meet in buckets.  There
+    each is compared with two centres; links that no centre takes part in are then looked for between the components found.
     """
     checkpoint_dir(docs.sparkSession)
     found = sketches(docs, id_col, text_col, width).checkpoint()
@@ -77,8 +78,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .checkpoint()
     )
     members = classes.select("id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
-    pairs = links.star_pairs(members).checkpoint()
-    reached = links.components(links.confirmed(pairs, docs, id_col, text_col, width))
+    met = links.meetings(members)
+    sets = links.shingle_sets(met, docs, id_col, text_col, width)
+    reached = links.components(links.confirmed(links.star_pairs(met), sets)).checkpoint()
+    more = links.confirmed(links.remaining_pairs(met, reached, sets), sets).select("a", "b").checkpoint()
+    if not more.isEmpty():
+        reached = links.components(more.union(reached.where("id != component").select("component", "id")))
     labels = classes.join(reached, "id", "left").select(*by_set, F.coalesce("component", "id").alias("component_id"))
     own = F.coalesce("component_id", F.col(id_col))
     return found.drop("bands").join(labels, by_set, "left").select(

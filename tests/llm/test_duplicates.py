@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 from rows import ODD, edited, prose, words
 
@@ -34,6 +36,24 @@ def test_near_duplicates_equal_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in out.values())
 
 
+def test_links_that_no_centre_takes_part_in(spark):
+    # made-up families of sets in one bucket: a common part, and parts that only some members share
+    draw = random.Random(5)
+    sets = {}
+    for k in range(60):
+        common = range(1000 * (k % 3), 1000 * (k % 3) + 60)
+        sets[k] = sorted({*common, *draw.sample(range(1000 * (k % 3) + 100, 1000 * (k % 3) + 124), draw.choice([6, 12, 14]))})
+    links_of = lambda pairs: {(a, b) for a, b in pairs if 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})}
+    full = spark.createDataFrame(list(sets.items()), "id bigint, shingles array<bigint>")
+    met = links.meetings(full.select("id", F.size("shingles").alias("size"), F.lit(1).alias("bucket")))
+    found = links.confirmed(links.star_pairs(met), full)
+    reached = links.components(found)
+    component = {k: k for k in sets} | {r.id: r.component for r in reached.collect()}
+    want = {(a, b) for a, b in links_of((a, b) for b in sets for a in range(b)) if component[a] != component[b]}
+    more = links.confirmed(links.remaining_pairs(met, reached, full), full)
+    assert want and {(r.a, r.b) for r in more.collect()} == want
+
+
 def test_near_duplicates_of_no_rows_and_null_ids(spark):
     schema = "doc_id bigint, text string"
     assert neardup.near_duplicates(spark.createDataFrame([], schema)).collect() == []
