@@ -9,6 +9,17 @@ from stratum.context import checkpoint_dir
 from stratum.llm import arrays
 
 
+#: The most that a list of ids may hold, as text, to be sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
+
+def only(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose id is in ``ids``; ``df`` is shuffled only if the ids, which are measured, are too many to broadcast."""
+    ids = ids.select("id").distinct().checkpoint()
+    size = ids.select(F.sum(F.octet_length(F.col("id").cast("string")) + 8)).first()[0] or 0
+    return df.join(F.broadcast(ids) if size <= BROADCAST_BYTES else ids, "id", "left_semi")
+
+
 def meetings(members: DataFrame) -> DataFrame:
     """``members`` (id, size, bucket) of buckets with company, with the bucket's size ``n`` and its two ``centres``.
 
@@ -37,13 +48,12 @@ def star_pairs(met: DataFrame) -> DataFrame:
         .where("id != c.id AND 10 * least(size, c.size) >= 8 * greatest(size, c.size)")
         .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"))
         .distinct()
-        .checkpoint()
     )
 
 
 def shingle_sets(met: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """The full sets of ``width``-word shingles of the documents that met another: id, shingles."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(met.select("id").distinct(), "id", "left_semi")
+    texts = only(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), met)
 
     def full_sets(data, offsets):
         data = arrays.LOWER[data]
@@ -57,6 +67,8 @@ def shingle_sets(met: DataFrame, docs: DataFrame, id_col: str, text_col: str, wi
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` whose full sets have a Jaccard similarity of 0.8 or more."""
+    pairs = pairs.checkpoint()
+    sets = only(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
@@ -78,8 +90,8 @@ def remaining_pairs(met: DataFrame, reached: DataFrame, sets: DataFrame) -> Data
     """
     labelled = met.where("n > 2").join(reached, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
-    each = sets.join(rest, "id").select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).checkpoint()
+    rest = labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct().checkpoint()
+    each = only(sets, rest).join(rest, "id").select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).checkpoint()
     shared = (
         each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low != high").select("shingle", "n")
@@ -133,3 +145,13 @@ def components(edges: DataFrame) -> DataFrame:
     if label is None:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return label.join(label.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
+
+
+def merged(reached: DataFrame, more: DataFrame) -> DataFrame:
+    """The components ``reached`` (id, component) after further links (a, b); only components that these touch are worked on."""
+    label = lambda x: reached.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}"))
+    between = more.join(label("a"), "a", "left").join(label("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = components(between).select(F.col("id").alias("old"), F.col("component").alias("new")).checkpoint()
+    moved = reached.join(joined, F.col("component") == F.col("old"), "left").select("id", F.coalesce("new", "component").alias("component"))
+    alone = joined.join(reached, F.col("old") == F.col("id"), "left_anti").select(F.col("old").alias("id"), F.col("new").alias("component"))
+    return moved.union(alone)

@@ -81,9 +81,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = links.meetings(members)
     sets = links.shingle_sets(met, docs, id_col, text_col, width)
     reached = links.components(links.confirmed(links.star_pairs(met), sets)).checkpoint()
-    more = links.confirmed(links.remaining_pairs(met, reached, sets), sets).select("a", "b").checkpoint()
-    if not more.isEmpty():
-        reached = links.components(more.union(reached.where("id != component").select("component", "id")))
+    more = links.confirmed(links.remaining_pairs(met, reached, sets), sets)
+    reached = links.merged(reached, more)
     labels = classes.join(reached, "id", "left").select(*by_set, F.coalesce("component", "id").alias("component_id"))
     own = F.coalesce("component_id", F.col(id_col))
     return found.drop("bands").join(labels, by_set, "left").select(
