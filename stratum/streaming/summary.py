@@ -4,8 +4,8 @@ Each micro-batch of Bronze rows is folded into the stored Silver table by
 vehicle key (so a restatement or a late row counts once, in its winning
 version), the fact and make/model dimension are derived from that Silver, and
 the make performance table is replaced.  A heartbeat row keyed by the batch id
-is then written; a batch replayed after a restart finds its heartbeat
-partition committed and adds no other.
+is then written; a batch replayed after a restart merges the same rows again,
+which changes nothing, and finds its heartbeat partition committed.
 
 Market share is a window over all makes, which streaming aggregation cannot
 express, so the summary is recomputed inside ``foreachBatch``.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,13 +29,17 @@ TASK_NAME = "TASK_EV_MAKE_PERFORMANCE"
 
 
 def summary_batch(wh: Warehouse, rows: DataFrame, batch_id: int, clock: datetime | None = None) -> None:
+    """Fold one micro-batch of Bronze rows into Silver, then replace make performance and log a heartbeat."""
     now = clock or datetime.now(timezone.utc).replace(tzinfo=None)
     ctx = RunContext(now=now, run_id=f"summary-batch-{batch_id}")
-    rows = rows.select(*reg.BRONZE_ROW_COLUMNS)
-    if wh.exists(*pipeline.SILVER):
-        silver = wh.replace(reg.merge_silver(wh.read(*pipeline.SILVER), rows, ctx), *pipeline.SILVER)
-    else:
-        silver = wh.replace(reg.silver(rows, ctx), *pipeline.SILVER)
+    rows = rows.select(*reg.BRONZE_ROW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if wh.exists(*pipeline.SILVER):
+            silver = wh.replace(reg.merge_silver(wh.read(*pipeline.SILVER), rows, ctx), *pipeline.SILVER)
+        else:
+            silver = wh.replace(reg.silver(rows, ctx), *pipeline.SILVER)
+    finally:
+        rows.unpersist()
     perf = reg.make_performance(reg.fact(silver, ctx), reg.dim_make_model(silver, ctx))
     wh.replace(perf, *pipeline.MAKE_PERFORMANCE)
     beat = wh.spark.range(1).select(

@@ -114,49 +114,31 @@ def test_summary_stream_equals_batch(spark, data_root, scratch):
     assert summary.heartbeats(wh).count() == n
 
 
-def test_incremental_summary_equals_batch_and_replays_safely(spark, data_root, scratch):
-    from stratum.streaming import incremental
-
+def test_summary_batches_of_incomplete_rows_huge_numbers_and_replays(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), "t5_")
-    bronze = _tables(spark, data_root, "ev_bronze_rows")
-    landing, ckpt = os.path.join(scratch, "landing3"), os.path.join(scratch, "ckpt3")
-    parts = _land_in_chunks(bronze, "ingestion_timestamp", landing)
-    parts[0].write.mode("append").parquet(landing)
-
-    def run(max_files=None):
-        reader = spark.readStream.schema(bronze.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        q = incremental.start_incremental_summary_stream(wh, reader.parquet(landing), ckpt, available_now=True, clock=NOW)
-        q.awaitTermination()
-
-    run()
-    for p in parts[1:]:
-        p.write.mode("append").parquet(landing)
-    run(max_files=1)
-    ctx = RunContext(NOW, "batch")
-    silver = reg.silver(bronze, ctx)
-    want = _sorted(reg.make_performance(reg.fact(silver, ctx), reg.dim_make_model(silver, ctx)))
-    assert _sorted(wh.read(*pipeline.MAKE_PERFORMANCE)) == want
-    beats = summary.heartbeats(wh)
-    n = beats.count()
-    assert beats.select("task_run_id").distinct().count() == n
-    run()
-    assert summary.heartbeats(wh).count() == n
-
-    # A batch applied twice under the same id (as when a batch is replayed after a failure) counts once.
-    last = wh.read(*incremental.KEY_CONTRIBUTIONS).agg(F.max("batch")).first()[0]
-    key_row = wh.read(*incremental.KEY_CONTRIBUTIONS).where(F.col("batch") == last).orderBy("make_model_key").first()
-    before = key_row.facts
-    delta = spark.createDataFrame(
-        [(1, key_row.make_model_key, "X", "Y", 2020, False, True, 100, 1000)], incremental.DELTA_SCHEMA
-    )
-    incremental.apply_deltas(wh, delta, last + 1, clock=NOW)
-    incremental.apply_deltas(wh, delta, last + 1, clock=NOW)
-    stored = wh.read(*incremental.KEY_CONTRIBUTIONS).where(
-        (F.col("batch") == last + 1) & (F.col("make_model_key") == key_row.make_model_key)
-    ).first()
-    assert stored.facts == before + 1
+    huge = 2**63 - 1
+
+    def rows(k, *vehicles):
+        # made-up registrations: vehicle id, make, range and price
+        raw = [json.dumps([None] * 8 + ["V", "c", "t", "CA", "9", "2020", make, "m", "e", "y", reach, price, "1", vehicle]) for vehicle, make, reach, price in vehicles]
+        schema = "raw_row string, row_index bigint, source_file_name string, ingestion_timestamp timestamp_ntz, load_id string"
+        return spark.createDataFrame([(r, i, f"f{k}", datetime(2025, 1, 1 + k), f"l{k}") for i, r in enumerate(raw)], schema)
+
+    batches = [
+        rows(0, ("a", None, "1", "1"), (None, None, None, None)),
+        rows(1, ("a", "X", str(2**53 + 1), str(huge)), ("b", "X", None, str(huge)), ("c", "Y", "7", None)),
+        rows(2, ("b", "Y", "5", str(huge - 2)), ("c", None, "7", None)),
+    ]
+    seen = None
+    for k, batch in enumerate(batches):
+        seen = batch if seen is None else seen.union(batch)
+        silver = reg.silver(seen, RunContext(NOW, "batch"))
+        want = _sorted(reg.make_performance(reg.fact(silver, RunContext(NOW, "batch")), reg.dim_make_model(silver, RunContext(NOW, "batch"))))
+        for _ in range(2):  # the second time as a replay
+            summary.summary_batch(wh, batch, k, NOW)
+            assert _sorted(wh.read(*pipeline.MAKE_PERFORMANCE)) == want
+            assert summary.heartbeats(wh).count() == k + 1
+    assert len(want) == 2
 
 
 def test_a_fixed_file_names_the_current_snapshot(spark, scratch):
