@@ -95,6 +95,18 @@ def top_state_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.top_k(agg, order, 20)
 
 
+def adoption_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that each state gained per month, and its running total."""
+    lay = layers(spark, tables_dir, store=False)
+    return reg.adoption_growth(lay.bronze, lay.silver)
+
+
+def silver_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that the landed documents add to Silver or change there, with their new values."""
+    lay = layers(spark, tables_dir)
+    return reg.silver_changes(lay.silver, lay.landed_rows, lay.ctx)
+
+
 # ------------------------------------------------------------ landed documents
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.context import RunContext, checkpoint_dir
 from stratum.plans import registrations as reg
 from stratum.plans import views
+from stratum.sources import documents
 
 
 class EvLayers:
@@ -51,6 +52,10 @@ class EvLayers:
     def landed(self) -> DataFrame:
         return self.table("ev_landed_docs")
 
+    @cached_property
+    def landed_rows(self) -> DataFrame:
+        return self._stage(documents.flatten_rows(self.landed, self.ctx, keep_doc_line=True), "landed_rows")
+
     @cached_property
     def bronze_projection(self) -> DataFrame:
         return reg.bronze_projection(self.bronze)

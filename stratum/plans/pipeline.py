@@ -328,6 +328,14 @@ def write_header(wh: Warehouse, ctx: RunContext, status: str, notes: str | None
     wh.append_batch(header, *RUN_AUDIT, RUN, ctx.run_id)
 
 
+def run_outcomes(wh: Warehouse) -> DataFrame:
+    """Each stored run: how it ended, and its row counts of Bronze, Silver, rejects and facts, NULL if it recorded none."""
+    recorded = wh.read_or_empty(*LAYER_AUDIT, "run_id string, object_name string, row_count bigint")
+    names = {"bronze_raw_rows": "BRONZE_EV_RAW_ROWS", "silver_clean_rows": "SILVER_EV_CLEAN", "silver_reject_rows": "SILVER_EV_REJECTS", "gold_fact_rows": "FACT_EV_REGISTRATIONS"}
+    counts = recorded.groupBy(RUN).agg(*(F.max(F.when(F.col("object_name") == obj, F.col("row_count"))).alias(name) for name, obj in names.items()))
+    return wh.read(*RUN_AUDIT).select(RUN, "run_status").join(counts, RUN, "left")
+
+
 def write_heartbeat(wh: Warehouse, ctx: RunContext, task: str = "TASK_PIPELINE_HEARTBEAT") -> DataFrame:
     """Append one row to the task log, which shows that scheduled work is alive, and return it."""
     batch = uuid.uuid4().hex

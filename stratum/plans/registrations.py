@@ -7,7 +7,7 @@ the only place that knows those positions and the column names built on them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.context import RunContext
@@ -273,6 +273,24 @@ def silver(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return keep_latest(typed, silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
 
 
+def _folded(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored rows whose key no new row has, those whose key one has, and the winning row of each key in the new rows."""
+    key = "__merge_key"
+    fresh = typed_rows(new_bronze, ctx).withColumn(key, silver_key())
+    old = stored.select(
+        *[c for c in SILVER_COLUMNS if c != "silver_created_at"],
+        ctx.now_col().alias("silver_created_at"),
+        F.lit(None).cast("bigint").alias("raw_row_hash"),
+        F.lit(None).cast("int").alias("doc_line"),
+    ).withColumn(key, silver_key())
+    touched = fresh.select(F.col(key).alias("__touched")).distinct()
+    on = old[key].eqNullSafe(touched["__touched"])
+    untouched = old.join(touched, on, "left_anti").select(*SILVER_COLUMNS)
+    contested = old.join(touched, on, "left_semi").drop(key)
+    ranked = keep_latest(contested.unionByName(fresh.drop(key)), silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
+    return untouched, contested, ranked
+
+
 def merge_silver(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> DataFrame:
     """Fold new Bronze rows into a stored Silver table by vehicle key.
 
@@ -284,20 +302,28 @@ def merge_silver(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> D
     are few, leaving the stored table unshuffled), and only the touched keys
     are ranked again together with the new rows.
     """
-    key = "__merge_key"
-    fresh = typed_rows(new_bronze, ctx).withColumn(key, silver_key())
-    old = stored.select(
-        *[c for c in SILVER_COLUMNS if c != "silver_created_at"],
-        ctx.now_col().alias("silver_created_at"),
-        F.lit(None).cast("bigint").alias("raw_row_hash"),
-        F.lit(None).cast("int").alias("doc_line"),
-    ).withColumn(key, silver_key())
-    touched = fresh.select(F.col(key).alias("__touched")).distinct()
-    on = old[key].eqNullSafe(touched["__touched"])
-    untouched = old.join(touched, on, "left_anti")
-    contested = old.join(touched, on, "left_semi")
-    ranked = keep_latest(contested.unionByName(fresh).drop(key), silver_key(), LATEST_FIRST)
-    return untouched.drop(key).select(*SILVER_COLUMNS).unionByName(ranked.select(*SILVER_COLUMNS))
+    untouched, _, ranked = _folded(stored, new_bronze, ctx)
+    return untouched.unionByName(ranked)
+
+
+def silver_changes(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> DataFrame:
+    """Vehicles that new Bronze rows add to a stored Silver table or change there, with their new business values.
+
+    ``change_type`` is ``INSERT`` or ``UPDATE``; ``changed_columns`` names the business columns that differ, and is NULL
+    for an insert.  A vehicle whose row is replaced by one of equal business values gives no row.  Stored rows
+    of other vehicles are neither ranked nor compared.
+    """
+    _, contested, ranked = _folded(stored, new_bronze, ctx)
+    business = [name for name, _, _ in FIELDS]
+    before = contested.select(silver_key().alias("__key"), F.struct(*business).alias("before"))
+    after = ranked.select(silver_key().alias("vehicle_key"), *business)
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in business]
+    changed = F.when(F.col("before").isNotNull(), F.filter(F.array(*differs), lambda c: c.isNotNull()))
+    return (
+        after.join(before, F.col("vehicle_key").eqNullSafe(F.col("__key")), "left")
+        .select("vehicle_key", F.when(F.col("before").isNull(), "INSERT").otherwise("UPDATE").alias("change_type"), changed.alias("changed_columns"), *business)
+        .where("changed_columns IS NULL OR size(changed_columns) > 0")
+    )
 
 
 def raw_key() -> Column:
@@ -401,6 +427,20 @@ def fact(silver_rows: DataFrame, ctx: RunContext) -> DataFrame:
     )
 
 
+def adoption_growth(bronze: DataFrame, silver_rows: DataFrame) -> DataFrame:
+    """Vehicles that each state gained per month, and its running total.
+
+    A vehicle counts once, in its present state and in the month in which any Bronze row first named it.
+    """
+    position = next(pos for name, pos, _ in FIELDS if name == "dol_vehicle_id")
+    named = bronze.select(clean_text(at(parse_text_array("raw_row"), position)).alias("dol_vehicle_id"), "ingestion_timestamp")
+    first = named.dropna(subset="dol_vehicle_id").groupBy("dol_vehicle_id").agg(F.min("ingestion_timestamp").alias("first_named"))
+    vehicles = silver_rows.dropna(subset=FACT_REQUIRED).select("dol_vehicle_id", "state")
+    gained = vehicles.join(first, "dol_vehicle_id").groupBy("state", F.trunc("first_named", "month").alias("month")).agg(F.count("*").alias("new_registrations"))
+    so_far = F.sum("new_registrations").over(Window.partitionBy("state").orderBy("month"))
+    return gained.withColumn("total_registrations", so_far)
+
+
 def registration_star(fact_rows: DataFrame, location: DataFrame, make_model: DataFrame) -> DataFrame:
     """Facts joined to their location and make/model members (one row per matching triple)."""
     joined = star_join(fact_rows, [(location, "location_key"), (make_model, "make_model_key")])

@@ -67,6 +67,7 @@ DEPENDS: dict[str, list[str]] = {
     "landed_file_validation": [],
     "raw_row_preview": [],
     "superseded_rows": [],
+    "adoption_growth": ["silver"],
     "load_trace": ["silver"],
     "dq_check_trend": [],
     "data_freshness": [],

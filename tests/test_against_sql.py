@@ -68,6 +68,7 @@ PAIRS = {
     "make_performance_refresh": "market_share",
     "top_make_performance": "top_shared_makes",
     "interop_export": "market_share",
+    "adoption_growth": "adoption_growth",
     "load_trace": "load_trace",
     "dq_check_trend": "dq_check_trend",
     "data_freshness": "data_freshness",

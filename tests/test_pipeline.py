@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.context import RunContext
-from stratum.plans import pipeline
+from stratum.plans import jobs, pipeline
 from stratum.plans import registrations as reg
 from stratum.sources.tables import Warehouse
 from stratum.streaming import ingest, summary
@@ -61,6 +61,21 @@ def test_upsert_equals_rebuild(spark, data_root, scratch):
     assert _sorted(pipeline.upsert_silver(wh, again.rows, ctx)) == _sorted(merged)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_feed_turns_old_silver_into_new(spark, data_root, folder):
+    lay = jobs.layers(spark, os.path.join(data_root, folder))
+    business = [name for name, _, _ in reg.FIELDS]
+    by_key = lambda df: {r[0]: tuple(r[1:]) for r in df.select(reg.silver_key(), *business).collect()}
+    old, new = by_key(lay.silver), by_key(reg.merge_silver(lay.silver, lay.landed_rows, lay.ctx))
+    feed = jobs.silver_change_feed(spark, os.path.join(data_root, folder)).collect()
+    changed = {key: row for key, row in new.items() if old.get(key) != row}
+    assert {r.vehicle_key: tuple(r[c] for c in business) for r in feed} == changed and len(feed) == len(changed) > 0
+    for r in feed:
+        before = old.get(r.vehicle_key)
+        assert r.change_type == ("UPDATE" if before else "INSERT")
+        assert r.changed_columns == (before and [c for c, a, b in zip(business, before, new[r.vehicle_key]) if a != b])
+
+
 def _land_in_chunks(df, col, landing, chunks=3):
     times = sorted(r[0] for r in df.select(col).distinct().collect())
     cut = [times[len(times) * i // chunks] for i in range(1, chunks)]
@@ -192,6 +207,8 @@ def test_refresh_stopped_after_any_write_loses_and_repeats_nothing(spark, scratc
     assert ids(wh.read(*pipeline.SILVER)) == ["a-0", "a-1", "b-0", "b-1", "c-0", "c-1"]
     headers = {r.run_id: r.run_status for r in spark.table(wh.qualified(*pipeline.RUN_AUDIT)).collect()}
     assert headers == {"first": "SUCCESS", "second": "FAILED", "third": "SUCCESS"}
+    outcomes = {r.run_id: (r.bronze_raw_rows, r.silver_clean_rows, r.silver_reject_rows, r.gold_fact_rows) for r in pipeline.run_outcomes(wh).collect()}
+    assert outcomes == {"first": (2, 2, 0, 2), "second": (None,) * 4, "third": (6, 6, 0, 6)}
     for stored in (pipeline.BRONZE_ROWS, pipeline.INGEST_LEDGER, pipeline.DQ_RESULTS, pipeline.LAYER_AUDIT):
         assert spark.table(wh.qualified(*stored)).count() == wh.read(*stored).count() > 0
 
