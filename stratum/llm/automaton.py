@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 ROOT = 0
 DISCOUNT = 0.5
@@ -18,20 +19,10 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def joined(grams: np.ndarray) -> np.ndarray:
-    """Keys of the n-grams that end at each token, from the numbers of the (n-1)-grams that end there; -1 for none.
-
-    The grams that end at a token and at the one before overlap in all but one word each, so the pair names the n-gram.
-    """
-    out = np.full(len(grams), -1)
-    both = (grams[1:] >= 0) & (grams[:-1] >= 0)
-    out[1:][both] = (grams[:-1][both] << 32) | grams[1:][both]
-    return out
-
-
 @dataclass
 class Automaton:
     words: np.ndarray  # hashes in ascending order; a word's number is its place
+    grams: np.ndarray  # keys of all longer n-grams, in ascending order
     word_logs: np.ndarray  # log10(count + 1)
     unit: float  # log10 of the denominator that single words share
     arcs: np.ndarray  # state << 32 | word, in ascending order
@@ -42,32 +33,30 @@ class Automaton:
     order: int
 
     @classmethod
-    def of(cls, levels: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int, end: int) -> Automaton:
-        """From keys, in ascending order, and counts of the n-grams of each length; ``end`` is the hash that ends a text.
+    def of(cls, levels: list[pa.Table], unit: float, end: int) -> Automaton:
+        """From a table for the n-grams of each length: key, context, suffix, single, log and weight.
 
-        Probabilities are discounted counts; what the discount frees goes to the shorter context, in proportion.
+        The context and the suffix of each n-gram are in the table before; ``end`` is the hash that ends a text.
         """
-        order, unit = len(levels), np.log10(total + distinct + 1)
-        final = int(find(levels[0][0], np.array([end], levels[0][0].dtype))[0])
-        base = np.cumsum([0, 1, *(len(k) for k, _ in levels)])  # first state of each length; states of the last stay unused
-        word = np.arange(len(levels[0][0]))
-        chance = (levels[0][1] + 1) / 10**unit
-        arcs, targets, logs = [word], [np.where(word == final, ROOT, base[1] + word)], [np.log10(chance)]
-        fails, weights = [np.zeros(1 + len(word), np.int64)], [np.zeros(1 + len(word))]
+        column = lambda table, name: table[name].to_numpy()
+        levels = [table.take(np.argsort(column(table, "key").view(np.uint64))) for table in levels]
+        keys = [column(table, "key").view(np.uint64) for table in levels]
+        order, final = len(levels), int(find(keys[0], np.array([end], np.uint64))[0])
+        base = np.cumsum([0, 1, *map(len, keys)])  # first state of each length; states of the last stay unused
+        word = np.arange(len(keys[0]))
+        arcs, targets = [word], [np.where(word == final, ROOT, base[1] + word)]
+        fails = [np.zeros(1 + len(word), np.int64)]
         for n in range(2, order + 1):
-            (_, shorter), (keys, counts) = levels[n - 2], levels[n - 1]
-            prefix, suffix = keys >> 32, keys & 0xFFFFFFFF
-            word, lower, chance = word[suffix], chance[suffix], (counts - DISCOUNT) / shorter[prefix]
-            left = 1 - np.bincount(prefix, chance, len(shorter))
-            weights[-1][-len(shorter) :] = np.log10(np.maximum(left, 1e-9) / np.maximum(1 - np.bincount(prefix, lower, len(shorter)), 1e-9)) if len(shorter) else 0
+            prefix, suffix = (find(keys[n - 2], column(levels[n - 1], name).view(np.uint64)) for name in ("context", "suffix"))
+            word = word[suffix]
             arcs.append((base[n - 1] + prefix) << 32 | word)
-            targets.append(np.where(word == final, ROOT, base[n] + np.arange(len(keys)) if n < order else base[n - 1] + suffix))
-            logs.append(np.log10(chance))
+            targets.append(np.where(word == final, ROOT, base[n] + np.arange(len(word)) if n < order else base[n - 1] + suffix))
             fails.append(base[n - 1] + suffix)
-            weights.append(np.zeros(len(keys)))
-        arcs, targets, logs = map(np.concatenate, (arcs, targets, logs))
+        arcs, targets, logs = map(np.concatenate, (arcs, targets, [column(table, "log") for table in levels]))
         by = np.argsort(arcs)
-        return cls(levels[0][0], np.log10(levels[0][1] + 1), unit, arcs[by], targets[by], logs[by], np.concatenate(fails), np.concatenate(weights), order)
+        weights = np.concatenate([np.zeros(1), *(column(table, "weight") for table in levels)])
+        grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys[1:]]))
+        return cls(keys[0], grams, column(levels[0], "single"), unit, arcs[by], targets[by], logs[by], np.concatenate(fails), weights, order)
 
     def walk(self, words: np.ndarray, lane: int = 128) -> np.ndarray:
         """The log10 probability of each token, without the word's own part for words that have no number (-1).

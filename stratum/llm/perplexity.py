@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from stratum.context import checkpoint_dir
 from stratum.llm import arrays
-from stratum.llm.automaton import Automaton, find, joined
+from stratum.llm.automaton import DISCOUNT, Automaton, find
 from stratum.llm.folds import in_fold
+from stratum.llm.warc import new_folder
 
 END = int(arrays.stream(1, 9)[0])
 
@@ -24,79 +27,119 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(arrays.hashes(data, starts, ends), firsts[1:], np.uint64(END)), firsts + np.arange(len(firsts))
 
 
-def tallied(docs: DataFrame, text_col: str, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each of the ``keys`` that a function makes from the tokens occurs.
+def gram_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for two 64-bit columns."""
+    one, two, three, four, five = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turned = lambda x, bits: (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+    out = np.full(len(context), 42, np.uint64)
+    for part in (context, suffix):
+        out = (out + (five + np.uint64(8))) ^ (turned(part * two, 31) * one)
+        out = turned(out, 27) * one + four
+        out = (out ^ (out >> np.uint64(33))) * two
+        out = (out ^ (out >> np.uint64(29))) * three
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def grams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``: where the n-grams end, and a line each for their keys, contexts and suffixes.
+
+    The context of an n-gram lacks its last word, the suffix its first; the two keys name it.  None crosses from one text
+    into the next.
+    """
+    at, key, last = np.arange(len(words)), words, words == np.uint64(END)
+    for _ in range(order - 1):
+        inside = (at[1:] == at[:-1] + 1) & ~last[at[1:] - 1]
+        context, suffix = key[:-1][inside], key[1:][inside]
+        at, key = at[1:][inside], gram_keys(context, suffix)
+        yield at, np.stack((key, context, suffix))
+
+
+def tallied(docs: DataFrame, text_col: str, length: int) -> DataFrame:
+    """How often each word (key, n) or each n-gram of ``length`` words (context, suffix, n) occurs.
 
     Each task adds up what it has read before the shuffle, in parts of bounded size.
     """
+    names = ["key"] if length == 1 else ["context", "suffix"]
 
     def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        key, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return key, np.bincount(which, np.concatenate([n for _, n in parts]), len(key)).astype(np.int64)
+        lines = np.concatenate([x for x, _ in parts], 1)
+        _, first, which = np.unique(lines[0], return_index=True, return_inverse=True)
+        return lines[:, first], np.bincount(which, np.concatenate([n for _, n in parts]), len(first)).astype(np.int64)
+
+    def batch_of(lines: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in lines[-len(names) :]), pa.array(n)], names=[*names, "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        parts = []
         for batch in batches:
             data, offsets = arrays.flat(batch.column(0))
             for first, last in arrays.pieces(offsets, 4 << 20):
                 words, _ = tokens(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
-                parts.append(np.unique(keys(words).astype(np.int64), return_counts=True))
-                if sum(len(k) for k, _ in parts) > 3_000_000:
+                lines = words[None]
+                for _, lines in grams(words, length):
+                    pass
+                parts.append(added([(lines, np.ones(lines.shape[1], np.int64))]))
+                if sum(len(n) for _, n in parts) > 3_000_000:
                     parts = [added(parts)]
-                    if len(parts[0][0]) > 2_000_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts.pop()], names=["key", "n"])
+                    if len(parts[0][1]) > 2_000_000:
+                        yield batch_of(*parts.pop())
         if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(parts)], names=["key", "n"])
+            yield batch_of(*added(parts))
 
-    return arrays.map_batches(docs.select(text_col), run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
+    return arrays.map_batches(docs.select(text_col), run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written once to a new folder that all executors share."""
+    folder = new_folder(df.sparkSession, "grams")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: float = 2e-7, share: float = 1e-6) -> tuple[Automaton, DataFrame, int]:
-    """The automaton, the counts of all words (key, n) and the number of tokens in ``docs``.
+    """The automaton, the table of all words and n-grams, and the number of tokens in ``docs``.
 
-    All documents count.  The automaton holds the words that make up at least ``word_share`` of all tokens and the longer
-    n-grams that make up ``share``: 1 / share of each length at most, which bounds what the driver and the tasks hold.
-    Counts of all other words stay in a table.  An n-gram can only be frequent if both (n-1)-grams in it are, so only
-    such are counted.
+    Every n-gram of up to ``order`` words counts, however rare.  The table has a row for each: key, single (for words, the
+    log10 of the count + 1) and path, what each occurrence adds to the log10 probability of a text.  An n-gram adds its own
+    probability in place of the one by its suffix, and its backoff weight for the word that follows.
+
+    The automaton holds the frequent part of the same model, so that hot n-grams need no join: words that make up
+    ``word_share`` of all tokens and longer n-grams that make up ``share``.  That bounds what the driver and the tasks hold.
     """
     checkpoint_dir(docs.sparkSession)
-    counts = tallied(docs, text_col, lambda words: words).checkpoint()
+    counts = tallied(docs, text_col, 1).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    levels = []
-
-    def keep(counted: DataFrame, least: float, kind: type) -> None:
-        table = counted.where(F.col("n") >= least).toArrow()
-        key, n = table["key"].to_numpy().astype(kind), table["n"].to_numpy()
-        by = np.argsort(key)
-        levels.append((key[by], n[by]))
-
-    keep(counts, word_share * total, np.uint64)
-    for _ in range(order - 1):
-        shared = docs.sparkSession.sparkContext.broadcast(list(levels))
-
-        def keys(words: np.ndarray, shared=shared) -> np.ndarray:
-            known = shared.value
-            grams = find(known[0][0], words)
-            grams[(grams >= 0) & (known[0][1][grams] < share * total)] = -1
-            last = words == np.uint64(END)
-            for longer in [*known[1:], None]:
-                pairs = joined(grams)
-                pairs[1:][last[:-1]] = -1
-                grams = pairs if longer is None else find(longer[0], pairs)
-            return grams[grams >= 0]
-
-        keep(tallied(docs, text_col, keys), max(share * total, 1), np.int64)
-    return Automaton.of(levels, total, distinct, END), counts, total
+    unit = math.log10(total + distinct + 1)
+    single, none = F.log10(F.col("n") + 1), F.lit(None).cast("bigint")
+    level, levels = counts.select("key", none.alias("context"), none.alias("suffix"), "n", single.alias("single"), (single - unit).alias("log"), single.alias("gain")), []
+    for length in range(2, order + 1):
+        lower = level.select(F.col("key").alias("suffix"), F.col("log").alias("lower"))
+        seen = stored(tallied(docs, text_col, length).join(lower, "suffix"))
+        left, unseen = DISCOUNT * F.count("*") / F.sum("n"), 1 - F.sum(F.pow(F.lit(10.0), "lower"))
+        after = seen.groupBy("context").agg(F.sum("n").alias("times"), (F.log10(left) - F.log10(F.greatest(unseen, F.lit(1e-9)))).alias("weight")).checkpoint()
+        levels.append(level.join(after.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"]))
+        log = F.log10((F.col("n") - DISCOUNT) / F.col("times"))
+        level = seen.join(after, "context").select(
+            F.xxhash64("context", "suffix").alias("key"), "context", "suffix", "n", F.lit(None).cast("double").alias("single"),
+            log.alias("log"), (log - F.col("lower") - F.col("weight")).alias("gain"),
+        )
+    levels.append(level.withColumn("weight", F.lit(0.0)))
+    least = [word_share * total, *[max(word_share, share) * total] * (order - 1)]
+    frequent = [table.where(F.col("n") >= n).drop("n", "gain").toArrow() for table, n in zip(levels, least)]
+    table = reduce(DataFrame.union, (x.select("key", "single", (F.col("gain") + F.col("weight")).alias("path")) for x in levels))
+    return Automaton.of(frequent, unit, END), table, total
 
 
 def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_tokens, n_known (those that the training texts hold), train_tokens, base_score and score.
 
-    ``base_score`` is the log10 probability by single words with add-one smoothing, ``score`` that of the automaton.
-    NULL and empty texts have one token, the end.  Words too rare for the automaton are joined to their counts, once
-    for each word of a document; the others, which include all hot ones, never enter a shuffle.
+    ``base_score`` is the log10 probability by single words with add-one smoothing, ``score`` that by all n-grams.
+    NULL and empty texts have one token, the end.  Words and n-grams too rare for the automaton are joined to the table;
+    the others, which include all hot ones, never enter a shuffle.
     """
-    automaton, counts, total = model
+    automaton, table, total = model
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def work(data, offsets):
@@ -106,23 +149,27 @@ def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int], id_col: str
         known = number >= 0
         single = np.where(known, a.word_logs[number] if len(a.word_logs) else 0, 0.0) - a.unit
         path = a.walk(number) - np.where(known, 0, a.unit)
-        row = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))[~known]
-        rare = words[~known].astype(np.int64)
-        bounds = np.searchsorted(row, np.arange(len(offsets)))
+        ends, rare = [np.flatnonzero(~known)], [words[~known]]
+        for at, (key, _, _) in grams(words, a.order):
+            missing = find(a.grams, key) < 0
+            ends.append(at[missing])
+            rare.append(key[missing])
+        ends, rare = np.concatenate(ends), np.concatenate(rare)
+        by = np.argsort(ends, kind="stable")
+        bounds = np.searchsorted(ends[by], firsts)
         add = lambda x: np.add.reduceat(x, firsts[:-1])
-        return [np.diff(firsts), add(known.astype(np.int64)), add(single), add(path), arrays.lists(rare, bounds)]
+        return [np.diff(firsts), add(known.astype(np.int64)), add(single), add(path), arrays.lists(rare[by].view(np.int64), bounds)]
 
     schema = "n_tokens bigint, n_frequent bigint, single double, path double, rare array<bigint>"
     read = arrays.map_texts(docs, id_col, text_col, schema, work).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rest = (
-        read.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-        .join(counts, "key").groupBy("row")
-        .agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
+        read.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row")
+        .agg(F.count("single").alias("found"), F.sum("single").alias("logs"), F.sum("path").alias("paths"))
     )
     extra = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return read.join(rest, "row", "left").select(
+    return read.drop("rare").join(rest, "row", "left").select(
         id_col, "n_tokens", (F.col("n_frequent") + extra("found")).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("single") + extra("logs")).alias("base_score"), (F.col("path") + extra("logs")).alias("score"),
+        (F.col("single") + extra("logs")).alias("base_score"), (F.col("path") + extra("paths")).alias("score"),
     )
 
 

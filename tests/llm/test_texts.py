@@ -111,3 +111,26 @@ def test_language_model_scores(spark, order):
         unseen = 10 ** (a.walk(np.array([*context, -1]))[-1] - a.unit)
         assert chance + unseen == pytest.approx(1, abs=1e-6)
     assert (automaton.find(np.zeros(0), np.ones(2)) == -1).all()
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_rare_word_sequences_count_like_frequent_ones(spark, order):
+    texts = [*ODD, *(prose(k % 7, 12) for k in range(20)), "the cat sat on the mat", "the cat sat", "on the cat sat a rat"]
+    docs = documents(spark, texts)
+    train = docs.where("doc_id % 5 > 0")
+    whole, part, none = (
+        {r.doc_id: r for r in perplexity.scores(docs, perplexity.fit(train, order=order, word_share=w, share=s)).collect()}
+        for w, s in ((0, 0), (0.01, 0.02), (2, 2))
+    )
+    for k in range(len(texts)):
+        for other in (part, none):
+            assert other[k].n_known == whole[k].n_known
+            assert other[k].base_score == pytest.approx(whole[k].base_score)
+            assert other[k].score == pytest.approx(whole[k].score)
+
+
+def test_sequence_keys_are_those_of_spark(spark):
+    pairs = [(1, 2), (-5, 7), (2**62, -(2**63)), (0, 0)]
+    keys = spark.createDataFrame(pairs, "a bigint, b bigint").selectExpr("xxhash64(a, b)").collect()
+    context, suffix = np.array(pairs, np.int64).T.copy().view(np.uint64)
+    assert perplexity.gram_keys(context, suffix).view(np.int64).tolist() == [r[0] for r in keys]
