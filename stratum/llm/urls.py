@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.context import checkpoint_dir
+from stratum.llm import quality
 
 #: Host, start of the path, verdict.  A rule fits its host and all subdomains; the longest that fits wins.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -70,21 +71,36 @@ def judged_templates(known: DataFrame, least: float = 0.3, weight: float = 4.0)
     return counts.join(together, ["host", "merged"], "left").select("host", "template", purity.alias("purity"), F.when(purity < least, "block").otherwise("allow").alias("judged"))
 
 
-def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+def page_text(html: Column) -> Column:
+    """The text of a page without scripts, styles, menus, comments and tags; blocks end with a line."""
+    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|nav|head)\b.*?</\1\s*>", " ")
+    text = F.regexp_replace(text, r"(?i)<br\b[^>]*>|</(p|div|li|tr|h[1-6]|article|section)\s*>", "\n")
+    text = F.regexp_replace(text, r"<[^>]*>", "")
+    for name, sign in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("#39", "'"), ("nbsp", " "), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(sign))
+    return F.trim(text)
+
+
+def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[tuple[str, str, str]] = RULES, good_col: str | None = None) -> DataFrame:
     """Per row: id, host, path, the rule that fits or NULL, the verdict ``allow`` or ``block``, and the template's purity.
 
-    Addresses that a rule judges are the known ones from which templates are judged; these decide the rest.  An
-    address that is NULL or has no ``://`` has an empty host and path, and is judged like any other.
+    Templates are judged from the addresses that a rule judges and from those whose pages ``good_col`` calls good or not;
+    templates decide where no rule fits.  An address that is NULL or has no ``://`` has an empty host and path, and is
+    judged like any other.
     """
     checkpoint_dir(pages.sparkSession)
-    urls = pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path")).withColumn("fits", matching_rule(rules))
+    good = F.lit(None).cast("boolean") if good_col is None else F.col(good_col)
+    urls = pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"), good.alias("good")).withColumn("fits", matching_rule(rules))
     placed = templates(urls).checkpoint()
-    verdicts = judged_templates(placed.select("host", "template", (F.col("fits.verdict") == "allow").alias("good"))).checkpoint()
+    verdicts = judged_templates(placed.select("host", "template", F.coalesce(F.col("fits.verdict") == "allow", "good").alias("good"))).checkpoint()
     return placed.join(verdicts, ["host", "template"], "left").select(
         F.col("id").alias(id_col), "host", "path", "fits.rule", F.coalesce("fits.verdict", "judged").alias("verdict"), "template", "purity"
     )
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge the address of every page."""
-    return judged_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    """Judge the address of every page; the quality of the pages' texts tells which templates are good."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", page_text(F.col("html")).alias("text"))
+    pages = pages.withColumn("filled", F.coalesce(F.length("text") > 0, F.lit(False)))
+    scored = quality.quality_scores(pages, quality.fit_on_tables(spark, sf_dir), ["page_id", "url", "filled"])
+    return judged_urls(scored.withColumn("good", F.when(F.col("filled"), F.col("score") >= 0.3)), good_col="good")

@@ -1,3 +1,5 @@
+from rows import prose
+
 from stratum.llm import urls, warc
 
 
@@ -38,3 +40,20 @@ def test_templates_generalise_ids_and_reject_by_purity(spark):
     known = [("h", "/shop/*", False)] * 9 + [("h", "/news/*", True)] * 9 + [("h", "/blog/*", None)] * 9
     out = {r.template: r.judged for r in urls.judged_templates(spark.createDataFrame(known, "host string, template string, good boolean")).collect()}
     assert out == {"/shop/*": "block", "/news/*": "allow", "/blog/*": "allow"}
+
+
+def test_bad_pages_block_their_template_where_no_rule_fits(spark, scratch):
+    # made-up documents and pages, half of them spam
+    texts = [prose(k, 60) + "." if k % 2 else "spam " * (40 + k) for k in range(200)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    html = "<html><head><title>x</title></head><body><nav><a href='/'>Home</a></nav><p>{}</p></body></html>"
+    pages = [(k, f"http://h.test/{'news' if k % 2 else 'offers'}/{k}", html.format(texts[k])) for k in range(40)] + [(40, "http://h.test/offers/40", None)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    out = urls.judged_pages(spark, scratch).collect()
+    assert {(r.template, r.rule, r.verdict) for r in out} == {("/news/*", None, "allow"), ("/offers/*", None, "block")} and len(out) == 41
+
+
+def test_page_text(spark):
+    html = "<head><title>t</title></head><!-- <p>no</p> --><script>var t='</p>';</script><P class=x>One &amp; <b>two</b></P><br>three &lt;"
+    assert spark.createDataFrame([(html,)], "html string").select(urls.page_text("html")).first()[0] == "One & two\n\nthree <"
