@@ -70,15 +70,39 @@ def bands(fingerprint: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(k), F.substring(fingerprint, 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))
 
 
+def linked(prints: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The smallest id of each fingerprint, the links (a, b, similarity) between these, and the components they form.
+
+    Bands are joined in Spark.  Within a bucket all meet two centres rather than each other; links that no centre takes
+    part in are then looked for between the components found.  Texts without words are linked with nothing.
+    """
+    checkpoint_dir(docs.sparkSession)
+    prints = prints.where(F.col(id_col).isNotNull() & (F.col("fingerprint") != "ff" * PERMUTATIONS))
+    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).checkpoint()
+    met = links.meetings(first.select("id", F.lit(1).alias("size"), F.explode(bands(F.col("fingerprint"))).alias("bucket")))
+    sets = links.shingle_sets(met, docs, id_col, text_col, width)
+    found = links.confirmed(links.star_pairs(met), sets).checkpoint()
+    reached = links.components(found).checkpoint()
+    more = links.confirmed(links.remaining_pairs(met, reached, sets), sets).checkpoint()
+    return first, found.union(more), links.merged(reached, more)
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5) -> DataFrame:
     """Pairs a < b of documents with different fingerprints, and their exact similarity, 0.8 or more, on full shingle sets.
 
-    Bands are joined in Spark.  Documents with one fingerprint are represented by the smallest id.  Within a bucket all
-    meet two centres rather than each other, so two members may be linked through a centre alone.
+    Documents with one fingerprint are represented by the smallest id; ``with_classes`` names them all.  Two members of a
+    bucket may be linked through others alone.
     """
-    checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs.where(F.col(id_col).isNotNull()), [id_col], {text_col: "fingerprint"}, width)
-    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).where(F.col("fingerprint") != "ff" * PERMUTATIONS).checkpoint()
-    members = first.select("id", F.lit(1).alias("size"), F.explode(bands(F.col("fingerprint"))).alias("bucket"))
-    met = links.meetings(members)
-    return links.confirmed(links.star_pairs(met), links.shingle_sets(met, docs, id_col, text_col, width))
+    prints = fingerprints(docs, [id_col], {text_col: "fingerprint"}, width)
+    return linked(prints, docs, id_col, text_col, width)[1]
+
+
+def with_classes(prints: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5) -> DataFrame:
+    """``prints``, which has the id and the ``fingerprint`` of each of ``docs``, with ``class_id``.
+
+    That is the smallest id that equal fingerprints and links between similar documents reach; a document without words is
+    a class of its own.
+    """
+    first, _, reached = linked(prints, docs, id_col, text_col, width)
+    classes = first.join(reached, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("class_id"))
+    return prints.join(classes, "fingerprint", "left").select(*prints.columns, F.coalesce("class_id", id_col).alias("class_id"))

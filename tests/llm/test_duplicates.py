@@ -102,3 +102,15 @@ def test_fingerprints_and_similar_documents(spark):
     a, b = shingles(texts[0], 5), shingles(texts[2], 5)
     assert same == 1 and abs(near - len(a & b) / len(a | b)) < 0.15 and far < 0.1
     assert {(r.a, r.b) for r in fingerprints.similar_documents(docs).collect()} == {(0, 2)}
+
+
+def test_classes_name_every_similar_document(spark):
+    long = prose(3, 4000)
+    changed = [" ".join("new" if i == k else w for i, w in enumerate(long.split())) for k in range(100, 3000, 400)]
+    base = [prose(k + 20, 120) for k in range(4)]
+    texts = [long, *changed, *base, *ODD, *(edited(base[k % 4], 50, k) for k in range(16)), base[2], "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    prints = fingerprints.fingerprints(docs, ["doc_id"], {"text": "fingerprint"}).checkpoint()
+    assert prints.where(F.col("doc_id") <= len(changed)).select("fingerprint").distinct().count() <= len(changed)  # different texts share one
+    out = {r.doc_id: r.class_id for r in fingerprints.with_classes(prints, docs).collect()}
+    assert [out[k] for k in range(len(texts))] == components(texts, 5)[1]
