@@ -35,9 +35,11 @@ class Phrases:
         table = np.array(lines, np.int64).reshape(-1, width)
         self.windows, same = np.unique(table, axis=0, return_inverse=True)
         self.lengths = (self.windows > 0).sum(1)
-        order = np.argsort(same.ravel(), kind="stable")
-        self.items = np.array(owners, np.int64)[order]
-        self.first_item = np.searchsorted(same.ravel()[order], np.arange(len(self.windows) + 1))
+        named = np.array([x is not None for x in owners], bool)
+        same = same.ravel()[named]
+        order = np.argsort(same, kind="stable")
+        self.items = np.array([x for x in owners if x is not None], np.int64)[order]
+        self.first_item = np.searchsorted(same[order], np.arange(len(self.windows) + 1))
 
 
 def known_runs(data: np.ndarray, offsets: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +118,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     A phrase is ``width`` consecutive words of an item; an item of fewer words is one phrase, one of none has no part.
     Words are runs of letters, digits and characters outside ASCII, A-Z as a-z.  Added: n_words, n_hit (words inside an
-    occurrence), items (those with an occurring phrase), the hit words as spans word_from-word_to, and the bytes
+    occurrence), items (those with an occurring phrase, unless their id is NULL), the hit words as spans word_from-word_to, and the bytes
     cut_from-cut_to that they cover.  NULL and empty texts have no words.  Columns of these names give way to the new.
 
     The phrases go to every task in blocks of about ``block_bytes`` bytes of text, one pass for each block, so neither
@@ -124,11 +126,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """
     added = StructType.fromDDL(FOUND)
     docs = docs.drop(*added.names)
-    phrases = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.col(phrase_col).alias("phrase")).where("item IS NOT NULL AND phrase IS NOT NULL")
+    phrases = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.col(phrase_col).alias("phrase")).where("phrase IS NOT NULL")
     size = phrases.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     for k in range(blocks):
-        block = Phrases(phrases.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).toArrow(), width)
+        block = Phrases(phrases.where(F.pmod(F.xxhash64("item", "phrase"), F.lit(blocks)) == k).toArrow(), width)
         docs = one_pass(docs, text_col, docs.sparkSession.sparkContext.broadcast(block), added)
     return docs
 

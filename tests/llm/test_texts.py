@@ -59,6 +59,15 @@ def test_benchmark_passages_equal_brute_force(spark, block_bytes):
         assert words(out[k].left, pattern) == [x for i, x in enumerate(w) if i not in hit]
 
 
+@pytest.mark.parametrize("block_bytes", [64 << 20, 60])
+def test_passages_of_benchmark_items_without_id_are_found(spark, block_bytes):
+    items = [(None, "one two three"), (None, "four five six"), (7, "one two three"), (8, "seven eight")]
+    docs = documents(spark, ["x one two three y", "four five six", "seven", None])
+    found = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"), block_bytes=block_bytes)
+    out = {r.doc_id: (r.n_hit, r["items"]) for r in found.collect()}
+    assert out == {0: (3, [7]), 1: (3, []), 2: (0, []), 3: (0, [])}
+
+
 def test_quality_on_held_out_rows(spark):
     good = [prose(k, 60) + "." for k in range(300)]
     bad = [" | ".join(prose(k + 1000, 40).split()) for k in range(100)] + [("spam " * 50) for _ in range(50)]
