@@ -6,7 +6,7 @@ schema and its aggregates, publish the views, refresh make performance, then
 audit the eight layer counts and write the run header last.
 
 Every stage can be repeated safely.  The ledger records which documents form a
-batch before any of their rows are written; a run first finishes the batches
+batch before any of their rows are written; a run first settles the batches
 that a stopped run left open, and skips partitions already committed.  Silver's
 log names the batches merged so far, so rows of a stopped run are merged by the
 next.  Logs are appended per run id.  Rebuilt tables are written as new versions.
@@ -36,6 +36,7 @@ BRONZE_DOCUMENTS = ("bronze", "bronze_ev_source_document")
 BRONZE_ROWS = ("bronze", "bronze_ev_raw_rows")
 INGEST_LEDGER = ("bronze", "ingested_documents")
 FINISHED = ("bronze", "finished_batches")
+STOPPED = ("bronze", "stopped_batches")
 QUARANTINE = ("bronze", "quarantined_documents")
 SILVER = ("silver", "silver_ev_clean")
 MERGED = ("silver", "merged_batches")
@@ -57,7 +58,10 @@ HEARTBEATS = ("monitoring", "task_heartbeats")
 
 BATCH = "ingest_batch"
 RUN = "run_id"
-LEDGER_SCHEMA = "file_name string, doc_line int, modified_at timestamp_ntz, valid boolean, load_id string, ingested_at timestamp_ntz, ingest_batch string"
+# What tells one landed document from another.
+IDENTITY = ["file_name", "doc_line", "text_hash"]
+LEDGER_SCHEMA = "file_name string, doc_line int, text_hash bigint, modified_at timestamp_ntz, valid boolean, load_id string, ingested_at timestamp_ntz, ingest_batch string"
+STOPPED_SCHEMA = "file_name string, doc_line int, text_hash bigint, modified_at timestamp_ntz, gone boolean, given_up_at timestamp_ntz, ingest_batch string"
 
 
 def concurrently(*tasks: Callable[[], Any]) -> list[Any]:
@@ -101,56 +105,93 @@ def bootstrap_bronze_rows(wh: Warehouse, rows: DataFrame) -> None:
 def ingest_documents(wh: Warehouse, landed: DataFrame, ctx: RunContext) -> IngestResult:
     """Land documents into Bronze.
 
-    Replaces the Bronze documents table with every valid landed document,
-    finishes batches that an earlier run left open, then lands the documents
-    not yet in the ingest ledger as one new batch.  Documents already ingested
-    are skipped, so a rerun appends nothing twice.
+    Replaces the Bronze documents table with every valid landed document, settles the batches that an earlier run left
+    open, then lands all documents that the ledger doesn't know as one new batch.  A document is known by its file, its
+    place there and its text.  So of a file that has grown or was replaced in part only the new documents land, and a file
+    that was merely touched adds nothing.
     """
-    # Parse every document once; the documents table, rows, quarantine and ledger all derive from it.
-    landed = documents.parsed(landed.select(*documents.DOCUMENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parse every document once; the documents table, rows and ledger all derive from it.
+    landed = identified(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.replace(documents.bronze_documents(landed, ctx), *BRONZE_DOCUMENTS)
-        left_open = sorted(set(wh.batches(*INGEST_LEDGER, BATCH)) - set(wh.batches(*FINISHED, BATCH)))
-        batches = [*left_open, uuid.uuid4().hex]
-        landed_now = sum(land_batch(wh, landed, batch, ctx) for batch in batches)
+        closed = {b for table in (FINISHED, STOPPED) for b in wh.batches(*table, BATCH)}
+        left_open = sorted(set(wh.batches(*INGEST_LEDGER, BATCH)) - closed)
+        batches = [b for b in left_open if settle_batch(wh, landed, b, ctx)]
+        landed_now = sum(wh.read_batch(*INGEST_LEDGER, BATCH, b).count() for b in batches)
+        batches.append(uuid.uuid4().hex)
+        landed_now += land_batch(wh, landed, batches[-1], ctx)
     finally:
         landed.unpersist()
     written = [b for b in batches if wh.has_batch(*BRONZE_ROWS, BATCH, b)]
     return IngestResult(landed_now, rows_of(wh, written) if written else None)
 
 
+def identified(landed: DataFrame) -> DataFrame:
+    """Landed documents, parsed, with the hash of their text."""
+    return documents.parsed(landed.select(*documents.DOCUMENT_COLUMNS)).withColumn("text_hash", F.xxhash64("document"))
+
+
 def land_batch(wh: Warehouse, landed: DataFrame, batch: str, ctx: RunContext) -> int:
-    """Land one batch of parsed documents and return how many it holds; repeating it finishes what is missing.
+    """Land those of the ``identified`` documents that no other batch has as one batch, and return how many these are.
 
-    A batch not yet in the ledger takes all ``landed`` documents that no other batch has.
+    A batch of this name that was begun before is settled first; what it leaves to land gets a name of its own.
     """
-    identity = ["file_name", "doc_line", "modified_at"]
+    if wh.has_batch(*INGEST_LEDGER, BATCH, batch):
+        settle_batch(wh, landed, batch, ctx)
+        batch = f"{batch}-{uuid.uuid4().hex[:8]}"
+    new = landed.join(_ledger(wh).select(*IDENTITY), IDENTITY, "left_anti").select(
+        *IDENTITY,
+        "modified_at",
+        F.col(documents.DOC).isNotNull().alias("valid"),
+        documents.load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
+        ctx.now_col().alias("ingested_at"),
+        F.lit(batch).alias(BATCH),
+    )
+    wh.append_batch(new, *INGEST_LEDGER, BATCH, batch)
     if not wh.has_batch(*INGEST_LEDGER, BATCH, batch):
-        known = wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA).select(*identity)
-        entries = landed.join(known, identity, "left_anti").select(
-            *identity,
-            F.col(documents.DOC).isNotNull().alias("valid"),
-            documents.load_id(ctx.run_id, F.col("file_name")).alias("load_id"),
-            ctx.now_col().alias("ingested_at"),
-            F.lit(batch).alias(BATCH),
-        )
-        wh.append_batch(entries, *INGEST_LEDGER, BATCH, batch)
-        if not wh.has_batch(*INGEST_LEDGER, BATCH, batch):
-            return 0
-    entries = wh.read_batch(*INGEST_LEDGER, BATCH, batch).select(*identity, "load_id")
-    docs = landed.join(entries, identity)
-    expected, there = entries.count(), docs.count()
-    if there < expected:
-        return 0  # some of its documents have left the landing area; the batch stays open until they are back
+        return 0
+    entries = wh.read_batch(*INGEST_LEDGER, BATCH, batch)
+    docs = landed.join(entries.select(*IDENTITY, "load_id"), IDENTITY)
     # One document can hold most of the rows; rebalancing spreads them before the write.
     rows = documents.flatten_rows(docs, ctx, keep_doc_line=True).withColumn(BATCH, F.lit(batch)).hint("rebalance")
-    invalid = documents.invalid_documents(docs, ctx).withColumn(BATCH, F.lit(batch))
-    concurrently(
-        lambda: wh.append_batch(rows, *BRONZE_ROWS, BATCH, batch),
-        lambda: wh.append_batch(invalid, *QUARANTINE, BATCH, batch),
-    )
+    wh.append_batch(rows, *BRONZE_ROWS, BATCH, batch)
+    _finish(wh, entries, batch, ctx)
+    return entries.count()
+
+
+def _finish(wh: Warehouse, entries: DataFrame, batch: str, ctx: RunContext) -> None:
+    """Quarantine a batch's invalid documents, which its ledger entries name, and mark it as finished."""
+    wh.append_batch(documents.quarantined(entries.where("NOT valid"), ctx).withColumn(BATCH, F.lit(batch)), *QUARANTINE, BATCH, batch)
     wh.append_batch(_mark(wh, batch, ctx), *FINISHED, BATCH, batch)
-    return expected
+
+
+def settle_batch(wh: Warehouse, landed: DataFrame, batch: str, ctx: RunContext) -> bool:
+    """Bring a batch that a stopped run left open to its end, and return whether its documents are in Bronze.
+
+    Rows are stored first and all at once.  A batch that has some lacks at most its quarantine and its mark, for which the
+    documents aren't needed.  Of any other batch nothing is stored: it is given up, so that the next one takes in
+    whichever of its documents are still there.  ``gone_documents`` lists the others.
+    """
+    if wh.has_batch(*FINISHED, BATCH, batch) or wh.has_batch(*STOPPED, BATCH, batch):
+        return wh.has_batch(*FINISHED, BATCH, batch)
+    entries = wh.read_batch(*INGEST_LEDGER, BATCH, batch)
+    if wh.has_batch(*BRONZE_ROWS, BATCH, batch) or wh.has_batch(*QUARANTINE, BATCH, batch):
+        _finish(wh, entries, batch, ctx)
+        return True
+    there = landed.select(*IDENTITY).distinct().withColumn("there", F.lit(True))
+    given_up = entries.join(there, IDENTITY, "left").select(
+        *IDENTITY, "modified_at", F.col("there").isNull().alias("gone"), ctx.now_col().alias("given_up_at"), F.lit(batch).alias(BATCH)
+    )
+    wh.append_batch(given_up, *STOPPED, BATCH, batch)
+    return False
+
+
+def gone_documents(wh: Warehouse) -> DataFrame:
+    """Documents that left the landing area after a run had found them, before any run could land them.
+
+    One that comes back lands like any new document, and is no longer listed.
+    """
+    return wh.read_or_empty(*STOPPED, STOPPED_SCHEMA).where("gone").join(_ledger(wh), IDENTITY, "left_anti").select("file_name", "doc_line", "modified_at", "given_up_at")
 
 
 def _mark(wh: Warehouse, batch: str, ctx: RunContext) -> DataFrame:
@@ -162,9 +203,16 @@ def rows_of(wh: Warehouse, batches: list[str]) -> DataFrame:
     return wh.read(*BRONZE_ROWS).where(F.col(BATCH).isin(batches)).select(*reg.BRONZE_ROW_COLUMNS, "doc_line")
 
 
+def _ledger(wh: Warehouse) -> DataFrame:
+    """The ledger without the batches that were given up."""
+    given_up = wh.batches(*STOPPED, BATCH)
+    entries = wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA)
+    return entries.where(~F.col(BATCH).isin(given_up)) if given_up else entries
+
+
 def ingest_ledger(wh: Warehouse) -> DataFrame:
     """Which document was ingested when, in which batch, and whether it was valid."""
-    return wh.read_or_empty(*INGEST_LEDGER, LEDGER_SCHEMA).select(
+    return _ledger(wh).select(
         "file_name", "doc_line", "modified_at", "ingested_at", F.col(BATCH).alias("batch_id"), "valid"
     )
 

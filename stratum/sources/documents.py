@@ -54,7 +54,12 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
 def invalid_documents(docs: DataFrame, ctx: RunContext) -> DataFrame:
     """Documents that are not valid JSON, for quarantine: where they came from and when seen."""
-    return parsed(docs).where(F.col(DOC).isNull()).select(
+    return quarantined(parsed(docs).where(F.col(DOC).isNull()), ctx)
+
+
+def quarantined(invalid: DataFrame, ctx: RunContext) -> DataFrame:
+    """The quarantine's rows for documents known to be invalid."""
+    return invalid.select(
         "file_name",
         "doc_line",
         "modified_at",

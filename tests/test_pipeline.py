@@ -213,6 +213,52 @@ def test_refresh_stopped_after_any_write_loses_and_repeats_nothing(spark, scratc
         assert spark.table(wh.qualified(*stored)).count() == wh.read(*stored).count() > 0
 
 
+def _landed(spark, files, day=2):
+    # made-up landing files: the names of each file's documents, in order; "!" is a truncated one
+    docs = [(f, i, datetime(2025, 1, day), "{" if n == "!" else json.dumps({"data": [[n, 0], [n, 1]]})) for f, names in files.items() for i, n in enumerate(names)]
+    return spark.createDataFrame(docs, "file_name string, doc_line int, modified_at timestamp_ntz, document string")
+
+
+def test_changed_files_land_only_what_is_new(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "changed_")
+    runs = [
+        ({"f": "a", "g": "b"}, ["a", "b"], 2),
+        ({"f": "ac", "g": "d"}, ["a", "b", "c", "d"], 2),  # one file has grown, the other was replaced
+        ({"f": "ac", "g": "d"}, ["a", "b", "c", "d"], 0),  # both were touched
+        ({"f": "ac", "g": "b!"}, ["a", "b", "c", "d"], 1),  # an earlier document is back, with a broken one
+        ({"f": "ca"}, ["a", "a", "b", "c", "c", "d"], 2),  # the same documents at other places
+    ]
+    for k, (files, stored, new) in enumerate(runs):
+        result = pipeline.ingest_documents(wh, _landed(spark, files, k + 2), RunContext(NOW, f"run-{k}"))
+        rows = sorted(json.loads(r.raw_row)[0] for r in pipeline.bronze_rows(wh).collect())
+        assert (result.documents, rows) == (new, sorted(stored * 2))
+    assert wh.read(*pipeline.QUARANTINE).count() == 1
+
+
+@pytest.mark.parametrize("table", ["INGEST_LEDGER", "BRONZE_ROWS", "QUARANTINE"])
+def test_a_document_archived_after_a_stop_keeps_no_other_back(spark, scratch, monkeypatch, table):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), f"archived_{table.lower()}_")
+    with monkeypatch.context() as patch:
+        def write(self, df, layer, name, *rest, original=Warehouse.append_batch):
+            original(self, df, layer, name, *rest)
+            if (layer, name) == getattr(pipeline, table):
+                raise RuntimeError("stopped")
+
+        patch.setattr(Warehouse, "append_batch", write)
+        with pytest.raises(RuntimeError):
+            pipeline.ingest_documents(wh, _landed(spark, {"f": "a", "g": "b!"}), RunContext(NOW, "first"))
+    names = lambda: sorted(json.loads(r.raw_row)[0] for r in pipeline.bronze_rows(wh).where("row_index = 0").collect())
+    for k in range(2):
+        pipeline.ingest_documents(wh, _landed(spark, {"g": "b!", "h": "c"}), RunContext(NOW, f"again-{k}"))
+        lost = table == "INGEST_LEDGER"
+        assert names() == (["b", "c"] if lost else ["a", "b", "c"])
+        assert [r.file_name for r in pipeline.gone_documents(wh).collect()] == ["f"] * lost
+        assert wh.read(*pipeline.QUARANTINE).count() == 1
+    pipeline.ingest_documents(wh, _landed(spark, {"f": "a"}), RunContext(NOW, "back"))
+    assert names() == ["a", "b", "c"] and pipeline.gone_documents(wh).isEmpty()
+    assert pipeline.ingest_ledger(wh).count() == 4
+
+
 def test_stream_and_refresh_share_the_ledger(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), "shared_ledger_")
     ingest.ingest_batch(wh, _documents(spark, "a"), 0, NOW)
