@@ -608,6 +608,14 @@ def export_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.layout_check(layers(spark, tables_dir).landed, reg.DECLARED_FIELDS)
 
 
+def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every version of each vehicle's registration with its period of validity."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    return fresh_warehouse(spark, "vehicle_history").replace(reg.vehicle_history(lay.bronze, lay.ctx), *pipeline.HISTORY)
+
+
 def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine quality rules on Silver: rejects stored, results appended to the quality log."""
     from stratum.plans import pipeline

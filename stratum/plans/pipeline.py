@@ -41,6 +41,7 @@ QUARANTINE = ("bronze", "quarantined_documents")
 SILVER = ("silver", "silver_ev_clean")
 MERGED = ("silver", "merged_batches")
 SUPERSEDED = ("silver", "superseded_rows")
+HISTORY = ("silver", "vehicle_history")
 REJECTS = ("silver", "silver_ev_rejects")
 DIM_LOCATION = ("gold", "dim_location")
 DIM_MAKE_MODEL = ("gold", "dim_make_model")

@@ -205,14 +205,15 @@ def stage_projection(bronze: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True) -> DataFrame:
+def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True, keep_text: bool = False) -> DataFrame:
     """Every Bronze row cleaned and typed by the Silver rules, before deduplication.
 
     Columns are Silver's; with ``null_negatives=False`` negative range and
     price are kept (to check validity rules on data before they are nulled).
     ``doc_line`` (NULL when the rows do not carry it) and a 64-bit hash of
     ``raw_row`` are kept as the final tie-breakers of deduplication; the hash
-    keeps the order total without shuffling the row text.
+    keeps the order total without shuffling the row text.  ``keep_text`` adds
+    ``raw_row`` itself.
     """
     parsed = _with_values(bronze)
     cols = []
@@ -236,6 +237,7 @@ def typed_rows(bronze: DataFrame, ctx: RunContext, null_negatives: bool = True)
         ctx.now_col().alias("silver_created_at"),
         F.xxhash64("raw_row").alias("raw_row_hash"),
         (F.col("doc_line") if "doc_line" in bronze.columns else F.lit(None)).cast("int").alias("doc_line"),
+        *(["raw_row"] if keep_text else []),
     )
 
 
@@ -346,6 +348,32 @@ def superseded_rows(bronze: DataFrame) -> DataFrame:
     return superseded(rows, raw_key(), order).drop("raw_row_hash")
 
 
+def vehicle_history(bronze: DataFrame, ctx: RunContext) -> DataFrame:
+    """Every version of each vehicle's registration, with the period in which it was valid.
+
+    Of each load one row per vehicle counts, by the order that Silver uses.  Successive rows of equal business values are one
+    version; it is valid from its first load until the next version's, the last one without end.  A stale row that is
+    delivered again opens a new version.  Rows without a vehicle id are left out, exact repeats change nothing.
+
+    Rows of one load are reduced before the shuffle, so a vehicle has one row for each load at most when its versions are
+    put in order.
+    """
+    business = [name for name, _, _ in FIELDS]
+    typed = typed_rows(bronze, ctx, keep_text=True).dropna(subset="dol_vehicle_id")
+    loads = keep_latest(typed, F.struct("dol_vehicle_id", "ingestion_timestamp"), ["source_row_index", "source_file_name", "raw_row"])
+    in_time = Window.partitionBy("dol_vehicle_id").orderBy("ingestion_timestamp")
+    values = F.struct(*(c for c in business if c != "dol_vehicle_id"))
+    opened = (
+        loads.select(*business, "ingestion_timestamp", F.lag(values).over(in_time).alias("before"))
+        .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(values))
+    )
+    ends = F.lead("ingestion_timestamp").over(in_time)
+    return opened.select(
+        *business, F.row_number().over(in_time).cast("bigint").alias("version"), F.col("ingestion_timestamp").alias("valid_from"),
+        ends.alias("valid_to"), ends.isNull().alias("is_current"),
+    )
+
+
 def quality_rules(ctx: RunContext) -> list[Rule]:
     """The nine recorded rules on Silver, in reject precedence order."""
     last_year = ctx.now.year + 1
