@@ -29,7 +29,7 @@ from stratum.operators.reporting import audit_counts
 from stratum.plans import registrations as reg
 from stratum.plans import views
 from stratum.sources import documents
-from stratum.sources.tables import Warehouse
+from stratum.sources.tables import Parts, Warehouse
 
 # Warehouse tables: (layer, table name).
 BRONZE_DOCUMENTS = ("bronze", "bronze_ev_source_document")
@@ -51,11 +51,13 @@ AGG_STATE_YEAR = ("gold", "agg_ev_by_state_year")
 AGG_MAKE = ("gold", "agg_ev_by_make")
 AGG_TYPE = ("gold", "agg_ev_type_summary")
 MAKE_PERFORMANCE = ("gold", "ev_make_performance")
+MODEL_TOTALS = ("gold", "model_totals")
 DQ_RESULTS = ("monitoring", "dq_results")
 DQ_ALERTS = ("monitoring", "dq_alerts")
 RUN_AUDIT = ("monitoring", "run_audit")
 LAYER_AUDIT = ("monitoring", "layer_audit")
 HEARTBEATS = ("monitoring", "task_heartbeats")
+SUMMARY_BATCHES = ("monitoring", "summary_batches")
 
 BATCH = "ingest_batch"
 RUN = "run_id"
@@ -227,7 +229,7 @@ def bronze_rows(wh: Warehouse) -> DataFrame:
 
 
 def rebuild_silver(wh: Warehouse, bronze: DataFrame, ctx: RunContext) -> DataFrame:
-    return wh.replace(reg.silver(bronze, ctx), *SILVER)
+    return wh.replace_parts(reg.silver(bronze, ctx), *SILVER, reg.silver_key()).read(wh.spark)
 
 
 def refresh_silver(wh: Warehouse, ctx: RunContext) -> DataFrame:
@@ -249,12 +251,55 @@ def refresh_silver(wh: Warehouse, ctx: RunContext) -> DataFrame:
     return silver
 
 
+@dataclass(frozen=True)
+class SilverChange:
+    """Silver before and after a merge, and the parts that it rewrote."""
+
+    before: Parts | None
+    after: Parts
+    touched: set[int]
+
+
+def fold_into_silver(wh: Warehouse, new_rows: DataFrame, ctx: RunContext) -> SilverChange:
+    """Fold new Bronze rows into the stored Silver table by vehicle key; only parts that hold one of their keys are read and rewritten."""
+    before = wh.parts(*SILVER)
+    if before is None:
+        stored = wh.read(*SILVER) if wh.exists(*SILVER) else None
+        merged = reg.silver(new_rows, ctx) if stored is None else reg.merge_silver(stored, new_rows, ctx)
+        after = wh.replace_parts(merged, *SILVER, reg.silver_key())
+        return SilverChange(None, after, set(after.folders))
+    typed = reg.typed_rows(new_rows, ctx).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One number for each part at most.
+        touched = {r[0] for r in typed.select(before.of(reg.silver_key())).distinct().collect()}
+        if not touched:
+            return SilverChange(before, before, touched)
+        merged = reg.merge_typed(before.read(wh.spark, touched), typed, ctx)
+        return SilverChange(before, wh.replace_parts(merged, *SILVER, reg.silver_key(), only=touched), touched)
+    finally:
+        typed.unpersist()
+
+
 def upsert_silver(wh: Warehouse, new_rows: DataFrame | None, ctx: RunContext) -> DataFrame:
-    """Fold new Bronze rows into the stored Silver table by vehicle key (unchanged when there are none)."""
-    stored = wh.read(*SILVER)
-    if new_rows is None:
-        return stored
-    return wh.replace(reg.merge_silver(stored, new_rows, ctx), *SILVER)
+    """The stored Silver table with new Bronze rows folded in (unchanged when there are none)."""
+    return wh.read(*SILVER) if new_rows is None else fold_into_silver(wh, new_rows, ctx).after.read(wh.spark)
+
+
+def update_make_performance(wh: Warehouse, change: SilverChange) -> DataFrame:
+    """Bring the stored make performance up to date after a merge, from totals per make, model and year.
+
+    The vehicles of rewritten parts are taken out of the totals as they were and added as they are.  The totals name the
+    version of Silver that they are of; if that isn't the one before the merge, as after a stop, they are made anew.
+    """
+    kept = wh.read(*MODEL_TOTALS) if wh.exists(*MODEL_TOTALS) else None
+    known = kept.select("silver_version").first() if kept is not None else None
+    if change.before is not None and known is not None and known[0] == change.before.version:
+        parts = (v.read(wh.spark, change.touched) for v in (change.before, change.after))
+        totals = reg.changed_totals(kept, *parts)
+    else:
+        totals = reg.model_totals(change.after.read(wh.spark))
+    totals = wh.replace(totals.withColumn("silver_version", F.lit(change.after.version)), *MODEL_TOTALS)
+    return wh.replace(reg.performance_of(totals), *MAKE_PERFORMANCE)
 
 
 def quarantine_superseded(wh: Warehouse, bronze: DataFrame) -> DataFrame:

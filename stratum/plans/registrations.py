@@ -7,6 +7,8 @@ the only place that knows those positions and the column names built on them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -275,10 +277,10 @@ def silver(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return keep_latest(typed, silver_key(), LATEST_FIRST).select(*SILVER_COLUMNS)
 
 
-def _folded(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stored rows whose key no new row has, those whose key one has, and the winning row of each key in the new rows."""
+def _folded(stored: DataFrame, typed: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored rows whose key no new row has, those whose key one has, and the winning row of each key in the new ``typed`` rows."""
     key = "__merge_key"
-    fresh = typed_rows(new_bronze, ctx).withColumn(key, silver_key())
+    fresh = typed.withColumn(key, silver_key())
     old = stored.select(
         *[c for c in SILVER_COLUMNS if c != "silver_created_at"],
         ctx.now_col().alias("silver_created_at"),
@@ -304,7 +306,12 @@ def merge_silver(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) -> D
     are few, leaving the stored table unshuffled), and only the touched keys
     are ranked again together with the new rows.
     """
-    untouched, _, ranked = _folded(stored, new_bronze, ctx)
+    return merge_typed(stored, typed_rows(new_bronze, ctx), ctx)
+
+
+def merge_typed(stored: DataFrame, typed: DataFrame, ctx: RunContext) -> DataFrame:
+    """``merge_silver`` for new rows that ``typed_rows`` has read."""
+    untouched, _, ranked = _folded(stored, typed, ctx)
     return untouched.unionByName(ranked)
 
 
@@ -315,7 +322,7 @@ def silver_changes(stored: DataFrame, new_bronze: DataFrame, ctx: RunContext) ->
     for an insert.  A vehicle whose row is replaced by one of equal business values gives no row.  Stored rows
     of other vehicles are neither ranked nor compared.
     """
-    _, contested, ranked = _folded(stored, new_bronze, ctx)
+    _, contested, ranked = _folded(stored, typed_rows(new_bronze, ctx), ctx)
     business = [name for name, _, _ in FIELDS]
     before = contested.select(silver_key().alias("__key"), F.struct(*business).alias("before"))
     after = ranked.select(silver_key().alias("vehicle_key"), *business)
@@ -509,3 +516,35 @@ def make_performance(fact_rows: DataFrame, make_model: DataFrame) -> DataFrame:
     """Registrations, averages and market share per make, straight from the fact."""
     per_make = _per_member(fact_rows, [(make_model, "make_model_key")]).groupBy("make").agg(*total_measures(AVERAGED))
     return with_share(per_make, "total_ev_registrations", "market_share_pct")
+
+
+# Additive totals of vehicles: a column for each, so that totals of old rows can be taken back.
+TOTALS = ["vehicles", "n", *(f"{c}_{part}" for c, _ in AVERAGED for part in ("sum", "n"))]
+
+
+def model_totals(silver_rows: DataFrame) -> DataFrame:
+    """Per make, model and year: its vehicles, and of those that are facts their number, sums and non-NULL counts."""
+    fact_row = reduce(Column.__and__, (F.col(c).isNotNull() for c in FACT_REQUIRED))
+    measures = []
+    for c, _ in AVERAGED:
+        value = F.when(fact_row, F.col(c))
+        measures += [F.coalesce(F.sum(value.cast("decimal(21,2)")), F.lit(0)).cast("decimal(31,2)").alias(f"{c}_sum"), F.count(value).alias(f"{c}_n")]
+    known = silver_rows.dropna(subset=MAKE_MODEL_COLUMNS)
+    return known.groupBy(*MAKE_MODEL_COLUMNS).agg(F.count("*").alias("vehicles"), F.count_if(fact_row).alias("n"), *measures)
+
+
+def changed_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``totals`` after the vehicles ``before`` have become those ``after``: differences are added, no other vehicle is read."""
+    kinds = {f.name: f.dataType for f in totals.schema.fields}
+    taken = model_totals(before).select(*MAKE_MODEL_COLUMNS, *((-F.col(c)).alias(c) for c in TOTALS))
+    every = totals.select(*MAKE_MODEL_COLUMNS, *TOTALS).union(taken).union(model_totals(after))
+    summed = every.groupBy(*MAKE_MODEL_COLUMNS).agg(*(F.sum(c).cast(kinds[c]).alias(c) for c in TOTALS))
+    return summed.where("vehicles > 0")
+
+
+def performance_of(totals: DataFrame) -> DataFrame:
+    """Make performance from ``model_totals``; equal to ``make_performance`` of the same vehicles."""
+    keyed = totals.withColumn("make_model_key", surrogate_key(MAKE_MODEL_COLUMNS))
+    facts = keyed.groupBy("make_model_key").agg(*(F.sum(c).alias(c) for c in TOTALS if c != "vehicles")).where("n > 0")
+    per_make = star_join(facts, [(keyed.select("make_model_key", "make"), "make_model_key")]).groupBy("make").agg(*total_measures(AVERAGED))
+    return with_share(per_make, "total_ev_registrations", "market_share_pct")

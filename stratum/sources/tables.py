@@ -3,6 +3,8 @@
 * ``replace`` writes a new version folder and then points the catalog table at
   it, so a job may rebuild a table from that table's own current contents;
   readers never see a half-written folder.
+* ``replace_parts`` stores a table in folders by a hash of its key.  A merge then
+  writes only the folders whose keys it touches.
 * ``append_batch`` appends one batch as a partition (for example one run or
   one ingested file set).  The partition is staged and moved to its folder in
   one step when the job commits, so a batch whose folder exists is complete, and
@@ -14,11 +16,14 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -27,6 +32,36 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+PART = "part"
+
+
+@dataclass(frozen=True)
+class Parts:
+    """One version of a table stored by key: its schema, the number of parts, and the folder of each part that has rows."""
+
+    version: str
+    schema: T.StructType
+    count: int
+    folders: dict[int, str]
+
+    def of(self, key: Column) -> Column:
+        """The part in which a key's rows lie.  Spark deals rows out by the same hash, so a task writes few parts."""
+        return F.pmod(F.hash(key), F.lit(self.count))
+
+    def read(self, spark: SparkSession, only: set[int] | None = None) -> DataFrame:
+        """The rows of all parts, or of some; other folders aren't even listed."""
+        folders = [f for part, f in sorted(self.folders.items()) if only is None or part in only]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
+
 class Warehouse:
     """Tables under ``root``; layer ``x`` is the catalog database ``{prefix}x``."""
 
@@ -53,19 +88,17 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{self.root}/{layer}/_catalog'")
             self._dbs.add(db)
 
-    def _register(self, layer: str, name: str, location: str, schema: T.StructType | None = None) -> None:
-        """Point the catalog table at ``location``; with a known schema no files are read to infer it."""
+    def _register(self, layer: str, name: str, location: str, schema: T.StructType) -> None:
+        """Point the catalog table at ``location``; one of the same columns is switched in place and never missing."""
         self._ensure_database(layer)
         q = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        columns = ""
-        if schema is not None:
-            columns = " (" + ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
-        try:
-            self.spark.sql(f"CREATE TABLE {q}{columns} USING parquet LOCATION '{location}'")
-        except AnalysisException:
-            # Nothing written yet (only empty batches): the table is registered once it holds data.
-            pass
+        if self.spark.catalog.tableExists(q):
+            shape = lambda s: [(f.name.lower(), f.dataType.simpleString()) for f in s.fields]
+            if shape(self.spark.table(q).schema) == shape(schema):
+                self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
+                return
+            self.spark.sql(f"DROP TABLE {q}")
+        self.spark.sql(f"CREATE TABLE {q} ({_columns(schema)}) USING parquet LOCATION '{location}'")
 
     # ------------------------------------------------------------ files
 
@@ -95,14 +128,63 @@ class Warehouse:
 
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Store ``df`` as the new version of the table and return the stored table."""
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        location = f"{self.folder(layer, name)}/{version}"
+        location = f"{self.folder(layer, name)}/v={_new_version()}"
         df.write.mode("errorifexists").parquet(location)
         # Parquet stores every column as nullable; reading with that schema skips inferring it from the files.
         schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
         self._register(layer, name, location, schema)
         return self.spark.read.schema(schema).parquet(location)
 
+    def parts(self, layer: str, name: str) -> Parts | None:
+        """The current version of a table stored by key, or None if the table isn't stored so."""
+        fs, hpath = self._fs(self.folder(layer, name))
+        lists = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        newest = max((n for n in lists if n.startswith("list=")), default=None)
+        if newest is None:
+            return None
+        said = json.loads(self.spark.read.text(f"{self.folder(layer, name)}/{newest}").first()[0])
+        return Parts(newest, T.StructType.fromJson(said["schema"]), said["count"], {int(k): v for k, v in said["folders"].items()})
+
+    def replace_parts(self, df: DataFrame, layer: str, name: str, key: Column, count: int = 16, only: set[int] | None = None) -> Parts:
+        """Store ``df`` by a hash of ``key`` in ``count`` folders and return the table's new version.
+
+        With ``only``, ``df`` holds the rows of these parts, whose folders alone are replaced; the others stay as they are.
+        The number of parts is fixed when a table is first stored.  A version is a small file that lists the folders, and is
+        there at once, after all of its rows.
+        """
+        old = self.parts(layer, name) if only is not None else None
+        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+        root, version = self.folder(layer, name), _new_version()
+        new = Parts(f"list={version}", schema, old.count if old else count, {})
+        df.withColumn(PART, new.of(key)).write.mode("errorifexists").partitionBy(PART).parquet(f"{root}/d={version}")
+        written = {int(part): f"{root}/d={version}/{folder}" for part, folder in self._batch_folders(layer, f"{name}/d={version}", PART).items()}
+        new.folders.update({k: v for k, v in (old.folders if old else {}).items() if k not in only} | written)
+        fs, draft = self._fs(f"{root}/.{version}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps({"schema": schema.jsonValue(), "count": new.count, "folders": new.folders}), "utf-8"))
+        out.close()
+        fs.rename(draft, self._fs(f"{root}/{new.version}")[1])
+        self._register_parts(layer, name, new, old)
+        return new
+
+    def _register_parts(self, layer: str, name: str, new: Parts, old: Parts | None) -> None:
+        """Point the catalog table's partitions at the folders that changed."""
+        self._ensure_database(layer)
+        q = self.qualified(layer, name)
+        if old is None or not self.spark.catalog.tableExists(q):
+            self.spark.sql(f"DROP TABLE IF EXISTS {q}")
+            columns = _columns(T.StructType([*new.schema.fields, T.StructField(PART, T.IntegerType())]))
+            self.spark.sql(f"CREATE TABLE {q} ({columns}) USING parquet PARTITIONED BY ({PART}) LOCATION '{self.folder(layer, name)}'")
+            old = None
+        known = old.folders if old else {}
+        for part in known.keys() - new.folders.keys():
+            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS PARTITION ({PART} = {part})")
+        for part in (p for p in known.keys() & new.folders.keys() if known[p] != new.folders[p]):
+            self.spark.sql(f"ALTER TABLE {q} PARTITION ({PART} = {part}) SET LOCATION '{new.folders[part]}'")
+        added = " ".join(f"PARTITION ({PART} = {p}) LOCATION '{new.folders[p]}'" for p in sorted(new.folders.keys() - known.keys()))
+        if added:
+            self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS {added}")
+
     def _batch_folders(self, layer: str, name: str, batch_column: str) -> dict[str, str]:
         """Committed batch values of an appended table and their folder names (a listing, no data read)."""
         fs, hpath = self._fs(self.folder(layer, name))
@@ -146,8 +228,7 @@ class Warehouse:
         self._ensure_database(layer)
         q = self.qualified(layer, name)
         if not self.spark.catalog.tableExists(q):
-            columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {q} ({columns}) USING parquet PARTITIONED BY ({_quote(batch_column)}) LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {q} ({_columns(schema)}) USING parquet PARTITIONED BY ({_quote(batch_column)}) LOCATION '{location}'")
             self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
         elif self.has_batch(layer, name, batch_column, batch_value):
             value = str(batch_value).replace("'", "\\'")
@@ -155,15 +236,18 @@ class Warehouse:
 
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table holds a committed version or any appended batch."""
-        if self._latest_version(layer, name) is not None:
+        if self._latest_version(layer, name) is not None or self.parts(layer, name) is not None:
             return True
         fs, hpath = self._fs(self.folder(layer, name))
         if not fs.exists(hpath):
             return False
-        return any(not s.getPath().getName().startswith(("_", ".", "v=")) for s in fs.listStatus(hpath))
+        return any(not s.getPath().getName().startswith(("_", ".", "v=", "d=")) for s in fs.listStatus(hpath))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The current contents of a table (replaced or appended), without needing the catalog."""
+        """The current contents of a table (stored by key, replaced or appended), without needing the catalog."""
+        parts = self.parts(layer, name)
+        if parts is not None:
+            return parts.read(self.spark)
         latest = self._latest_version(layer, name)
         if latest is not None:
             return self.spark.read.parquet(latest)

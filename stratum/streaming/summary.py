@@ -2,13 +2,14 @@
 
 Each micro-batch of Bronze rows is folded into the stored Silver table by
 vehicle key (so a restatement or a late row counts once, in its winning
-version), the fact and make/model dimension are derived from that Silver, and
-the make performance table is replaced.  A heartbeat row keyed by the batch id
-is then written; a batch replayed after a restart merges the same rows again,
-which changes nothing, and finds its heartbeat partition committed.
+version).  What changed there is added to stored totals, from which the make
+performance table is replaced; vehicles in other parts of Silver are not read.
+The batch's period and a heartbeat row, keyed by the batch id, are then written.
+A batch replayed after a restart merges the same rows again, which changes
+nothing, and finds its heartbeat partition committed.
 
-Market share is a window over all makes, which streaming aggregation cannot
-express, so the summary is recomputed inside ``foreachBatch``.
+Market share needs the total over all makes, which streaming aggregation cannot
+express, so the summary is made inside ``foreachBatch``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.context import RunContext
+from stratum.operators.reporting import with_position
 from stratum.plans import pipeline
 from stratum.plans import registrations as reg
 from stratum.sources.tables import Warehouse
@@ -34,14 +36,11 @@ def summary_batch(wh: Warehouse, rows: DataFrame, batch_id: int, clock: datetime
     ctx = RunContext(now=now, run_id=f"summary-batch-{batch_id}")
     rows = rows.select(*reg.BRONZE_ROW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if wh.exists(*pipeline.SILVER):
-            silver = wh.replace(reg.merge_silver(wh.read(*pipeline.SILVER), rows, ctx), *pipeline.SILVER)
-        else:
-            silver = wh.replace(reg.silver(rows, ctx), *pipeline.SILVER)
+        pipeline.update_make_performance(wh, pipeline.fold_into_silver(wh, rows, ctx))
+        period = rows.agg(F.min("ingestion_timestamp").alias("first_ingestion"), F.max("ingestion_timestamp").alias("last_ingestion"), F.count("*").alias("row_count"))
+        wh.append_batch(period.withColumn("batch", F.lit(f"{batch_id:012d}")), *pipeline.SUMMARY_BATCHES, "batch", f"{batch_id:012d}")
     finally:
         rows.unpersist()
-    perf = reg.make_performance(reg.fact(silver, ctx), reg.dim_make_model(silver, ctx))
-    wh.replace(perf, *pipeline.MAKE_PERFORMANCE)
     beat = wh.spark.range(1).select(
         F.lit(f"{TASK_NAME}-batch-{batch_id}").alias("task_run_id"),
         F.lit(TASK_NAME).alias("task_name"),
@@ -73,3 +72,12 @@ def start_summary_stream(
 
 def heartbeats(wh: Warehouse) -> DataFrame:
     return wh.read(*pipeline.HEARTBEATS).drop("batch")
+
+
+def heartbeat_periods(wh: Warehouse) -> DataFrame:
+    """The stream's heartbeats, newest first, each with the month in which its batch was ingested."""
+    beats = wh.read(*pipeline.HEARTBEATS).where(F.col("task_name") == TASK_NAME)
+    month = F.trunc("first_ingestion", "month").alias("batch_month")
+    periods = wh.read(*pipeline.SUMMARY_BATCHES).select("batch", month)
+    found = with_position(beats.join(periods, "batch"), [F.col("task_timestamp").desc(), F.col("batch").desc()])
+    return found.select("position", "batch_month", "task_run_id", "task_name", "task_timestamp", "task_status", "task_notes")

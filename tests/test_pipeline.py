@@ -2,6 +2,8 @@
 
 import json
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -156,6 +158,41 @@ def test_summary_batches_of_incomplete_rows_huge_numbers_and_replays(spark, scra
     assert len(want) == 2
 
 
+def test_a_merge_rewrites_only_the_parts_of_its_vehicles(spark, data_root, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "parts_")
+    bronze, ctx = _tables(spark, data_root, "ev_bronze_rows"), RunContext(NOW, "parts")
+    pipeline.rebuild_silver(wh, bronze, ctx)
+    raw = [json.dumps([None] * 8 + ["V", "c", "t", "CA", "9", "2020", "M", "m", "e", "y", "1", "1", "1", "made-up vehicle"])]
+    schema = "raw_row string, row_index bigint, source_file_name string, ingestion_timestamp timestamp_ntz, load_id string"
+    new = spark.createDataFrame([(r, 0, "f", datetime(2025, 1, 7), "l") for r in raw], schema)
+    change = pipeline.fold_into_silver(wh, new, ctx)
+    moved = {k for k in change.after.folders if change.after.folders[k] != change.before.folders.get(k)}
+    assert moved == change.touched and len(moved) == 1 < len(change.after.folders)
+    want = _sorted(reg.silver(bronze.select(*new.columns).union(new), ctx))
+    assert _sorted(wh.read(*pipeline.SILVER)) == want
+    assert _sorted(spark.table(wh.qualified(*pipeline.SILVER)).drop("part")) == want
+
+
+def test_a_replaced_table_is_never_missing(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "switch_")
+    wh.replace(spark.range(0), "gold", "numbers")
+    name, seen, done = wh.qualified("gold", "numbers"), [], threading.Event()
+
+    def look():
+        while not done.is_set():
+            seen.append(spark.table(name).count())
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(look)
+        for k in range(1, 11):
+            wh.replace(spark.range(k), "gold", "numbers")
+        done.set()
+        reader.result()
+    assert spark.table(name).count() == 10 and seen == sorted(seen)
+    wh.replace(spark.range(3).selectExpr("id AS other"), "gold", "numbers")
+    assert spark.table(name).columns == ["other"]
+
+
 def test_a_fixed_file_names_the_current_snapshot(spark, scratch):
     from stratum.sources.tables import export_snapshot, read_snapshot
 
@@ -191,9 +228,9 @@ def test_refresh_stopped_after_any_write_loses_and_repeats_nothing(spark, scratc
     pipeline.run_full_refresh(wh, _documents(spark, "a"), RunContext(NOW, "first"))
     stop_after = getattr(pipeline, table)
     with monkeypatch.context() as patch:
-        for name in ("append_batch", "replace"):
-            def write(self, df, layer, table_name, *rest, original=getattr(Warehouse, name)):
-                written = original(self, df, layer, table_name, *rest)
+        for name in ("append_batch", "replace", "replace_parts"):
+            def write(self, df, layer, table_name, *rest, original=getattr(Warehouse, name), **more):
+                written = original(self, df, layer, table_name, *rest, **more)
                 if (layer, table_name) == stop_after:
                     raise RuntimeError("stopped")
                 return written
