@@ -18,14 +18,15 @@ from pyspark.sql.window import Window
 from stratum.context import checkpoint_dir
 from stratum.llm import arrays
 from stratum.llm.links import components
+from stratum.llm.marks import marked, marks_of
 from stratum.llm.perplexity import stored
 
 _BYTE = np.arange(256)
 #: Bytes that end a piece of text: . , ; : ! ? and 0x0A to 0x0D.
 BORDER = np.isin(_BYTE, [*b".,;:!?"]) | ((_BYTE >= 10) & (_BYTE <= 13))
 WORD = ~BORDER & (_BYTE != 32) & (_BYTE != 9)
-#: Longest phrase in words, and the binary logarithm of the bits that mark frequent sequences.
-ORDER, BITS = 4, 27
+#: Longest phrase in words.
+ORDER = 4
 
 
 class Sequences:
@@ -73,24 +74,6 @@ class Sequences:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(out[keep])))
 
 
-def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bit of each key is set."""
-    place = keys >> np.uint64(64 - BITS)
-    return ((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
-
-
-def marks_of(keys: DataFrame) -> np.ndarray:
-    """A table of 2^27 bits, 16 MB whatever the number of ``keys``, with the bit of each one set.
-
-    Keys may share a bit, so a sequence that isn't frequent can pass; that costs rows and changes no result.
-    """
-    place = F.shiftrightunsigned("key", 64 - BITS)
-    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 37) & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << (BITS - 6), np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
-
-
 def over_texts(docs: DataFrame, work, schema: str) -> DataFrame:
     """What ``work`` makes of the texts and their groups, piece by piece: a list of Arrow columns each."""
 

@@ -15,6 +15,7 @@ from stratum.context import checkpoint_dir
 from stratum.llm import arrays
 from stratum.llm.automaton import DISCOUNT, Automaton, find
 from stratum.llm.folds import in_fold
+from stratum.llm.marks import marked, marks_of
 from stratum.llm.warc import new_folder
 
 END = int(arrays.stream(1, 9)[0])
@@ -98,10 +99,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: float = 2e-7, share: float = 1e-6) -> tuple[Automaton, DataFrame, int]:
-    """The automaton, the table of all words and n-grams, and the number of tokens in ``docs``.
+def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: float = 2e-7, share: float = 1e-6, least: int = 2) -> tuple[Automaton, DataFrame, int, np.ndarray]:
+    """The automaton, the table of words and n-grams, the number of tokens in ``docs``, and the marks of the table's n-grams.
 
-    Every n-gram of up to ``order`` words counts, however rare.  The table has a row for each: key, single (for words, the
+    Every word counts, and every n-gram of up to ``order`` words that occurs ``least`` times, however large the corpus.  What
+    rarer ones make up of their context's occurrences goes to the backoff weight, so chances still add up to 1.  The table has a row for each: key, single (for words, the
     log10 of the count + 1) and path, what each occurrence adds to the log10 probability of a text.  An n-gram adds its own
     probability in place of the one by its suffix, and its backoff weight for the word that follows.
 
@@ -116,9 +118,12 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
     level, levels = counts.select("key", none.alias("context"), none.alias("suffix"), "n", single.alias("single"), (single - unit).alias("log"), single.alias("gain")), []
     for length in range(2, order + 1):
         lower = level.select(F.col("key").alias("suffix"), F.col("log").alias("lower"))
-        seen = stored(tallied(docs, text_col, length).join(lower, "suffix"))
-        left, unseen = DISCOUNT * F.count("*") / F.sum("n"), 1 - F.sum(F.pow(F.lit(10.0), "lower"))
-        after = seen.groupBy("context").agg(F.sum("n").alias("times"), (F.log10(left) - F.log10(F.greatest(unseen, F.lit(1e-9)))).alias("weight")).checkpoint()
+        seen = stored(tallied(docs, text_col, length).where(F.col("n") >= least).join(lower, "suffix"))
+        # A context is followed by a token each time, if only by the end; so its own count is that of all that follow.
+        times = level.select(F.col("key").alias("context"), F.col("n").alias("times"))
+        kept = seen.groupBy("context").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), (1 - F.sum(F.pow(F.lit(10.0), "lower"))).alias("unseen"))
+        left = (F.col("times") - F.col("n") + DISCOUNT * F.col("kinds")) / F.col("times")
+        after = kept.join(times, "context").select("context", "times", (F.log10(left) - F.log10(F.greatest("unseen", F.lit(1e-9)))).alias("weight")).checkpoint()
         levels.append(level.join(after.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"]))
         log = F.log10((F.col("n") - DISCOUNT) / F.col("times"))
         level = seen.join(after, "context").select(
@@ -129,21 +134,21 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
     least = [word_share * total, *[max(word_share, share) * total] * (order - 1)]
     frequent = [table.where(F.col("n") >= n).drop("n", "gain").toArrow() for table, n in zip(levels, least)]
     table = reduce(DataFrame.union, (x.select("key", "single", (F.col("gain") + F.col("weight")).alias("path")) for x in levels))
-    return Automaton.of(frequent, unit, END), table, total
+    return Automaton.of(frequent, unit, END), table, total, marks_of(reduce(DataFrame.union, (x.select("key") for x in levels[1:]), table.select("key").limit(0)))
 
 
-def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_tokens, n_known (those that the training texts hold), train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability by single words with add-one smoothing, ``score`` that by all n-grams.
     NULL and empty texts have one token, the end.  Words and n-grams too rare for the automaton are joined to the table;
-    the others, which include all hot ones, never enter a shuffle.
+    the others, which include all hot ones, never enter a shuffle, nor do most that the table doesn't have.
     """
-    automaton, table, total = model
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    automaton, table, total, marks = model
+    shared = docs.sparkSession.sparkContext.broadcast((automaton, marks))
 
     def work(data, offsets):
-        a = shared.value
+        a, known_grams = shared.value
         words, firsts = tokens(data, offsets)
         number = find(a.words, words)
         known = number >= 0
@@ -151,7 +156,7 @@ def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int], id_col: str
         path = a.walk(number) - np.where(known, 0, a.unit)
         ends, rare = [np.flatnonzero(~known)], [words[~known]]
         for at, (key, _, _) in grams(words, a.order):
-            missing = find(a.grams, key) < 0
+            missing = (find(a.grams, key) < 0) & marked(known_grams, key)
             ends.append(at[missing])
             rare.append(key[missing])
         ends, rare = np.concatenate(ends), np.concatenate(rare)

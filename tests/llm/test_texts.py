@@ -138,6 +138,38 @@ def test_rare_word_sequences_count_like_frequent_ones(spark, order):
             assert other[k].score == pytest.approx(whole[k].score)
 
 
+@pytest.mark.parametrize("order, least", [(2, 2), (3, 2), (3, 3)])
+def test_model_scores_equal_a_plain_backoff_model(spark, order, least):
+    texts = [*ODD, *(prose(k % 7, 12) for k in range(20)), *["the cat sat on the mat", "the cat sat", "on the cat sat a rat"] * 2]
+    docs = documents(spark, texts)
+    counts, total = Counter(), 0
+    for k, text in enumerate(texts):
+        if k % 5:
+            own = [*words(text), None]
+            total += len(own)
+            for size in range(1, order + 1):
+                counts.update(tuple(own[i : i + size]) for i in range(len(own) - size + 1))
+    vocabulary = [key[0] for key in counts if len(key) == 1]
+
+    def chance(context, word):
+        if not context:
+            return (counts[(word,)] + 1) / (total + len(vocabulary) + 1)
+        kept = {w: counts[(*context, w)] for w in vocabulary if counts[(*context, w)] >= least}
+        if word in kept:
+            return (kept[word] - automaton.DISCOUNT) / counts[context]
+        shorter = chance(context[1:], word)
+        if not kept or len(context) > 1 and counts[context] < least:
+            return shorter
+        left = (counts[context] - sum(kept.values()) + automaton.DISCOUNT * len(kept)) / counts[context]
+        return shorter * left / (1 - sum(chance(context[1:], w) for w in kept))
+
+    model = perplexity.fit(docs.where("doc_id % 5 > 0"), order=order, word_share=0.01, share=0.02, least=least)
+    for r in perplexity.scores(docs, model).collect():
+        own = [*words(texts[r.doc_id]), None]
+        expected = sum(math.log10(chance(tuple(own[max(0, i - order + 1) : i]), w)) for i, w in enumerate(own))
+        assert r.score == pytest.approx(expected, abs=1e-6)
+
+
 def test_sequence_keys_are_those_of_spark(spark):
     pairs = [(1, 2), (-5, 7), (2**62, -(2**63)), (0, 0)]
     keys = spark.createDataFrame(pairs, "a bigint, b bigint").selectExpr("xxhash64(a, b)").collect()
