@@ -99,7 +99,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: float = 2e-7, share: float = 1e-6, least: int = 2) -> tuple[Automaton, DataFrame, int, np.ndarray]:
+def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: float = 2e-7, share: float = 2e-7, least: int = 2) -> tuple[Automaton, DataFrame, int, np.ndarray]:
     """The automaton, the table of words and n-grams, the number of tokens in ``docs``, and the marks of the table's n-grams.
 
     Every word counts, and every n-gram of up to ``order`` words that occurs ``least`` times, however large the corpus.  What
