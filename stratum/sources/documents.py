@@ -234,12 +234,28 @@ def _split_files_function():
     return split_files
 
 
+def _plain_documents(text: str) -> Column:
+    """The documents of a file's text, if they can be told apart without parsing it: one in all, or one on each line; else NULL.
+
+    In JSON a ``{`` follows a ``}`` or begins a line at the margin only where a document begins, or in a string or loose
+    layout; such files, and text that doesn't begin and end like an object, are for the splitter to decide.
+    """
+    whole = F.col(text)
+    single = whole.rlike(r"^\s*\{") & whole.rlike(r"\}\s*$") & ~whole.rlike(r"\}\s*\{|\n\{")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    each_line = F.forall(lines, lambda line: line.startswith("{") & line.rlike(r"\}\s*$") & ~line.rlike(r"\}\s*\{"))
+    return F.when(single, F.array(whole)).when(each_line, lines)
+
+
 def read_landed_files(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:
     """Read a landing folder into landed-document rows; compressed files are decompressed by extension.
 
     ``layout="auto"``: a file holds one or more JSON documents, compact or
-    pretty-printed, split by ``split_documents`` (one file per task, in Arrow
-    batches).  ``layout="document"``: each file is exactly one document.
+    pretty-printed.  Spark reads files of one document and files with a document
+    on each line by itself; only what may be laid out in another way goes through
+    ``split_documents``, one file per task, in Arrow batches.  To see whether there is
+    any such file, the folder is read once when this is called.
+    ``layout="document"``: each file is exactly one document.
     ``layout="lines"``: each non-blank line is one document.  Documents are
     numbered by ``doc_line`` from 0 within their file.  File names are
     relative to ``path`` and decoded, so spaces and ``+`` are kept as they are.
@@ -264,8 +280,12 @@ def read_landed_files(spark: SparkSession, path: str, layout: str = "auto") -> D
                  F.substring_index(rel, root.replace("file:", ""), -1)).otherwise(rel)
     if layout == "auto":
         files = raw.select(rel.alias("file_name"), F.col("__mtime").cast("timestamp_ntz").alias("modified_at"), "value")
-        return files.mapInPandas(
-            _split_files_function(), "file_name string, doc_line int, modified_at timestamp_ntz, document string"
+        plain = files.select("file_name", "modified_at", F.posexplode(_plain_documents("value")).alias("doc_line", "document")).select(*DOCUMENT_COLUMNS)
+        other = files.where(_plain_documents("value").isNull())
+        if other.isEmpty():
+            return plain
+        return plain.union(
+            other.mapInPandas(_split_files_function(), "file_name string, doc_line int, modified_at timestamp_ntz, document string")
         )
     if layout == "document":
         docs = raw.select(rel.alias("file_name"), F.lit(0).alias("doc_line"), "__mtime", F.col("value").alias("document"))

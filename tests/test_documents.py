@@ -122,6 +122,23 @@ def test_read_landed_files_auto(spark, scratch):
     assert checks == {("cut+1.json.gz", 0): (False, 0), ("two docs.json", 0): (True, 1), ("two docs.json", 1): (True, 2)}
 
 
+def test_plain_exports_are_read_without_python_workers(spark, scratch):
+    one, row = json.dumps({"meta": {}, "data": [ROW]}), json.dumps(ROW)
+    # made-up exports; those of the second folder are damaged or laid out loosely on purpose
+    plain = {"compact": one, "pretty": json.dumps({"data": [ROW, {"a": {}}]}, indent=2), "lines": f"{one}\n\n{one}\r\n", "rows": f'{{"data": [\n{row},\n{row}\n]}}\n', "blank": " \n"}
+    loose = {"twice": one + one, "cut": one[:-9], "cut line": f"{one[:-9]}\n{one}", "pretty twice": f"{plain['pretty']}\n{plain['pretty']}", "objects": '{"data": [\n{"a": 1}\n]}', "text": '{"a": "} {"}', "more": one + " x"}
+    for name, files in {"plain": plain, "loose": loose | plain}.items():
+        root = os.path.join(scratch, name)
+        os.makedirs(root)
+        for file, text in files.items():
+            with open(os.path.join(root, file), "w", newline="") as f:
+                f.write(text)
+        docs = documents.read_landed_files(spark, root)
+        assert ("MapInPandas" in docs._jdf.queryExecution().toString()) == (name == "loose")
+        found = sorted((r.file_name, r.doc_line, r.document.strip()) for r in docs.collect())
+        assert found == sorted((f, k, d.strip()) for f, text in files.items() for k, d in enumerate(documents.split_documents(text)))
+
+
 def test_list_files_reads_no_content(spark, scratch):
     root = os.path.join(scratch, "listing")
     os.makedirs(os.path.join(root, "2025-01-02"))
