@@ -20,6 +20,7 @@ import json
 import time
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +37,21 @@ def _columns(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _new_version(written_at: datetime | None = None) -> str:
+    since = (written_at - EPOCH) // timedelta(microseconds=1) * 1000 if written_at else time.time_ns()
+    return f"{since:020d}-{uuid.uuid4().hex[:8]}"
+
+
+EPOCH = datetime(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class Version:
+    """A stored version of a replaced table; the current one has no ``replaced_at``.  Times are UTC."""
+
+    folder: str
+    written_at: datetime
+    replaced_at: datetime | None
 
 
 PART = "part"
@@ -70,6 +84,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = database_prefix
         self._dbs: set[str] = set()
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------ naming
 
@@ -126,15 +141,44 @@ class Warehouse:
 
     # ------------------------------------------------------------ tables
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Store ``df`` as the new version of the table and return the stored table."""
-        location = f"{self.folder(layer, name)}/v={_new_version()}"
+    def replace(self, df: DataFrame, layer: str, name: str, written_at: datetime | None = None) -> DataFrame:
+        """Store ``df`` as the new version of the table and return the stored table.
+
+        ``written_at`` is the version's time, by default the present; the latest version is the current one.
+        """
+        location = f"{self.folder(layer, name)}/v={_new_version(written_at)}"
         df.write.mode("errorifexists").parquet(location)
+        self._written.add(location)
         # Parquet stores every column as nullable; reading with that schema skips inferring it from the files.
         schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
         self._register(layer, name, location, schema)
         return self.spark.read.schema(schema).parquet(location)
 
+    def versions(self, layer: str, name: str) -> list[Version]:
+        """The complete versions of a replaced table that are stored, oldest first."""
+        fs, hpath = self._fs(self.folder(layer, name))
+        names = sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+        folders = [f"{self.folder(layer, name)}/{n}" for n in names if n.startswith("v=")]
+        folders = [f for f in folders if self._exists(f"{f}/_SUCCESS")]
+        times = [EPOCH + timedelta(microseconds=int(f.rsplit("v=", 1)[1].split("-")[0]) // 1000) for f in folders]
+        return [Version(*v) for v in zip(folders, times, [*times[1:], None])]
+
+    def expired_versions(self, layer: str, name: str, now: datetime, retention: timedelta) -> list[Version]:
+        """Versions that were replaced more than ``retention`` ago; never the current one."""
+        return [v for v in self.versions(layer, name) if v.replaced_at is not None and now - v.replaced_at > retention]
+
+    def remove_expired(self, layer: str, name: str, now: datetime, retention: timedelta) -> list[Version]:
+        """Delete the expired versions that this object has written and return them.
+
+        Those of earlier runs stay: ``expired_versions`` lists them for whoever owns the storage.
+        """
+        removed = [v for v in self.expired_versions(layer, name, now, retention) if v.folder in self._written]
+        for version in removed:
+            fs, hpath = self._fs(version.folder)
+            fs.delete(hpath, True)
+            self._written.discard(version.folder)
+        return removed
+
     def parts(self, layer: str, name: str) -> Parts | None:
         """The current version of a table stored by key, or None if the table isn't stored so."""
         fs, hpath = self._fs(self.folder(layer, name))

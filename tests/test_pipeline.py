@@ -4,7 +4,7 @@ import json
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +193,18 @@ def test_a_replaced_table_is_never_missing(spark, scratch):
     assert spark.table(name).columns == ["other"]
 
 
+def test_only_expired_versions_of_this_run_are_removed(spark, scratch):
+    root, table = os.path.join(scratch, "wh"), ("gold", "numbers")
+    earlier, wh = Warehouse(spark, root, "expired_"), Warehouse(spark, root, "expired_")
+    for day, writer in ((1, earlier), (2, wh), (3, wh), (4, wh)):
+        writer.replace(spark.range(day), *table, written_at=datetime(2025, 1, day))
+    clean = lambda do: [v.written_at.day for v in do(*table, now=datetime(2025, 1, 5), retention=timedelta(days=1))]
+    assert clean(wh.expired_versions) == [1, 2]
+    assert clean(wh.remove_expired) == [2] and clean(wh.remove_expired) == []
+    assert [v.written_at.day for v in wh.versions(*table)] == [1, 3, 4]
+    assert wh.read(*table).count() == spark.table(wh.qualified(*table)).count() == 4
+
+
 def test_a_fixed_file_names_the_current_snapshot(spark, scratch):
     from stratum.sources.tables import export_snapshot, read_snapshot
 
