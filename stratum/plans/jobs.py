@@ -569,6 +569,19 @@ def silver_upsert_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.upsert_silver(wh, ingested.rows, lay.ctx)
 
 
+def gold_upsert_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold newly landed documents into a stored star schema by vehicle; returns the fact."""
+    from stratum.plans import pipeline
+
+    lay = layers(spark, tables_dir)
+    wh = fresh_warehouse(spark, "gold_upsert_landed")
+    pipeline.build_gold(wh, pipeline.rebuild_silver(wh, lay.bronze, lay.ctx), lay.ctx)
+    rows = pipeline.ingest_documents(wh, lay.landed, lay.ctx).rows
+    if rows is None:
+        return wh.read(*pipeline.FACT)
+    return pipeline.upsert_gold(wh, pipeline.fold_into_silver(wh, rows, lay.ctx), lay.ctx).fact
+
+
 def ingest_ledger_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after two ingestions: of the documents landed by 4 January, then of all."""
     from stratum.plans import pipeline

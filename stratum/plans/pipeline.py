@@ -61,6 +61,7 @@ SUMMARY_BATCHES = ("monitoring", "summary_batches")
 
 BATCH = "ingest_batch"
 RUN = "run_id"
+FACT_KEY = "vehicle_registration_id"
 # What tells one landed document from another.
 IDENTITY = ["file_name", "doc_line", "text_hash"]
 LEDGER_SCHEMA = "file_name string, doc_line int, text_hash bigint, modified_at timestamp_ntz, valid boolean, load_id string, ingested_at timestamp_ntz, ingest_batch string"
@@ -344,17 +345,33 @@ class Gold:
 
 
 def build_gold(wh: Warehouse, silver: DataFrame, ctx: RunContext) -> Gold:
-    """Replace the three dimensions, the fact and the three aggregates.
+    """Replace the three dimensions, the fact and the three aggregates."""
+    return _gold(wh, silver, ctx, lambda: wh.replace_parts(reg.fact(silver, ctx), *FACT, FACT_KEY))
 
-    Aggregates are computed from the stored dimensions and fact, so each
-    stage starts from a short plan.
+
+def upsert_gold(wh: Warehouse, change: SilverChange, ctx: RunContext) -> Gold:
+    """Bring the stored star schema up to date after a merge into Silver.
+
+    The fact lies in the same parts as Silver, because a fact's id is its vehicle's key there.  So the facts of rewritten
+    parts are made anew and all others stay.  Dimensions and aggregates, which are far smaller, are replaced; members that
+    Silver no longer has go.  After a stop, merging the same rows again touches the same parts.
     """
-    loc, mm, et, fact = concurrently(
+    stored = wh.parts(*FACT)
+    whole = stored is None or change.before is None or stored.count != change.after.count
+    only = None if whole else change.touched
+    rows = reg.fact(change.after.read(wh.spark, only), ctx)
+    return _gold(wh, change.after.read(wh.spark), ctx, lambda: wh.replace_parts(rows, *FACT, FACT_KEY, change.after.count, only))
+
+
+def _gold(wh: Warehouse, silver: DataFrame, ctx: RunContext, store_fact: Callable[[], Parts]) -> Gold:
+    """Aggregates are computed from the stored dimensions and fact, so each stage starts from a short plan."""
+    loc, mm, et, stored = concurrently(
         lambda: wh.replace(reg.dim_location(silver, ctx), *DIM_LOCATION),
         lambda: wh.replace(reg.dim_make_model(silver, ctx), *DIM_MAKE_MODEL),
         lambda: wh.replace(reg.dim_ev_type(silver, ctx), *DIM_EV_TYPE),
-        lambda: wh.replace(reg.fact(silver, ctx), *FACT),
+        store_fact,
     )
+    fact = stored.read(wh.spark)
     asy, am, at = concurrently(
         lambda: wh.replace(reg.agg_state_year(fact, loc, mm, ctx), *AGG_STATE_YEAR),
         lambda: wh.replace(reg.agg_make(fact, mm, ctx), *AGG_MAKE),

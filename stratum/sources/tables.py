@@ -66,7 +66,7 @@ class Parts:
     count: int
     folders: dict[int, str]
 
-    def of(self, key: Column) -> Column:
+    def of(self, key: Column | str) -> Column:
         """The part in which a key's rows lie.  Spark deals rows out by the same hash, so a task writes few parts."""
         return F.pmod(F.hash(key), F.lit(self.count))
 
@@ -189,7 +189,7 @@ class Warehouse:
         said = json.loads(self.spark.read.text(f"{self.folder(layer, name)}/{newest}").first()[0])
         return Parts(newest, T.StructType.fromJson(said["schema"]), said["count"], {int(k): v for k, v in said["folders"].items()})
 
-    def replace_parts(self, df: DataFrame, layer: str, name: str, key: Column, count: int = 16, only: set[int] | None = None) -> Parts:
+    def replace_parts(self, df: DataFrame, layer: str, name: str, key: Column | str, count: int = 16, only: set[int] | None = None) -> Parts:
         """Store ``df`` by a hash of ``key`` in ``count`` folders and return the table's new version.
 
         With ``only``, ``df`` holds the rows of these parts, whose folders alone are replaced; the others stay as they are.
@@ -289,10 +289,10 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current contents of a table (stored by key, replaced or appended), without needing the catalog."""
-        parts = self.parts(layer, name)
-        if parts is not None:
+        parts, latest = self.parts(layer, name), self._latest_version(layer, name)
+        written = lambda version: version.rsplit("=", 1)[1]
+        if parts is not None and (latest is None or written(parts.version) > written(latest)):
             return parts.read(self.spark)
-        latest = self._latest_version(layer, name)
         if latest is not None:
             return self.spark.read.parquet(latest)
         return self.spark.read.parquet(self.folder(layer, name))

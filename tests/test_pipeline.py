@@ -173,6 +173,23 @@ def test_a_merge_rewrites_only_the_parts_of_its_vehicles(spark, data_root, scrat
     assert _sorted(spark.table(wh.qualified(*pipeline.SILVER)).drop("part")) == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_folding_into_gold_equals_a_rebuild(spark, data_root, scratch, folder):
+    lay = jobs.layers(spark, os.path.join(data_root, folder))
+    one, two = (Warehouse(spark, os.path.join(scratch, name), f"gold_{name}_{folder.replace('.', '_')}_") for name in ("folded", "rebuilt"))
+    pipeline.build_gold(one, pipeline.rebuild_silver(one, lay.bronze, lay.ctx), lay.ctx)
+    # The newest row of one vehicle lacks its make, so it must lose its fact.
+    known = one.read(*pipeline.FACT).orderBy("vehicle_registration_id").first()[0]
+    raw = json.dumps([None] * 8 + ["V", "c", "t", "CA", "9", "2020", None, "m", "e", "y", "1", "1", "1", known])
+    landed = lay.landed_rows.union(spark.createDataFrame([(raw, 10**6, "made-up file", NOW, "made-up load", 0)], lay.landed_rows.schema))
+    folded = pipeline.upsert_gold(one, pipeline.fold_into_silver(one, landed, lay.ctx), lay.ctx)
+    whole = pipeline.build_gold(two, reg.merge_silver(lay.silver, landed, lay.ctx), lay.ctx)
+    for table in ("fact", "dim_location", "dim_make_model", "dim_ev_type", "agg_state_year", "agg_make", "agg_type"):
+        assert _sorted(getattr(folded, table)) == _sorted(getattr(whole, table)), table
+    assert folded.fact.where(F.col("vehicle_registration_id") == known).isEmpty()
+    assert _sorted(spark.table(one.qualified(*pipeline.FACT)).drop("part")) == _sorted(whole.fact)
+
+
 def test_a_replaced_table_is_never_missing(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), "switch_")
     wh.replace(spark.range(0), "gold", "numbers")
