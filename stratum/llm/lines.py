@@ -32,7 +32,8 @@ def deduplicated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` without repeated passages, and with ``n_lines`` and ``n_removed_lines`` added.
 
     A window is ``width`` consecutive lines.  Of each window that occurs more than once in the table, the first
-    occurrence, by id and then by position, stays; all lines that later occurrences cover are removed.  Every distinct
+    occurrence, by id and then by position, stays; all lines that later occurrences cover are removed.  One that overlaps the
+    first, as in a run of four equal lines, isn't a later one.  Every distinct
     line of a removed passage survives where it stood first.  Texts of fewer lines, windows of blank lines only, empty
     texts and NULL stay as they are.  Rows equal in id and text count as one document and get the same result.
     Columns named like the two new ones give way to them.
@@ -47,8 +48,9 @@ def deduplicated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.explode(windows(lines, width)).alias("w")).select("id", "version", "w.pos", "w.a", "w.b")
     place = F.struct("id", "version", "pos")
     repeated = found.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last").checkpoint()
+    own = F.col("id").eqNullSafe(F.col("first.id"))
     later = (
-        found.join(repeated, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
+        found.join(repeated, ["a", "b"]).where(~(own & F.col("version").eqNullSafe(F.col("first.version")) & (F.col("pos") < F.col("first.pos") + width)))
         .groupBy("id", "version").agg(F.sort_array(F.collect_set("pos")).alias("covered"))
     )
 

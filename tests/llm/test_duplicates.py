@@ -71,10 +71,11 @@ def test_components_of_a_long_chain(spark):
 
 def test_repeated_lines_equal_brute_force(spark):
     passage = "\n".join(prose(k, 8) for k in range(4))
-    texts = [*ODD, f"a\n{passage}\nb", passage, f"{passage}\n{passage}", "r\nr\nr\nr\nr", "\n\n\n\n", "x\n\n\n\ny", f"c\n{passage}", "p\nq", "p\nq", None]
+    texts = [*ODD, f"a\n{passage}\nb", passage, f"{passage}\n{passage}", "r\nr\nr\nr\nr", "\n\n\n\n", "x\n\n\n\ny", f"c\n{passage}", "p\nq", "p\nq", None, "code" + "\n}" * 4, "more" + "\n)" * 6]
     docs = spark.createDataFrame([(k, t, 5, "z") for k, t in enumerate(texts)], "doc_id bigint, text string, n_lines int, pos string")
     out = {r.doc_id: r for r in lines.deduplicated_lines(docs).collect()}
-    seen = set()
+    assert out[len(texts) - 2].text == texts[-2] and out[len(texts) - 1].text == "more" + "\n)" * 3
+    seen = {}
     for k, text in enumerate(texts):
         if text is None:
             assert out[k].text is None and out[k].n_removed_lines == 0
@@ -83,8 +84,8 @@ def test_repeated_lines_equal_brute_force(spark):
         for i in range(len(parts) - 2):
             window = tuple(parts[i : i + 3])
             if any(x.strip(" ") for x in window):
-                covered |= {i, i + 1, i + 2} if window in seen else set()
-                seen.add(window)
+                first = seen.setdefault(window, (k, i))
+                covered |= {i, i + 1, i + 2} if first[0] != k or i >= first[1] + 3 else set()
         assert out[k].text == "\n".join(x for i, x in enumerate(parts) if i not in covered)
         assert (out[k].n_lines, out[k].n_removed_lines) == (len(parts), len(covered))
         assert out[k].pos == "z"
