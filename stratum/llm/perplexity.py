@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from stratum.llm.warc import new_folder
 
 END = int(arrays.stream(1, 9)[0])
 
+#: Stands for the suffix of a pair of frequent words, whose context is the number of the pair.
+NUMBERED = np.uint64(0xFFFFFFFFFFFFFFFF)
+
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z as a-z, with an end after each text's last, and each text's first token."""
@@ -56,10 +60,12 @@ def grams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarra
         yield at, np.stack((key, context, suffix))
 
 
-def tallied(docs: DataFrame, text_col: str, length: int) -> DataFrame:
+def tallied(docs: DataFrame, text_col: str, length: int, repeated: Broadcast | None = None, frequent: Broadcast | None = None) -> DataFrame:
     """How often each word (key, n) or each n-gram of ``length`` words (context, suffix, n) occurs.
 
-    Each task adds up what it has read before the shuffle, in parts of bounded size.
+    Each task adds up what it has read before the shuffle, in parts of bounded size.  N-grams with a word that isn't marked
+    in ``repeated`` are left out.  A pair of words that are both ``frequent`` is shuffled as one small number in place of
+    two hashes; ``looked_up`` turns it back.
     """
     names = ["key"] if length == 1 else ["context", "suffix"]
 
@@ -78,12 +84,22 @@ def tallied(docs: DataFrame, text_col: str, length: int) -> DataFrame:
             for first, last in arrays.pieces(offsets, 4 << 20):
                 words, _ = tokens(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 lines = words[None]
-                for _, lines in grams(words, length):
+                for at, lines in grams(words, length):
                     pass
+                if repeated is not None:
+                    again = marked(repeated.value, words)
+                    again = again[at - 1] & again[at]
+                    at, lines = at[again], lines[:, again]
+                if frequent is not None:
+                    number = find(frequent.value[0], words)
+                    before, last_word = number[at - 1], number[at]
+                    both = (before >= 0) & (last_word >= 0)
+                    lines[:2, both] = before[both] * len(frequent.value[0]) + last_word[both]
+                    lines[2, both] = NUMBERED
                 parts.append(added([(lines, np.ones(lines.shape[1], np.int64))]))
-                if sum(len(n) for _, n in parts) > 3_000_000:
+                if sum(len(n) for _, n in parts) > 1_500_000:
                     parts = [added(parts)]
-                    if len(parts[0][1]) > 2_000_000:
+                    if len(parts[0][1]) > 1_000_000:
                         yield batch_of(*parts.pop())
         if parts:
             yield batch_of(*added(parts))
@@ -92,6 +108,24 @@ def tallied(docs: DataFrame, text_col: str, length: int) -> DataFrame:
     return arrays.map_batches(docs.select(text_col), run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
+def looked_up(pairs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """``pairs`` of words as hashes: context, suffix and n, the suffix's ``lower`` if it is frequent, and whether the context is ``often`` met."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, logs = frequent.value
+        for batch in batches:
+            context, suffix, n = (column.to_numpy() for column in batch.columns)
+            numbered = suffix.view(np.uint64) == NUMBERED
+            before, last = (np.where(numbered, -1, find(words, x.view(np.uint64))) for x in (context, suffix))
+            before[numbered], last[numbered] = np.divmod(context[numbered], max(len(words), 1))
+            hashes = lambda number, x: np.where(numbered, words[number].view(np.int64), x) if len(words) else x
+            lower = pa.array(logs[last] if len(words) else np.zeros(len(n)), mask=last < 0)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes(before, context)), pa.array(hashes(last, suffix)), pa.array(n), lower, pa.array(before >= 0)], names=names)
+
+    names = ["context", "suffix", "n", "lower", "often"]
+    return arrays.map_batches(pairs, run, "context bigint, suffix bigint, n bigint, lower double, often boolean")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df``, written once to a new folder that all executors share."""
     folder = new_folder(df.sparkSession, "grams")
@@ -103,12 +137,13 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
     """The automaton, the table of words and n-grams, the number of tokens in ``docs``, and the marks of the table's n-grams.
 
     Every word counts, and every n-gram of up to ``order`` words that occurs ``least`` times, however large the corpus.  What
-    rarer ones make up of their context's occurrences goes to the backoff weight, so chances still add up to 1.  The table has a row for each: key, single (for words, the
-    log10 of the count + 1) and path, what each occurrence adds to the log10 probability of a text.  An n-gram adds its own
-    probability in place of the one by its suffix, and its backoff weight for the word that follows.
+    rarer ones make up of their context's occurrences goes to the backoff weight, so chances still add up to 1.
 
-    The automaton holds the frequent part of the same model, so that hot n-grams need no join: words that make up
+    The automaton holds the frequent part of the model, so that hot n-grams need no join: words that make up
     ``word_share`` of all tokens and longer n-grams that make up ``share``.  That bounds what the driver and the tasks hold.
+    The table has a row for each of the others: key, single (for words, the log10 of the count + 1) and path, what each
+    occurrence adds to the log10 probability of a text.  An n-gram adds its own probability in place of the one by its
+    suffix, and its backoff weight for the word that follows.
     """
     checkpoint_dir(docs.sparkSession)
     counts = tallied(docs, text_col, 1).checkpoint()
@@ -116,9 +151,20 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
     unit = math.log10(total + distinct + 1)
     single, none = F.log10(F.col("n") + 1), F.lit(None).cast("bigint")
     level, levels = counts.select("key", none.alias("context"), none.alias("suffix"), "n", single.alias("single"), (single - unit).alias("log"), single.alias("gain")), []
+    known = level.where(F.col("n") >= word_share * total).select("key", "log").toArrow()
+    by = np.argsort(known["key"].to_numpy().view(np.uint64))
+    words = docs.sparkSession.sparkContext.broadcast((known["key"].to_numpy().view(np.uint64)[by], known["log"].to_numpy()[by]))
+    # An n-gram occurs no more often than any of its words.
+    repeated = docs.sparkSession.sparkContext.broadcast(marks_of(counts.where(F.col("n") >= least)))
     for length in range(2, order + 1):
         lower = level.select(F.col("key").alias("suffix"), F.col("log").alias("lower"))
-        seen = stored(tallied(docs, text_col, length).where(F.col("n") >= least).join(lower, "suffix"))
+        seen = tallied(docs, text_col, length, repeated, words if length == 2 else None).where(F.col("n") >= least)
+        if length == 2:  # only pairs with a rare word have to be joined to their words
+            seen = stored(looked_up(seen, words))
+            rare = seen.where("lower IS NULL").drop("lower").join(lower, "suffix").select(*seen.columns).checkpoint()
+            seen = seen.where("lower IS NOT NULL").union(rare)
+        else:
+            seen = stored(seen.join(lower, "suffix").withColumn("often", F.lit(False)))
         # A context is followed by a token each time, if only by the end; so its own count is that of all that follow.
         times = level.select(F.col("key").alias("context"), F.col("n").alias("times"))
         kept = seen.groupBy("context").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), (1 - F.sum(F.pow(F.lit(10.0), "lower"))).alias("unseen"))
@@ -126,15 +172,18 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
         after = kept.join(times, "context").select("context", "times", (F.log10(left) - F.log10(F.greatest("unseen", F.lit(1e-9)))).alias("weight")).checkpoint()
         levels.append(level.join(after.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"]))
         log = F.log10((F.col("n") - DISCOUNT) / F.col("times"))
-        level = seen.join(after, "context").select(
+        often = (F.col("times") >= word_share * total) & F.lit(length == 2)
+        weighed = seen.where("often").join(F.broadcast(after.where(often)), "context").unionByName(seen.where("NOT often").join(after.where(~often), "context"))
+        level = weighed.select(
             F.xxhash64("context", "suffix").alias("key"), "context", "suffix", "n", F.lit(None).cast("double").alias("single"),
             log.alias("log"), (log - F.col("lower") - F.col("weight")).alias("gain"),
         )
     levels.append(level.withColumn("weight", F.lit(0.0)))
-    least = [word_share * total, *[max(word_share, share) * total] * (order - 1)]
-    frequent = [table.where(F.col("n") >= n).drop("n", "gain").toArrow() for table, n in zip(levels, least)]
-    table = reduce(DataFrame.union, (x.select("key", "single", (F.col("gain") + F.col("weight")).alias("path")) for x in levels))
-    return Automaton.of(frequent, unit, END), table, total, marks_of(reduce(DataFrame.union, (x.select("key") for x in levels[1:]), table.select("key").limit(0)))
+    limits = [word_share * total, *[max(word_share, share) * total] * (order - 1)]
+    frequent = [table.where(F.col("n") >= n).drop("n", "gain").toArrow() for table, n in zip(levels, limits)]
+    others = [x.where(F.col("n") < n).select("key", "single", (F.col("gain") + F.col("weight")).alias("path")) for x, n in zip(levels, limits)]
+    table = reduce(DataFrame.union, others)
+    return Automaton.of(frequent, unit, END), table, total, marks_of(reduce(DataFrame.union, (x.select("key") for x in others[1:]), table.select("key").limit(0)))
 
 
 def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
