@@ -11,28 +11,44 @@ from stratum.context import checkpoint_dir
 from stratum.llm import bpe, decontaminate, lines, neardup, quality
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text and ``own``, all other columns in one, whose names no operator can then take for its own."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("own"))
+
+
+def restored(worked: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from a result for ``aside(docs)``; ``n_chars`` is that of the text as it is now."""
+    now = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text").cast("bigint"), F.col("own")["n_chars"])}
+    return worked.select(*(now.get(c, F.col("own")[c]).alias(c) for c in docs.columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of a quality score of 0.3 or more."""
-    scored = quality.quality_scores(docs, quality.fit_on_tables(spark, sf_dir), [*docs.columns])
-    return scored.where("score >= 0.3").select(*docs.columns)
+    scored = quality.quality_scores(aside(docs), quality.fit_on_tables(spark, sf_dir), ["text", "own"])
+    return restored(scored.where("score >= 0.3"), docs)
 
 
 def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand elsewhere before; one of which nothing is left goes."""
-    left = lines.deduplicated_lines(docs).where("n_removed_lines = 0 OR trim(text) != ''")
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return restored(lines.deduplicated_lines(aside(docs)).where("n_removed_lines = 0 OR trim(text) != ''"), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates on five-word shingles."""
+    """One document of each group of near-duplicates on five-word shingles, and one row of those equal in id and text.
+
+    Rows without an id all stay, as nothing names them.
+    """
     gone = neardup.near_duplicates(docs, width=5).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    left = docs.join(gone, "doc_id", "left_anti")
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def documents_without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that benchmark items hold too."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.withColumn("text", decontaminate.without_hits()).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    found = decontaminate.contamination(aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return restored(found.withColumn("text", decontaminate.without_hits()), docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
