@@ -81,7 +81,7 @@ def tallied(docs: DataFrame, text_col: str, length: int, repeated: Broadcast | N
         parts = []
         for batch in batches:
             data, offsets = arrays.flat(batch.column(0))
-            for first, last in arrays.pieces(offsets, 4 << 20):
+            for first, last in arrays.pieces(offsets, 1 << 20):
                 words, _ = tokens(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 lines = words[None]
                 for at, lines in grams(words, length):
@@ -97,9 +97,9 @@ def tallied(docs: DataFrame, text_col: str, length: int, repeated: Broadcast | N
                     lines[:2, both] = before[both] * len(frequent.value[0]) + last_word[both]
                     lines[2, both] = NUMBERED
                 parts.append(added([(lines, np.ones(lines.shape[1], np.int64))]))
-                if sum(len(n) for _, n in parts) > 1_500_000:
+                if sum(len(n) for _, n in parts) > 1_000_000:
                     parts = [added(parts)]
-                    if len(parts[0][1]) > 1_000_000:
+                    if len(parts[0][1]) > 500_000:
                         yield batch_of(*parts.pop())
         if parts:
             yield batch_of(*added(parts))
@@ -157,7 +157,8 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
     # An n-gram occurs no more often than any of its words.
     repeated = docs.sparkSession.sparkContext.broadcast(marks_of(counts.where(F.col("n") >= least)))
     for length in range(2, order + 1):
-        lower = level.select(F.col("key").alias("suffix"), F.col("log").alias("lower"))
+        again = level.where(F.col("n") >= least)  # others are in no longer n-gram that counts
+        lower = again.select(F.col("key").alias("suffix"), F.col("log").alias("lower"))
         seen = tallied(docs, text_col, length, repeated, words if length == 2 else None).where(F.col("n") >= least)
         if length == 2:  # only pairs with a rare word have to be joined to their words
             seen = stored(looked_up(seen, words))
@@ -166,11 +167,12 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
         else:
             seen = stored(seen.join(lower, "suffix").withColumn("often", F.lit(False)))
         # A context is followed by a token each time, if only by the end; so its own count is that of all that follow.
-        times = level.select(F.col("key").alias("context"), F.col("n").alias("times"))
+        times = again.select(F.col("key").alias("context"), F.col("n").alias("times"))
         kept = seen.groupBy("context").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), (1 - F.sum(F.pow(F.lit(10.0), "lower"))).alias("unseen"))
         left = (F.col("times") - F.col("n") + DISCOUNT * F.col("kinds")) / F.col("times")
         after = kept.join(times, "context").select("context", "times", (F.log10(left) - F.log10(F.greatest("unseen", F.lit(1e-9)))).alias("weight")).checkpoint()
-        levels.append(level.join(after.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"]))
+        weights = again.join(after.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"])
+        levels.append(stored(weights.unionByName(level.where(F.col("n") < least).withColumn("weight", F.lit(0.0)))))
         log = F.log10((F.col("n") - DISCOUNT) / F.col("times"))
         often = (F.col("times") >= word_share * total) & F.lit(length == 2)
         weighed = seen.where("often").join(F.broadcast(after.where(often)), "context").unionByName(seen.where("NOT often").join(after.where(~often), "context"))
@@ -205,7 +207,8 @@ def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int, np.ndarray],
         path = a.walk(number) - np.where(known, 0, a.unit)
         ends, rare = [np.flatnonzero(~known)], [words[~known]]
         for at, (key, _, _) in grams(words, a.order):
-            missing = (find(a.grams, key) < 0) & marked(known_grams, key)
+            missing = np.flatnonzero(marked(known_grams, key))
+            missing = missing[find(a.grams, key[missing]) < 0]
             ends.append(at[missing])
             rare.append(key[missing])
         ends, rare = np.concatenate(ends), np.concatenate(rare)
