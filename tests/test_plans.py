@@ -64,3 +64,10 @@ def test_superseded_rows_pre_aggregate_copies(spark, data_root):
     p = plan(reg.superseded_rows(bronze(spark, data_root)))
     assert "partial_count" in p and "partial_max" in p
     assert "Window" not in p
+
+
+def test_superseded_rows_are_not_grouped_by_their_text(spark, data_root):
+    p = plan(reg.superseded_rows(bronze(spark, data_root)))
+    # All rows but exact copies of a kept one.
+    grouped = [line for line in p[p.index("Union") : p.index("Generate explode")].splitlines() if "Aggregate(" in line]
+    assert grouped and not any("raw_row#" in line for line in grouped)
