@@ -1,11 +1,12 @@
 """Keeping make performance current while registration rows stream in.
 
-Each micro-batch of Bronze rows is folded into the stored Silver table by
-vehicle key (so a restatement or a late row counts once, in its winning
-version).  What changed there is added to stored totals, from which the make
-performance table is replaced; vehicles in other parts of Silver are not read.
+Of each micro-batch of Bronze rows, the vehicles that it adds or changes are
+stored by vehicle key (so a restatement or a late row counts once, in its winning
+version).  What changed is added to stored totals, from which the make performance
+table is replaced; no other vehicle is shuffled or written again.  Silver takes in
+the stored vehicles when it is next merged, or by ``pipeline.store_vehicles``.
 The batch's period and a heartbeat row, keyed by the batch id, are then written.
-A batch replayed after a restart merges the same rows again, which changes
+A batch replayed after a restart meets the same rows again, which changes
 nothing, and finds its heartbeat partition committed.
 
 Market share needs the total over all makes, which streaming aggregation cannot
@@ -31,12 +32,12 @@ TASK_NAME = "TASK_EV_MAKE_PERFORMANCE"
 
 
 def summary_batch(wh: Warehouse, rows: DataFrame, batch_id: int, clock: datetime | None = None) -> None:
-    """Fold one micro-batch of Bronze rows into Silver, then replace make performance and log a heartbeat."""
+    """Bring make performance up to date with one micro-batch of Bronze rows and log a heartbeat."""
     now = clock or datetime.now(timezone.utc).replace(tzinfo=None)
     ctx = RunContext(now=now, run_id=f"summary-batch-{batch_id}")
     rows = rows.select(*reg.BRONZE_ROW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pipeline.update_make_performance(wh, pipeline.fold_into_silver(wh, rows, ctx))
+        pipeline.update_make_performance(wh, rows, ctx)
         period = rows.agg(F.min("ingestion_timestamp").alias("first_ingestion"), F.max("ingestion_timestamp").alias("last_ingestion"), F.count("*").alias("row_count"))
         wh.append_batch(period.withColumn("batch", F.lit(f"{batch_id:012d}")), *pipeline.SUMMARY_BATCHES, "batch", f"{batch_id:012d}")
     finally:

@@ -333,3 +333,25 @@ def test_stream_and_refresh_share_the_ledger(spark, scratch):
     assert pipeline.bronze_rows(wh).count() == 6
     pipeline.run_full_refresh(wh, _documents(spark, "abc"), RunContext(NOW, "second"))
     assert wh.read(*pipeline.SILVER).count() == 6
+
+
+def test_a_summary_batch_stores_only_its_own_vehicles(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(pipeline, "MERGED_AT", 3)
+    wh, ctx = Warehouse(spark, os.path.join(scratch, "wh"), "own_"), RunContext(NOW, "own")
+    bronze = _tables(spark, data_root, "ev_bronze_rows").select(*reg.BRONZE_ROW_COLUMNS)
+    pipeline.rebuild_silver(wh, bronze.where("row_index % 2 = 0"), ctx)
+    silver = wh.current_version(*pipeline.SILVER)
+    summary.summary_batch(wh, bronze.where("row_index % 2 = 1"), 0, NOW)
+    raw = [json.dumps([None] * 8 + ["V", "c", "t", "CA", "9", "2020", "M", "m", "e", "y", "1", "1", "1", f"made-up vehicle {k}"]) for k in range(3)]
+    new = [spark.createDataFrame([(r, 0, "f", datetime(2025, 1, 7), "l")], pipeline.BRONZE_SCHEMA) for r in raw]
+    summary.summary_batch(wh, new[0], 1, NOW)
+    stored = spark.table(wh.qualified(*pipeline.VEHICLES))
+    assert stored.where("entry = 2").count() == 1 and wh.current_version(*pipeline.SILVER) == silver
+    summary.summary_batch(wh, new[1], 2, NOW)  # the third entry: all are merged into one
+    assert len(pipeline._summary_state(wh).entries) == 1
+    want = reg.silver(bronze.union(new[0]).union(new[1]), ctx)
+    assert _sorted(wh.read(*pipeline.MAKE_PERFORMANCE)) == _sorted(reg.make_performance(reg.fact(want, ctx), reg.dim_make_model(want, ctx)))
+    # The next merge into Silver takes the vehicles in.
+    merged = pipeline.upsert_silver(wh, new[2], ctx)
+    assert _sorted(merged) == _sorted(reg.silver(bronze.union(new[0]).union(new[1]).union(new[2]), ctx))
+    assert not pipeline.store_vehicles(wh, ctx)
