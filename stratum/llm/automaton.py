@@ -12,11 +12,15 @@ DISCOUNT = 0.5
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each of ``wanted`` stands in the ascending ``keys``; -1 if it doesn't."""
+    """Where each of ``wanted`` stands in the ascending ``keys``; -1 if it doesn't.
+
+    Each value is sought once and in ascending order, which is several times faster in long ``keys``.
+    """
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    distinct, which = np.unique(wanted, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+    return np.where(keys[at] == distinct, at, -1)[which]
 
 
 @dataclass
@@ -58,7 +62,7 @@ class Automaton:
         grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys[1:]]))
         return cls(keys[0], grams, column(levels[0], "single"), unit, arcs[by], targets[by], logs[by], np.concatenate(fails), weights, order)
 
-    def walk(self, words: np.ndarray, lane: int = 128) -> np.ndarray:
+    def walk(self, words: np.ndarray, lane: int = 8) -> np.ndarray:
         """The log10 probability of each token, without the word's own part for words that have no number (-1).
 
         The tokens run from left to right.  A state depends on the last ``order`` - 1 tokens alone, so lanes of the text run side
@@ -76,10 +80,15 @@ class Automaton:
         return out.T.ravel()[: len(words)]
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow the arc of each word, after as many failure arcs as it takes."""
+        """Follow the arc of each word, after as many failure arcs as it takes.
+
+        The root comes first and has an arc for every word, so there a word's number is its arc's place.
+        """
         log, state, open_ = np.zeros(len(state)), state.copy(), np.arange(len(state))
         while len(open_):
-            arc = find(self.arcs, np.where(word[open_] < 0, -1, (state[open_] << 32) | word[open_]))
+            arc, at = word[open_], state[open_]
+            deeper = np.flatnonzero((at != ROOT) & (arc >= 0))
+            arc[deeper] = find(self.arcs, (at[deeper] << 32) | arc[deeper])
             hit = arc >= 0
             log[open_[hit]] += self.logs[arc[hit]]
             state[open_[hit]] = self.targets[arc[hit]]

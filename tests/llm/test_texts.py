@@ -1,3 +1,4 @@
+import dataclasses
 import hashlib
 import math
 import os
@@ -120,6 +121,10 @@ def test_language_model_scores(spark, order):
         unseen = 10 ** (a.walk(np.array([*context, -1]))[-1] - a.unit)
         assert chance + unseen == pytest.approx(1, abs=1e-6)
     assert (automaton.find(np.zeros(0), np.ones(2)) == -1).all()
+    # arcs of the root, where most words of a text are looked up, need no search
+    word = np.arange(-1, len(a.words))
+    log, state = dataclasses.replace(a, arcs=np.zeros(0, np.int64)).step(np.zeros(len(word), np.int64), word)
+    assert log.tolist() == [0, *a.logs[: len(a.words)]] and state.tolist() == [0, *a.targets[: len(a.words)]]
 
 
 @pytest.mark.parametrize("order", [2, 3])
