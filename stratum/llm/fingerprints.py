@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stratum.context import checkpoint_dir
+from stratum.context import checkpoint_dir, shuffles_removed
 from stratum.llm import arrays, links
 
 #: Hash permutations, each kept as 8 bits; 25 bands of 5 find a similarity of 0.8 with a chance of 0.9999.
@@ -77,14 +77,15 @@ def linked(prints: DataFrame, docs: DataFrame, id_col: str, text_col: str, width
     part in are then looked for between the components found.  Texts without words are linked with nothing.
     """
     checkpoint_dir(docs.sparkSession)
-    prints = prints.where(F.col(id_col).isNotNull() & (F.col("fingerprint") != "ff" * PERMUTATIONS))
-    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).checkpoint()
-    met = links.meetings(first.select("id", F.lit(1).alias("size"), F.explode(bands(F.col("fingerprint"))).alias("bucket")))
-    sets = links.shingle_sets(met, docs, id_col, text_col, width)
-    found = links.confirmed(links.star_pairs(met), sets).checkpoint()
-    reached = links.components(found).checkpoint()
-    more = links.confirmed(links.remaining_pairs(met, reached, sets), sets).checkpoint()
-    return first, found.union(more), links.merged(reached, more)
+    with shuffles_removed(docs.sparkSession):
+        prints = prints.where(F.col(id_col).isNotNull() & (F.col("fingerprint") != "ff" * PERMUTATIONS))
+        first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).checkpoint()
+        met = links.meetings(first.select("id", F.lit(1).alias("size"), F.explode(bands(F.col("fingerprint"))).alias("bucket")))
+        sets = links.shingle_sets(met, docs, id_col, text_col, width)
+        found = links.confirmed(links.star_pairs(met), sets).checkpoint()
+        reached = links.components(found).checkpoint()
+        more = links.confirmed(links.remaining_pairs(met, reached, sets), sets).checkpoint()
+        return first, found.union(more), links.merged(reached, more)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5) -> DataFrame:

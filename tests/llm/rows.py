@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from pathlib import Path
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SYLLABLES = ["ka", "lo", "mi", "ré", "su", "Ta", "ne", "vo"]
@@ -24,3 +26,17 @@ def words(text, pattern=r"[^\x20\x09-\x0D]+"):
 
 
 ODD = [None, "", "  \n\t ", "one", "two words", "é", "a\x00b", "😀 " * 5, "x" * 30_000]
+
+
+def shuffle_files_left(spark, run):
+    """Shuffle files that ``run`` leaves behind; Spark removes them in the background, so this waits up to ten seconds."""
+    folders = [Path(d.getPath()) for d in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    files = lambda: {p.name for folder in folders for p in folder.glob("*/shuffle_*.data")}
+    before = files()
+    result = run()  # held, so that no garbage collection removes the files
+    for _ in range(20):
+        if not files() - before:
+            break
+        time.sleep(0.5)
+    del result
+    return files() - before

@@ -1,7 +1,7 @@
 import random
 
 from pyspark.sql import functions as F
-from rows import ODD, edited, prose, words
+from rows import ODD, edited, prose, shuffle_files_left, words
 
 from stratum.llm import fingerprints, lines, links, neardup
 
@@ -115,3 +115,8 @@ def test_classes_name_every_similar_document(spark):
     assert prints.where(F.col("doc_id") <= len(changed)).select("fingerprint").distinct().count() <= len(changed)  # different texts share one
     out = {r.doc_id: r.class_id for r in fingerprints.with_classes(prints, docs).collect()}
     assert [out[k] for k in range(len(texts))] == components(texts, 5)[1]
+
+
+def test_search_leaves_no_shuffle_files(spark):
+    docs = spark.createDataFrame([(k, prose(k % 9, 30) + " end" * (k % 2)) for k in range(40)], "doc_id bigint, text string")
+    assert not shuffle_files_left(spark, lambda: fingerprints.similar_documents(docs))
