@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.context import checkpoint_dir
+from stratum.context import checkpoint_dir, shuffles_removed
 from stratum.llm import arrays
 from stratum.llm.automaton import DISCOUNT, Automaton, find
 from stratum.llm.folds import in_fold
@@ -24,6 +24,9 @@ END = int(arrays.stream(1, 9)[0])
 #: Stands for the suffix of a pair of frequent words, whose context is the number of the pair.
 NUMBERED = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+#: The binary logarithm of the number of ranges of keys that rare words and n-grams are looked up in, one after the other.
+RANGE_BITS = 2
+
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z as a-z, with an end after each text's last, and each text's first token."""
@@ -184,8 +187,8 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, word_share: flo
     limits = [word_share * total, *[max(word_share, share) * total] * (order - 1)]
     frequent = [table.where(F.col("n") >= n).drop("n", "gain").toArrow() for table, n in zip(levels, limits)]
     others = [x.where(F.col("n") < n).select("key", "single", (F.col("gain") + F.col("weight")).alias("path")) for x, n in zip(levels, limits)]
-    table = reduce(DataFrame.union, others)
-    return Automaton.of(frequent, unit, END), table, total, marks_of(reduce(DataFrame.union, (x.select("key") for x in others[1:]), table.select("key").limit(0)))
+    table = stored(reduce(DataFrame.union, others))
+    return Automaton.of(frequent, unit, END), table, total, marks_of(table.where("single IS NULL").select("key"))
 
 
 def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,7 +196,8 @@ def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int, np.ndarray],
 
     ``base_score`` is the log10 probability by single words with add-one smoothing, ``score`` that by all n-grams.
     NULL and empty texts have one token, the end.  Words and n-grams too rare for the automaton are joined to the table;
-    the others, which include all hot ones, never enter a shuffle, nor do most that the table doesn't have.
+    the others, which include all hot ones, never enter a shuffle, nor do most that the table doesn't have.  The join takes
+    one range of keys at a time and removes its shuffle files before the next, so the disk holds only a part of them at once.
     """
     automaton, table, total, marks = model
     shared = docs.sparkSession.sparkContext.broadcast((automaton, marks))
@@ -218,11 +222,16 @@ def scores(docs: DataFrame, model: tuple[Automaton, DataFrame, int, np.ndarray],
         return [np.diff(firsts), add(known.astype(np.int64)), add(single), add(path), arrays.lists(rare[by].view(np.int64), bounds)]
 
     schema = "n_tokens bigint, n_frequent bigint, single double, path double, rare array<bigint>"
-    read = arrays.map_texts(docs, id_col, text_col, schema, work).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rest = (
-        read.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row")
-        .agg(F.count("single").alias("found"), F.sum("single").alias("logs"), F.sum("path").alias("paths"))
-    )
+    in_range = lambda keys, k: keys.where(F.shiftrightunsigned("key", 64 - RANGE_BITS) == k)
+    with shuffles_removed(docs.sparkSession):
+        read = arrays.map_texts(docs, id_col, text_col, schema, work).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        rare = read.select("row", F.explode("rare").alias("key"))
+        parts = [
+            in_range(rare, k).join(in_range(table, k), "key").groupBy("row")
+            .agg(F.count("single").alias("found"), F.sum("single").alias("logs"), F.sum("path").alias("paths")).checkpoint()
+            for k in range(1 << RANGE_BITS)
+        ]
+    rest = reduce(DataFrame.union, parts).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("found", "logs", "paths")))
     extra = lambda c: F.coalesce(F.col(c), F.lit(0))
     return read.drop("rare").join(rest, "row", "left").select(
         id_col, "n_tokens", (F.col("n_frequent") + extra("found")).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
@@ -234,4 +243,6 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with a model of those that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out: Column = in_fold("doc_id", 7, 2)
-    return scores(docs, fit(docs.where(~held_out))).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    with shuffles_removed(spark):
+        model = fit(docs.where(~held_out))
+    return scores(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

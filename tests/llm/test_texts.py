@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
-from rows import ODD, prose, words
+from rows import ODD, prose, shuffle_files_left, words
 
 from stratum.llm import automaton, bpe, decontaminate, language, perplexity, quality
 
@@ -175,6 +175,11 @@ def test_model_scores_equal_a_plain_backoff_model(spark, order, least):
         assert r.score == pytest.approx(expected, abs=1e-6)
 
 
+def test_model_scores_leave_no_shuffle_files(spark, scratch):
+    documents(spark, [prose(k % 9, 30) for k in range(40)]).write.parquet(f"{scratch}/documents.parquet")
+    assert not shuffle_files_left(spark, lambda: perplexity.document_scores(spark, scratch))
+
+
 def test_sequence_keys_are_those_of_spark(spark):
     pairs = [(1, 2), (-5, 7), (2**62, -(2**63)), (0, 0)]
     keys = spark.createDataFrame(pairs, "a bigint, b bigint").selectExpr("xxhash64(a, b)").collect()
